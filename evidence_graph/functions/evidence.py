@@ -35,10 +35,12 @@ def parse_pubmed_ids(c: str | Column) -> Column:
 def classify_direct_evidence(c: str | Column) -> Column:
     """Chemical–disease evidence type: exact match after strip and lowercase.
 
+    The classifiers take a cell whose missing values are already null (see ``present``).
+
     'marker/mechanism' is MARKER_MECHANISM, 'therapeutic' is TREATS; anything else,
     a pipe-joined pair of both included, and a missing cell are ASSOCIATED_WITH.
     """
-    v = norm(present(c))
+    v = norm(c)
     return (
         F.when(v == "marker/mechanism", F.lit("MARKER_MECHANISM"))
         .when(v == "therapeutic", F.lit("TREATS"))
@@ -53,7 +55,7 @@ def classify_outcome(c: str | Column) -> Column:
     else, a missing cell included, LINKED_TO. Negation is not understood: 'not associated'
     is ASSOCIATED_WITH and 'because' is CAUSES.
     """
-    v = norm(present(c))
+    v = norm(c)
     return (
         F.when(v.contains("cause"), F.lit("CAUSES"))
         .when(v.contains("associated") | v.contains("association"), F.lit("ASSOCIATED_WITH"))
@@ -68,7 +70,7 @@ def classify_action(c: str | Column) -> Column:
     'increases' is INCREASES; 'decreases' or 'inhibits' DECREASES; 'causes' CAUSES;
     anything else, missing included, ASSOCIATED_WITH. Later actions are ignored.
     """
-    v = norm(F.substring_index(present(c), "^", 1))
+    v = norm(F.substring_index(col(c), "^", 1))
     return (
         F.when(v == "increases", F.lit("INCREASES"))
         .when(v.isin("decreases", "inhibits"), F.lit("DECREASES"))

@@ -75,3 +75,14 @@ def squash_spaces(c: str | Column) -> Column:
 def release_of(file_name: str | Column) -> Column:
     """The release label of a landed feed file: the text after 'release=' up to the next '/'."""
     return F.regexp_extract(col(file_name), r"release=([^/]*)", 1)
+
+
+def staged(df, keep: list[str], derived: dict[str, Column]):
+    """Select ``keep`` plus ``derived`` columns computed once per row.
+
+    The derived values are produced by a one-row generator. Filters applied later on those
+    columns then stay above it instead of being rewritten into copies of the defining
+    expressions, which keeps each value evaluated once and the generated code small.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in derived.items()])
+    return df.select(*keep, F.inline(F.array(packed)))

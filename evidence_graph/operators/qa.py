@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evidence_graph.functions.text import lower, strip
+from evidence_graph.functions.text import lower, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
 
@@ -75,31 +75,33 @@ def extract_patterns(completions: DataFrame) -> DataFrame:
     filter is a non-empty string; an invalid pattern has all four fields null.
     """
     latest = keep_first(completions, ["question_id"], [F.col("attempt").desc(), F.col("created_at").desc()])
-    body = completion_body("completion")
-    parsed = latest.select(
-        F.col("question_id").cast("bigint").alias("question_id"),
-        body.alias("body"),
-    ).withColumn(
-        "_v",
-        F.when(F.col("body").startswith("{") & F.col("body").endswith("}"), F.try_parse_json("body")),
+    # Staged projections: each step refers to the previous one by column name, so the JSON
+    # value is parsed once per row and the generated code stays small.
+    bodies = latest.select(F.col("question_id").cast("bigint").alias("question_id"),
+                           completion_body("completion").alias("body"))
+    parsed = bodies.select(
+        "question_id", "body",
+        F.when(F.col("body").startswith("{") & F.col("body").endswith("}"), F.try_parse_json("body")).alias("_v"),
     )
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    hc, tc, pr = (_string_member(v, n) for n in ("head_contains", "tail_contains", "predicate"))
-    mr_type = _member_type(v, "max_rows")
-    mr_long = F.variant_get(v, "$.max_rows", "decimal(38,0)")
+    members = staged(parsed, ["question_id", "body"], {
+        "_obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
+        **{n: _string_member(v, n) for n in ("head_contains", "tail_contains", "predicate")},
+        "_mr_type": _member_type(v, "max_rows"),
+        "_mr": F.variant_get(v, "$.max_rows", "decimal(38,0)"),
+    })
     max_rows = F.when(
-        mr_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
-        F.least(F.greatest(mr_long, F.lit(INT_MIN)), F.lit(INT_MAX)).cast("int"),
+        F.col("_mr_type").isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
+        F.least(F.greatest(F.col("_mr"), F.lit(INT_MIN)), F.lit(INT_MAX)).cast("int"),
     ).otherwise(F.lit(DEFAULT_MAX_ROWS))
-    valid = is_object & (_nonempty(hc) | _nonempty(tc) | _nonempty(pr))
-    return parsed.select(
+    valid = F.col("_obj") & (_nonempty(F.col("head_contains")) | _nonempty(F.col("tail_contains"))
+                             | _nonempty(F.col("predicate")))
+    checked = members.select("*", valid.alias("valid"), max_rows.alias("_max_rows"))
+    return checked.select(
         "question_id", "body",
-        F.when(valid, hc).alias("head_contains"),
-        F.when(valid, tc).alias("tail_contains"),
-        F.when(valid, pr).alias("predicate"),
-        F.when(valid, max_rows).alias("max_rows"),
-        valid.alias("valid"),
+        *[F.when(F.col("valid"), F.col(c)).alias(c) for c in ("head_contains", "tail_contains", "predicate")],
+        F.when(F.col("valid"), F.col("_max_rows")).alias("max_rows"),
+        "valid",
     )
 
 
@@ -185,7 +187,8 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame) -
     firsts = top_n(matches.filter(F.col("k") >= 1), sig, MATCH_ORDER, max(int(k_max or 0), 1), "_r") \
         .filter(F.col("_r") <= F.col("k"))
     ranked = firsts.groupBy(*sig).agg(F.sort_array(F.collect_list(_result_struct())).alias("_m"))
-    per_sig = counts.join(ranked, sig, "left")
+    per_sig = counts.join(ranked, [counts[c].eqNullSafe(ranked[c]) for c in sig], "left").select(
+        *[counts[c] for c in sig], "n_matches", "_m")
 
     joined = pats.join(
         per_sig,

@@ -28,7 +28,7 @@ from evidence_graph.functions.evidence import (
     classify_outcome,
     parse_pubmed_ids,
 )
-from evidence_graph.functions.text import norm, present, strip
+from evidence_graph.functions.text import norm, present, staged, strip
 from evidence_graph.operators.dedup import keep_first
 from evidence_graph.sources.feeds import (
     CHEM_DISEASE,
@@ -64,29 +64,37 @@ def _validation_failure(head: Column, tail: Column, head_type: Column, tail_type
     )
 
 
-def _annotated(lines: DataFrame, feed: Feed, *, head: Column, head_id: Column, tail: Column,
-               tail_id: Column, tail_type: Column, predicate: Column, evidence: Column,
-               direct_evidence: Column, missing_head: Column, missing_tail: Column,
-               key: list[Column]) -> DataFrame:
-    head_s, tail_s = strip(head), strip(tail)
-    keys = key + [F.lit(None).cast("string")] * (len(KEY_COLUMNS) - len(key))
-    out = lines.select(
-        "file_name",
-        F.col("line_no").cast("bigint").alias("line_no"),
-        "ingested_at",
-        missing_head.alias("missing_head"),
+def _annotated(lines: DataFrame, feed: Feed, *, cells: dict[str, str], predicate: Column, tail: Column,
+               tail_id: Column, tail_type: Column, evidence: str, direct_evidence: Column,
+               missing_tail: Column, key: list[str]) -> DataFrame:
+    """Annotate landed lines in stages, so each cell is cleaned once and reused by name.
+
+    ``cells`` maps a working name to the raw feed column; stage one replaces missing values
+    by null under the working name (``h``, ``h_id`` and ``rel`` are always present: head
+    name, head id, relation text). Later stages refer to those names only, which keeps the
+    generated code small.
+    """
+    cleaned = staged(
+        lines, ["file_name", "line_no", "ingested_at"],
+        {**{name: present(raw) for name, raw in cells.items()}, "pubmed_ids": parse_pubmed_ids(evidence)},
+    )
+    derived = staged(cleaned, cleaned.columns, {"predicate": predicate, "_tail": tail})
+    keys = [F.col(k) for k in key] + [F.lit(None).cast("string")] * (len(KEY_COLUMNS) - len(key))
+    out = derived.select(
+        "file_name", F.col("line_no").cast("bigint").alias("line_no"), "ingested_at",
+        F.col("h").isNull().alias("missing_head"),
         missing_tail.alias("missing_tail"),
-        (norm(head) == norm(tail)).alias("self_loop"),
+        (norm("h") == norm("_tail")).alias("self_loop"),
         *[k.alias(n) for k, n in zip(keys, KEY_COLUMNS)],
-        head_s.alias("head"),
-        head_id.alias("head_id"),
+        strip("h").alias("head"),
+        F.col("h_id").alias("head_id"),
         F.lit("Chemical").alias("head_type"),
-        predicate.alias("predicate"),
-        tail_s.alias("tail"),
+        "predicate",
+        strip("_tail").alias("tail"),
         tail_id.alias("tail_id"),
         tail_type.alias("tail_type"),
         F.lit(feed.source).alias("source"),
-        evidence.alias("pubmed_ids"),
+        "pubmed_ids",
         direct_evidence.alias("direct_evidence"),
         F.lit(feed.rank).alias("source_rank"),
     )
@@ -99,15 +107,13 @@ def _annotated(lines: DataFrame, feed: Feed, *, head: Column, head_id: Column, t
 
 def annotate_chem_disease(rows: DataFrame) -> DataFrame:
     """Annotate landed chemical–disease rows (ten named columns)."""
-    chem, dis = present("chemicalname"), present("diseasename")
-    predicate = classify_direct_evidence("directevidence")
     return _annotated(
         rows, CHEM_DISEASE,
-        head=chem, head_id=present("chemicalid"), tail=dis, tail_id=present("diseaseid"),
-        tail_type=F.lit("Disease"), predicate=predicate,
-        evidence=parse_pubmed_ids("pubmedids"), direct_evidence=present("directevidence"),
-        missing_head=chem.isNull(), missing_tail=dis.isNull(),
-        key=[chem, predicate, dis],
+        cells={"h": "chemicalname", "h_id": "chemicalid", "t": "diseasename", "t_id": "diseaseid",
+               "rel": "directevidence"},
+        predicate=classify_direct_evidence("rel"), tail=F.col("t"), tail_id=F.col("t_id"),
+        tail_type=F.lit("Disease"), evidence="pubmedids", direct_evidence=F.col("rel"),
+        missing_tail=F.col("t").isNull(), key=["h", "predicate", "t"],
     )
 
 
@@ -117,34 +123,28 @@ def annotate_exposure(rows: DataFrame) -> DataFrame:
     The tail is the event's disease when it names one, else its phenotype; a phenotype tail
     never carries an id.
     """
-    stressor = present("exposurestressorname")
-    disease, phenotype = present("diseasename"), present("phenotypename")
-    predicate = classify_outcome("outcomerelationship")
-    has_disease = disease.isNotNull()
+    has_disease = F.col("dn").isNotNull()
     return _annotated(
         rows, EXPOSURE,
-        head=stressor, head_id=present("exposurestressorid"),
-        tail=F.coalesce(disease, phenotype),
-        tail_id=F.when(has_disease, present("diseaseid")),
+        cells={"h": "exposurestressorname", "h_id": "exposurestressorid", "dn": "diseasename",
+               "di": "diseaseid", "pn": "phenotypename", "rel": "outcomerelationship"},
+        predicate=classify_outcome("rel"), tail=F.coalesce("dn", "pn"),
+        tail_id=F.when(has_disease, F.col("di")),
         tail_type=F.when(has_disease, F.lit("Disease")).otherwise(F.lit("Phenotype")),
-        predicate=predicate,
-        evidence=parse_pubmed_ids("reference"), direct_evidence=F.lit(None).cast("string"),
-        missing_head=stressor.isNull(), missing_tail=disease.isNull() & phenotype.isNull(),
-        key=[stressor, predicate, disease, phenotype],
+        evidence="reference", direct_evidence=F.lit(None).cast("string"),
+        missing_tail=F.col("dn").isNull() & F.col("pn").isNull(), key=["h", "predicate", "dn", "pn"],
     )
 
 
 def annotate_pheno_term(rows: DataFrame) -> DataFrame:
     """Annotate parsed chemical–phenotype rows (14 named columns)."""
-    chem, pheno = present("chemicalname"), present("phenotypename")
-    predicate = classify_action("interactionactions")
     return _annotated(
         rows, PHENO_TERM,
-        head=chem, head_id=present("chemicalid"), tail=pheno, tail_id=present("phenotypeid"),
-        tail_type=F.lit("Phenotype"), predicate=predicate,
-        evidence=parse_pubmed_ids("pubmedids"), direct_evidence=F.lit(None).cast("string"),
-        missing_head=chem.isNull(), missing_tail=pheno.isNull(),
-        key=[chem, predicate, pheno],
+        cells={"h": "chemicalname", "h_id": "chemicalid", "t": "phenotypename", "t_id": "phenotypeid",
+               "rel": "interactionactions"},
+        predicate=classify_action("rel"), tail=F.col("t"), tail_id=F.col("t_id"),
+        tail_type=F.lit("Phenotype"), evidence="pubmedids", direct_evidence=F.lit(None).cast("string"),
+        missing_tail=F.col("t").isNull(), key=["h", "predicate", "t"],
     )
 
 
@@ -166,10 +166,12 @@ def candidates(annotated: DataFrame) -> DataFrame:
 def feed_triplets(annotated: DataFrame) -> DataFrame:
     """Per-feed triplets: the first line in file order per raw relation key.
 
-    Keeps ``source_rank`` and ``ingested_at`` for downstream ordering; select
+    ``annotated`` may hold several feeds (a union of annotated feeds): keys never collide
+    across feeds because the feed's rank is part of the key, so all feeds are reduced in
+    one shuffle. Keeps ``source_rank`` and ``ingested_at`` for downstream ordering; select
     :data:`TRIPLET_COLUMNS` for the public shape.
     """
-    kept = keep_first(candidates(annotated), KEY_COLUMNS, FILE_ORDER)
+    kept = keep_first(candidates(annotated), ["source_rank", *KEY_COLUMNS], FILE_ORDER)
     return kept.select(*TRIPLET_COLUMNS, "source_rank", "ingested_at")
 
 

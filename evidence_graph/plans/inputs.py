@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from evidence_graph.operators import graph as G
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, feed_triplets
+from evidence_graph.session import shared_dir
 from evidence_graph.operators.unify import union_feeds, unified_triplets
 from evidence_graph.sources.feeds import FEEDS, Feed, feed_rows, read_table
 
@@ -72,9 +73,12 @@ def annotated_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
 
 
 def per_feed_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three feeds' triplets (each reduced by its own keep-first step), unioned."""
-    frames = [feed_triplets(a) for a in annotated_feeds(spark, tables_dir).values()]
-    return union_feeds(frames) if frames else empty_triplets(spark)
+    """The three feeds' triplets (each reduced by its own keep-first step), unioned.
+
+    The feeds are annotated separately and reduced together in one shuffle.
+    """
+    union = union_feeds(annotated_feeds(spark, tables_dir).values())
+    return feed_triplets(union) if union is not None else empty_triplets(spark)
 
 
 def unified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +94,20 @@ def stored_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, tables_dir, "graph_nodes"), read_table(spark, tables_dir, "graph_edges")
 
 
-def loaded_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored graph after the resumable load of the current feeds (lazy, nothing written)."""
+def loaded_graph(spark: SparkSession, tables_dir: str, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The stored graph after the resumable load of the current feeds.
+
+    With ``materialize`` the node and edge tables are computed once and checkpointed to the
+    session's shared folder, so jobs that read them several times do not rebuild them per
+    reference, and a lost executor does not send the job back to the feeds. Without it the
+    frames stay lazy.
+    """
     nodes, edges = stored_graph(spark, tables_dir)
-    return G.loaded_graph(spark, nodes, edges, per_feed_triplets(spark, tables_dir), EXPECTED_TRIPLETS)
+    triplets = per_feed_triplets(spark, tables_dir)
+    if materialize:
+        shared_dir(spark)
+        triplets = triplets.checkpoint()
+    nodes, edges = G.loaded_graph(spark, nodes, edges, triplets, EXPECTED_TRIPLETS)
+    if materialize:
+        nodes, edges = nodes.checkpoint(), edges.checkpoint()
+    return nodes, edges
