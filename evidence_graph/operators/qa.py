@@ -59,7 +59,7 @@ def _member_type(v: Column, name: str) -> Column:
 
 
 def _string_member(v: Column, name: str) -> Column:
-    return F.when(_member_type(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+    return F.when(_member_type(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
 
 
 def _nonempty(c: Column) -> Column:
@@ -88,7 +88,7 @@ def extract_patterns(completions: DataFrame) -> DataFrame:
         "_obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
         **{n: _string_member(v, n) for n in ("head_contains", "tail_contains", "predicate")},
         "_mr_type": _member_type(v, "max_rows"),
-        "_mr": F.variant_get(v, "$.max_rows", "decimal(38,0)"),
+        "_mr": F.try_variant_get(v, "$.max_rows", "decimal(38,0)"),
     })
     max_rows = F.when(
         F.col("_mr_type").isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
@@ -248,10 +248,16 @@ def pattern_prompt(question: Column) -> Column:
 def model_udf(model: Model):
     """Wrap a batch model function as a non-deterministic Arrow-batched UDF.
 
-    Functions of this package are shipped to the Python workers by value, so executors
-    need no installed copy of the library.
+    Functions of this package, and the module defining the model when it is not an
+    installed package, are shipped to the Python workers by value, so executors need no
+    installed copy of either.
     """
     cloudpickle.register_pickle_by_value(sys.modules["evidence_graph"])
+    owner = getattr(model, "__module__", None) or type(model).__module__
+    module = sys.modules.get(owner)
+    location = getattr(module, "__file__", None) or ""
+    if module is not None and owner != "__main__" and "site-packages" not in location:
+        cloudpickle.register_pickle_by_value(module)
     @F.pandas_udf("string")
     def call(prompts: pd.Series) -> pd.Series:
         return model(prompts)

@@ -194,6 +194,5 @@ def land_feed_directory(spark: SparkSession, directory: str) -> dict[str, DataFr
         if path is None:
             log.warning("feed %s not found in %s; skipped", feed.source, directory)
             continue
-        lines = land_csv_files(spark, path)
-        found[feed.source] = lines if feed.lands_as_lines else parse_csv_lines(lines, feed.columns)
+        found[feed.source] = parse_csv_lines(land_csv_files(spark, path), feed.columns)
     return found
