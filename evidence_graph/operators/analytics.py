@@ -169,29 +169,41 @@ def cross_source_agreement(edges: DataFrame) -> DataFrame:
 def shared_outcome_chemical_pairs(nodes: DataFrame, edges: DataFrame, threshold: int = 3) -> DataFrame:
     """Pairs of sources linked to at least ``threshold`` common disease nodes.
 
-    Exact prefix filtering: diseases are globally ordered rarest first; a pair sharing
-    ``threshold`` diseases must share a disease outside each set's ``threshold - 1`` most
-    common ones. Candidates are paired on those prefix diseases only (the most common
-    diseases, where pairing would be quadratic, never pair), then verified by counting all
-    common diseases.
+    Exact prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in
+    Data Cleaning", 2006). Diseases are ordered globally, rarest first. Each source's disease
+    set D splits into its ``threshold - 1`` most common members S and the rest, the prefix P.
+    Two sets sharing ``threshold`` members share a prefix member, so candidate pairs come
+    from pairing sources on prefix diseases only: the most common diseases, whose groups
+    would pair quadratically, are left out of most prefixes. The pairing also counts
+    |P(a) ∩ P(b)|; the rest of the overlap, |S(a) ∩ P(b)| + |D(a) ∩ S(b)|, needs at most
+    ``2 * (threshold - 1)`` key lookups per candidate, never a pass over whole sets.
     """
     diseases = nodes.filter(F.col("node_type") == "Disease").select(F.col("ontology_id").alias("dst"))
     d = edges.join(diseases, "dst", "left_semi").select(F.col("src").alias("a"), F.col("dst").alias("e")).distinct()
+    if threshold <= 1:
+        x, y = d.withColumnRenamed("a", "chem_a"), d.withColumnRenamed("a", "chem_b")
+        pairs = x.join(y, "e").filter(F.col("chem_a") < F.col("chem_b"))
+        return pairs.groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).cast("bigint").alias("shared"))
     freq = d.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
     dk = d.join(freq, "e")
-    if threshold > 1:
-        common = top_n(dk, ["a"], [F.col("f").desc(), F.col("e").desc()], threshold - 1, "_r").select("a", "e")
-        prefix = dk.join(common, ["a", "e"], "left_anti").select("a", "e")
-    else:
-        prefix = dk.select("a", "e")
-    x = prefix.select(F.col("a").alias("chem_a"), "e")
-    y = prefix.select(F.col("a").alias("chem_b"), "e")
-    cand = x.join(y, "e").filter(F.col("chem_a") < F.col("chem_b")).select("chem_a", "chem_b").distinct()
-    da = d.select(F.col("a").alias("chem_a"), "e")
-    db = d.select(F.col("a").alias("chem_b"), "e")
-    shared = cand.join(da, "chem_a").join(db, ["chem_b", "e"]).groupBy("chem_a", "chem_b").agg(
-        F.count(F.lit(1)).cast("bigint").alias("shared"))
-    return shared.filter(F.col("shared") >= threshold).select("chem_a", "chem_b", "shared")
+    common = top_n(dk, ["a"], [F.col("f").desc(), F.col("e").desc()], threshold - 1, "_r").select("a", "e")
+    prefix = dk.join(common, ["a", "e"], "left_anti").select("a", "e")
+    in_prefix = prefix.select(F.col("a").alias("chem_a"), "e").join(
+        prefix.select(F.col("a").alias("chem_b"), "e"), "e").filter(F.col("chem_a") < F.col("chem_b"))
+    cand = in_prefix.groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).alias("pp"))
+    # |S(a) ∩ P(b)|: a's common members found in b's prefix.
+    sa = (cand.select("chem_a", "chem_b").join(common.withColumnRenamed("a", "chem_a"), "chem_a")
+          .join(prefix.withColumnRenamed("a", "chem_b"), ["chem_b", "e"], "left_semi")
+          .groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).alias("sp")))
+    # |D(a) ∩ S(b)|: b's common members found anywhere in a's set.
+    sb = (cand.select("chem_a", "chem_b").join(common.withColumnRenamed("a", "chem_b"), "chem_b")
+          .join(d.withColumnRenamed("a", "chem_a"), ["chem_a", "e"], "left_semi")
+          .groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).alias("ds")))
+    shared = (cand.join(sa, ["chem_a", "chem_b"], "left").join(sb, ["chem_a", "chem_b"], "left")
+              .select("chem_a", "chem_b",
+                      (F.col("pp") + F.coalesce("sp", F.lit(0)) + F.coalesce("ds", F.lit(0))).cast("bigint")
+                      .alias("shared")))
+    return shared.filter(F.col("shared") >= threshold)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:

@@ -42,15 +42,15 @@ from evidence_graph.sources import feeds as S
 # --- scans -------------------------------------------------------------------------------
 
 def scan_chem_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.scan_chem_disease(S.read_table(spark, tables_dir, S.CHEM_DISEASE.table))
+    return S.scan_chem_disease(S.spread(S.read_table(spark, tables_dir, S.CHEM_DISEASE.table)))
 
 
 def scan_exposure_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.scan_exposure_events(S.read_table(spark, tables_dir, S.EXPOSURE.table))
+    return S.scan_exposure_events(S.spread(S.read_table(spark, tables_dir, S.EXPOSURE.table)))
 
 
 def scan_pheno_term(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.scan_pheno_term(S.read_table(spark, tables_dir, S.PHENO_TERM.table))
+    return S.scan_pheno_term(S.spread(S.read_table(spark, tables_dir, S.PHENO_TERM.table)))
 
 
 def feed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

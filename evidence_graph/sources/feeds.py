@@ -92,6 +92,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over the session's parallelism.
+
+    A single Parquet row group or a gzipped file is read by one task, which would then do
+    all per-line cleaning alone. When an input has fewer partitions than the default
+    parallelism it is redistributed round-robin; inputs already split that finely (any large
+    landed table) pass through without a shuffle. Row order is carried by columns, so the
+    result does not depend on it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def is_data_line(line: str | Column) -> Column:
     """A physical line carries data unless it is empty or starts with '#'."""
     c = F.col(line) if isinstance(line, str) else line
@@ -153,7 +166,7 @@ def scan_pheno_term(lines: DataFrame) -> DataFrame:
 
 def feed_rows(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """The landed rows of a feed with its named columns (pheno lines parsed, comments dropped)."""
-    df = read_table(spark, tables_dir, feed.table)
+    df = spread(read_table(spark, tables_dir, feed.table))
     if feed.lands_as_lines:
         return parse_csv_lines(df, feed.columns)
     return df
@@ -194,5 +207,5 @@ def land_feed_directory(spark: SparkSession, directory: str) -> dict[str, DataFr
         if path is None:
             log.warning("feed %s not found in %s; skipped", feed.source, directory)
             continue
-        found[feed.source] = parse_csv_lines(land_csv_files(spark, path), feed.columns)
+        found[feed.source] = parse_csv_lines(spread(land_csv_files(spark, path)), feed.columns)
     return found
