@@ -249,3 +249,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     label = e.groupBy("u").agg(F.min("v").alias("component"))
     return nodes.select("ontology_id").join(label.withColumnRenamed("u", "ontology_id"), "ontology_id", "left").select(
         "ontology_id", F.coalesce("component", "ontology_id").alias("component"))
+
+
+def stored_edge_evidence_gaps(stored_edges: DataFrame, candidate_edges: DataFrame) -> DataFrame:
+    """Stored edges whose current feed lines cite ids the stored edge does not carry.
+
+    An insert-only merge keeps a stored edge's evidence as first written; later lines for the
+    same edge key bring citations that never reach the graph. ``candidate_edges`` holds every
+    current feed line as an edge row (src, dst, predicate, source, pubmed_ids), before any
+    keep-first step. Per stored edge key: stored_citations and feed_citations are distinct
+    id counts, missing_citations the feed ids absent from the stored edge. Only edges missing
+    at least one id are returned. Ids are exploded and deduplicated per (edge, id) before any
+    grouping, so a hub edge repeated on many lines is reduced map-side.
+    """
+    key = list(EDGE_KEY)
+    stored_ids = (stored_edges.select(*key, F.explode("pubmed_ids").alias("pmid")).distinct()
+                  .withColumn("_stored", F.lit(True)))
+    feed_ids = (candidate_edges.join(stored_edges.select(*key), key, "left_semi")
+                .select(*key, F.explode("pubmed_ids").alias("pmid")).distinct()
+                .withColumn("_in_feed", F.lit(True)))
+    both = feed_ids.join(stored_ids, key + ["pmid"], "full_outer")
+    counts = both.groupBy(*key).agg(
+        F.count_if(F.col("_stored").isNotNull()).cast("bigint").alias("stored_citations"),
+        F.count_if(F.col("_in_feed").isNotNull()).cast("bigint").alias("feed_citations"),
+        F.count_if(F.col("_in_feed").isNotNull() & F.col("_stored").isNull()).cast("bigint").alias("missing_citations"),
+    )
+    return counts.filter("missing_citations > 0")

@@ -20,10 +20,12 @@ from evidence_graph.operators import reports as R
 from evidence_graph.operators.triplets import (
     ANNOTATORS,
     TRIPLET_COLUMNS,
+    candidates,
     classify_lines,
     feed_triplets,
 )
 from evidence_graph.operators.unify import merged_evidence as merged_evidence_op
+from evidence_graph.operators.unify import union_feeds
 from evidence_graph.plans import load as L
 from evidence_graph.plans.inputs import (
     EXPECTED_TRIPLETS,
@@ -205,6 +207,13 @@ def stale_stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.stale_stored_edges(edges, build_edges(spark, tables_dir))
 
 
+def stored_edge_evidence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored edges whose current feed lines carry citations the stored edge lacks."""
+    _, edges = stored_graph(spark, tables_dir)
+    lines = union_feeds(candidates(a) for a in annotated_feeds(spark, tables_dir).values())
+    return A.stored_edge_evidence_gaps(edges, G.edge_rows(lines))
+
+
 def node_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, _ = stored_graph(spark, tables_dir)
     return A.node_name_drift(nodes, build_nodes(spark, tables_dir))

@@ -306,6 +306,20 @@ NODE_NAME_DRIFT_SQL = _with(GRAPH_CTES, """
 SELECT g.ontology_id, g.name AS stored_name, g.node_type AS stored_type, b.name AS feed_name, b.node_type AS feed_type
 FROM graph_nodes g JOIN built_nodes b USING (ontology_id)
 WHERE g.name IS DISTINCT FROM b.name OR g.node_type IS DISTINCT FROM b.node_type""")
+STORED_EDGE_EVIDENCE_GAPS_SQL = _with(GRAPH_CTES, """
+, feed_ids AS (
+  SELECT DISTINCT coalesce(nullif(head_id, ''), head) AS src, coalesce(nullif(tail_id, ''), tail) AS dst, predicate,
+         source, unnest(pubmed_ids) AS pmid FROM cand
+),
+stored_ids AS (SELECT DISTINCT src, dst, predicate, source, unnest(pubmed_ids) AS pmid FROM graph_edges),
+fed AS (SELECT f.* FROM feed_ids f SEMI JOIN graph_edges g USING (src, dst, predicate, source))
+SELECT src, dst, predicate, source,
+       count(*) FILTER (WHERE s.pmid IS NOT NULL)::BIGINT AS stored_citations,
+       count(*) FILTER (WHERE f.pmid IS NOT NULL)::BIGINT AS feed_citations,
+       count(*) FILTER (WHERE f.pmid IS NOT NULL AND s.pmid IS NULL)::BIGINT AS missing_citations
+FROM fed f FULL OUTER JOIN stored_ids s USING (src, dst, predicate, source, pmid)
+GROUP BY src, dst, predicate, source
+HAVING count(*) FILTER (WHERE f.pmid IS NOT NULL AND s.pmid IS NULL) > 0""")
 ID_NAME_CONFLICTS_SQL = _with(GRAPH_CTES, """
 SELECT ontology_id, count(*)::BIGINT AS n_names, list_sort(list(name)) AS names
 FROM (SELECT DISTINCT ontology_id, name FROM ends) GROUP BY ontology_id HAVING count(*) >= 2""")
@@ -395,6 +409,49 @@ FROM (SELECT lower(regexp_replace({_s('question')}, '[' || {_WS} || ']+', ' ', '
 WHERE text IS NOT NULL AND text <> ''
 GROUP BY text HAVING count(*) >= 2"""
 
+_QUALITY_CTES = FEED_CTES + """,
+ex_r AS (
+  SELECT *, row_number() OVER (PARTITION BY h, pred, dn, pn ORDER BY file_name, line_no) AS r
+  FROM ex_a WHERE h IS NOT NULL AND (dn IS NOT NULL OR pn IS NOT NULL)
+),
+quarantine AS (
+  SELECT 'CTD_chemicals_diseases' AS source, a.file_name, a.line_no::BIGINT AS line_no,
+         CASE WHEN a.h IS NULL THEN 'missing_head' WHEN a.t IS NULL THEN 'missing_tail'
+              WHEN lower(""" + _s('a.h') + """) = lower(""" + _s('a.t') + """) THEN 'self_loop'
+              WHEN c.feed_rank > 1 THEN 'duplicate' END AS reason
+  FROM cd_a a LEFT JOIN (SELECT file_name, line_no, feed_rank FROM cand WHERE source_rank = 0) c
+    USING (file_name, line_no)
+  UNION ALL
+  SELECT 'CTD_exposure_events', a.file_name, a.line_no::BIGINT,
+         CASE WHEN a.h IS NULL THEN 'missing_head' WHEN a.dn IS NULL AND a.pn IS NULL THEN 'missing_tail'
+              WHEN r.r > 1 THEN 'duplicate'
+              WHEN lower(""" + _s('a.h') + """) = lower(""" + _s('coalesce(a.dn, a.pn)') + """) THEN 'self_loop' END
+  FROM ex_a a LEFT JOIN ex_r r USING (file_name, line_no)
+  UNION ALL
+  SELECT 'CTD_pheno_term_ixns', a.file_name, a.line_no::BIGINT,
+         CASE WHEN a.h IS NULL THEN 'missing_head' WHEN a.t IS NULL THEN 'missing_tail'
+              WHEN lower(""" + _s('a.h') + """) = lower(""" + _s('a.t') + """) THEN 'self_loop'
+              WHEN c.feed_rank > 1 THEN 'duplicate' END
+  FROM ph_a a LEFT JOIN (SELECT file_name, line_no, feed_rank FROM cand WHERE source_rank = 2) c
+    USING (file_name, line_no)
+)"""
+
+QUARANTINE_FEED_ROWS_SQL = _with(_QUALITY_CTES, "SELECT source, file_name, line_no, reason FROM quarantine "
+                                 "WHERE reason IS NOT NULL")
+ETL_FUNNEL_SQL = _with(_QUALITY_CTES, """
+, per_feed AS (
+  SELECT source, count(*) AS loaded, count(*) FILTER (WHERE reason IS NULL) AS produced FROM quarantine GROUP BY source
+),
+cleaned AS (
+  SELECT 'CTD_chemicals_diseases' AS source, count(*) FILTER (WHERE feed_rank = 1 AND source_rank = 0) AS n FROM cand
+  UNION ALL SELECT 'CTD_exposure_events', count(*) FILTER (WHERE r = 1) FROM ex_r
+  UNION ALL SELECT 'CTD_pheno_term_ixns', count(*) FILTER (WHERE feed_rank = 1 AND source_rank = 2) FROM cand
+),
+unified_n AS (SELECT source, count(*) AS n FROM unified GROUP BY source)
+SELECT p.source, p.loaded::BIGINT AS loaded, c.n::BIGINT AS cleaned, p.produced::BIGINT AS produced, 0::BIGINT AS skipped,
+       coalesce(u.n, 0)::BIGINT AS unified, (p.produced - coalesce(u.n, 0))::BIGINT AS removed
+FROM per_feed p JOIN cleaned c USING (source) LEFT JOIN unified_n u USING (source)""")
+
 FEED_INVENTORY_SQL = """
 WITH landed AS (
   SELECT 'CTD_chemicals_diseases' AS source, file_name, line_no, ingested_at, true AS data FROM chem_disease_rows
@@ -428,6 +485,8 @@ def queries() -> dict[str, str]:
         "scan_pheno_term": SCAN_PHENO_TERM_SQL,
         "feed_inventory": FEED_INVENTORY_SQL,
         "late_files": LATE_FILES_SQL,
+        "quarantine_feed_rows": QUARANTINE_FEED_ROWS_SQL,
+        "etl_funnel": ETL_FUNNEL_SQL,
         "chem_disease_triplets": CHEM_DISEASE_TRIPLETS_SQL,
         "exposure_triplets": EXPOSURE_TRIPLETS_SQL,
         "pheno_term_triplets": PHENO_TERM_TRIPLETS_SQL,
@@ -449,6 +508,7 @@ def queries() -> dict[str, str]:
         "dangling_edges": DANGLING_EDGES_SQL,
         "stale_stored_edges": STALE_STORED_EDGES_SQL,
         "node_name_drift": NODE_NAME_DRIFT_SQL,
+        "stored_edge_evidence_gaps": STORED_EDGE_EVIDENCE_GAPS_SQL,
         "id_name_conflicts": ID_NAME_CONFLICTS_SQL,
         "split_phenotype_nodes": SPLIT_PHENOTYPE_NODES_SQL,
         "evidence_free_edges": EVIDENCE_FREE_EDGES_SQL,

@@ -175,8 +175,10 @@ def feed_rows(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
 def land_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Land raw CSV feed files (plain or gzipped) as ``file_name, line_no, ingested_at, line``.
 
-    ``line_no`` is the 1-based physical line within its file, recovered from the file block
-    and the read position inside it, so it does not depend on how files are split into tasks.
+    ``line_no`` is the 1-based physical line within its file. Lines are numbered within each
+    file block (a split of at most the configured split size, read in order by one task);
+    each block's offset is the running total of the line counts of the blocks before it in
+    the same file, computed over one row per block. No task ever holds a whole file.
     ``ingested_at`` is the file's modification time.
     """
     raw = spark.read.text(path).select(
@@ -186,9 +188,16 @@ def land_csv_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("ingested_at"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    return raw.select(
-        "file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "ingested_at", "line",
+    in_block = raw.withColumn(
+        "_i", F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_pos")))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        in_block.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .select("file_name", "_block", "_offset")
+    )
+    return in_block.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_offset") + F.col("_i")).cast("bigint").alias("line_no"), "ingested_at", "line",
     )
 
 

@@ -79,3 +79,18 @@ def test_export_round_trip(spark, golden_dir, workdir):
             "CTD_chemicals_diseases", "21|22|21"] in data
     assert ["Arsenic", "", "Chemical", "ASSOCIATED_WITH", "Asthma", "MESH:D3", "Disease",
             "CTD_chemicals_diseases", ""] in data
+
+
+def test_line_numbers_survive_file_splits(spark, workdir):
+    for name, n in (("a.csv", 5000), ("b.csv", 300)):
+        with open(os.path.join(workdir, name), "w") as f:
+            f.writelines(f"line {i},x\n" for i in range(1, n + 1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        from evidence_graph.sources.feeds import land_csv_files
+
+        rows = land_csv_files(spark, workdir).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5300
+    assert all(r["line"].split(",")[0] == f"line {r['line_no']}" for r in rows)
