@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from evidence_graph.functions.text import lower, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
+from evidence_graph.session import shared_dir
 
 FENCE = "```"
 DEFAULT_MAX_ROWS = 10
@@ -114,13 +115,14 @@ def _grams(text: Column, k: int) -> Column:
     ).otherwise(F.array().cast("array<string>")))
 
 
-def term_matches(terms: DataFrame, nodes: DataFrame) -> DataFrame:
+def term_matches(terms: DataFrame, nodes: DataFrame, gram_lengths: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """All (term, ontology_id) where the lowercased node name contains the lowercased term.
 
     ``terms`` has one column ``term`` (already lowercased, non-empty). Each term is probed by
     its first ``min(len, 3)`` characters; each node contributes its distinct 1-, 2- and
-    3-character substrings. Every containing name shares the probe gram, so an equi-join on
-    the gram followed by an exact ``contains`` check is complete and needs no nested loop.
+    3-character substrings (only the lengths in ``gram_lengths``, which must cover every
+    probe length). Every containing name shares the probe gram, so an equi-join on the gram
+    followed by an exact ``contains`` check is complete and needs no nested loop.
     """
     probes = terms.select(
         "term",
@@ -130,7 +132,7 @@ def term_matches(terms: DataFrame, nodes: DataFrame) -> DataFrame:
     node_grams = nodes.select("ontology_id", lname.alias("lname")).select(
         "ontology_id", "lname",
         F.inline(F.array(*[
-            F.struct(F.lit(k).alias("k"), _grams(F.col("lname"), k).alias("grams")) for k in (1, 2, 3)
+            F.struct(F.lit(k).alias("k"), _grams(F.col("lname"), k).alias("grams")) for k in gram_lengths
         ])),
     ).select("ontology_id", "lname", "k", F.explode("grams").alias("gram"))
     return (
@@ -167,9 +169,14 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame) -
     sigs = pats.filter("valid").select(*sig, "max_rows").groupBy(*sig).agg(F.max("max_rows").alias("k"))
 
     hop = match_edges(nodes, edges)
-    head_hits = term_matches(sigs.select(F.col("hc").alias("term")).where("term is not null").distinct(), nodes) \
+    head_terms = sigs.select(F.col("hc").alias("term")).where("term is not null").distinct()
+    tail_terms = sigs.select(F.col("tc").alias("term")).where("term is not null").distinct()
+    # Probe lengths in use (at most three values): nodes emit grams of those lengths only.
+    lengths = tuple(sorted({r[0] for r in head_terms.unionByName(tail_terms)
+                            .select(F.least(F.length("term"), F.lit(3))).distinct().collect()})) or (3,)
+    head_hits = term_matches(head_terms, nodes, lengths) \
         .select(F.col("term").alias("hc"), F.col("ontology_id").alias("src"))
-    tail_hits = term_matches(sigs.select(F.col("tc").alias("term")).where("term is not null").distinct(), nodes) \
+    tail_hits = term_matches(tail_terms, nodes, lengths) \
         .select(F.col("term").alias("tc"), F.col("ontology_id").alias("dst"))
 
     pred_ok = F.col("pr").isNull() | (F.col("predicate") == F.col("pr"))
@@ -295,6 +302,10 @@ def answer_questions(spark: SparkSession, questions: DataFrame, patterns: DataFr
         .select("question_id", "question", "query",
                 F.coalesce("results", F.array().cast(RESULT_TYPE)).cast(RESULT_TYPE).alias("results"))
     )
+    # The questions with their results feed both the model call and the final join: compute
+    # them once, in the shared folder.
+    shared_dir(spark)
+    base = base.checkpoint()
     answers = cached_model_outputs(spark, base, ["question_id"], answer_prompt(F.col("question"), F.col("results")),
                                    model, store, "answer")
     return base.join(answers, "question_id", "left").select("question_id", "question", "query", "results", "answer")

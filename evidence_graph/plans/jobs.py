@@ -37,7 +37,7 @@ from evidence_graph.plans.inputs import (
     unified,
     unified_public,
 )
-from evidence_graph.session import run_dir, shared_dir
+from evidence_graph.session import new_version, run_dir, shared_dir
 from evidence_graph.sources import feeds as S
 
 
@@ -103,9 +103,10 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write quarantined lines to their own table (partitioned by source) and return it."""
-    quarantine_feed_rows(spark, tables_dir).write.mode("overwrite").partitionBy("source").parquet(out_path)
-    return spark.read.parquet(out_path).select("source", "file_name", "line_no", "reason")
+    """Write quarantined lines to a new version of their own table (partitioned by source)."""
+    version = new_version(out_path)
+    quarantine_feed_rows(spark, tables_dir).write.mode("errorifexists").partitionBy("source").parquet(version)
+    return spark.read.parquet(version).select("source", "file_name", "line_no", "reason")
 
 
 def etl_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

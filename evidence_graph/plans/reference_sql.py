@@ -452,6 +452,31 @@ SELECT p.source, p.loaded::BIGINT AS loaded, c.n::BIGINT AS cleaned, p.produced:
        coalesce(u.n, 0)::BIGINT AS unified, (p.produced - coalesce(u.n, 0))::BIGINT AS removed
 FROM per_feed p JOIN cleaned c USING (source) LEFT JOIN unified_n u USING (source)""")
 
+STREAM_LANDING_COUNTS_SQL = """
+WITH landed AS (
+  SELECT 'CTD_chemicals_diseases' AS source, file_name, line_no, ingested_at FROM chem_disease_rows
+  UNION ALL SELECT 'CTD_exposure_events', file_name, line_no, ingested_at FROM exposure_rows
+  UNION ALL SELECT 'CTD_pheno_term_ixns', file_name, line_no, ingested_at FROM pheno_lines
+            WHERE line IS NOT NULL AND line <> '' AND NOT starts_with(line, '#')
+)
+SELECT source, date_trunc('hour', ingested_at) AS hour, count(DISTINCT (file_name, line_no))::BIGINT AS lines
+FROM landed GROUP BY ALL"""
+STREAM_GRAPH_MERGE_SQL = _with(GRAPH_CTES, """
+, arrivals AS (
+  SELECT src, dst, predicate, source, pubmed_ids FROM (
+    SELECT *, row_number() OVER (PARTITION BY src, dst, predicate, source
+                                 ORDER BY ingested_at, source_rank, file_name, line_no) AS r
+    FROM (SELECT coalesce(nullif(head_id, ''), head) AS src, coalesce(nullif(tail_id, ''), tail) AS dst, predicate,
+                 source, pubmed_ids, ingested_at, source_rank, file_name, line_no FROM cand))
+  WHERE r = 1
+)
+SELECT src, dst, predicate, source, pubmed_ids FROM graph_edges
+UNION ALL
+SELECT a.* FROM arrivals a ANTI JOIN graph_edges g USING (src, dst, predicate, source)""")
+SQL_OVER_GRAPH_SQL = _with(GRAPH_CTES, """
+SELECT head AS chemical, predicate, count(*)::BIGINT AS edges, sum(len(evidence))::BIGINT AS citations
+FROM hop WHERE contains(lower(tail), 'disease') GROUP BY head, predicate""")
+
 FEED_INVENTORY_SQL = """
 WITH landed AS (
   SELECT 'CTD_chemicals_diseases' AS source, file_name, line_no, ingested_at, true AS data FROM chem_disease_rows
@@ -528,4 +553,8 @@ def queries() -> dict[str, str]:
         "pattern_outcomes": PATTERN_OUTCOMES_SQL,
         "completion_retries": COMPLETION_RETRIES_SQL,
         "repeated_questions": REPEATED_QUESTIONS_SQL,
+        "sql_over_graph": SQL_OVER_GRAPH_SQL,
+        "stream_landing_counts": STREAM_LANDING_COUNTS_SQL,
+        "stream_unified_triplets": UNIFIED_TRIPLETS_SQL,
+        "stream_graph_merge": STREAM_GRAPH_MERGE_SQL,
     }

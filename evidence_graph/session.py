@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,32 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared folder for one run of a job that writes tables."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def new_version(path: str) -> str:
+    """A new, never-existing folder ``<path>/version=<UTC time>-<id>``.
+
+    Jobs that publish a whole table write each run to a new version instead of replacing
+    the previous one; readers take the latest version (the names sort by time).
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return os.path.join(path, f"version={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest ``version=...`` folder under ``path`` written completely, or None."""
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path):
+        return None
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(fs_path)
+        if st.getPath().getName().startswith("version=") and committed(spark, os.path.join(path, st.getPath().getName()))
+    )
+    return os.path.join(path, names[-1]) if names else None
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))

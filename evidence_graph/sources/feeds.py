@@ -101,8 +101,13 @@ def spread(df: DataFrame) -> DataFrame:
     landed table) pass through without a shuffle. Row order is carried by columns, so the
     result does not depend on it.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the input as it is.
+        return df
+    return df.repartition(target) if parts < target else df
 
 
 def is_data_line(line: str | Column) -> Column:

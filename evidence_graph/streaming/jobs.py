@@ -5,13 +5,14 @@ folder under the session's shared folder (or one given), so a stopped query rest
 saved progress, and every sink is idempotent per micro-batch:
 
 * :func:`landing_counts_stream` — streaming deduplication of lines and a count per
-  (source, landing hour); the complete result is written as a snapshot per batch.
+  (source, landing hour); the complete result is written as a snapshot per batch and the
+  latest snapshot is the current table.
 * :func:`unified_triplets_stream` — the cross-feed keep-first as a streaming aggregation
   (least ``(source_rank, file_name, line_no)`` per unified key). A late file of an older
   release carries a smaller file order and so replaces earlier winners; replays change
   nothing because the least element is idempotent. Each batch's changed keys are appended
-  to a change log (partitioned by batch id, replaced on replay); the current table is the
-  latest entry per key.
+  to a change log (one folder per batch id, written at most once); the current table is
+  the latest entry per key.
 * :func:`graph_merge_stream` — an insert-only merge per micro-batch into a graph store:
   nodes first, then edges, each an anti-join against what is stored, so an edge keeps the
   evidence of its first arrival and a replayed batch adds nothing.
@@ -36,7 +37,7 @@ from evidence_graph.operators import qa as Q
 from evidence_graph.operators.dedup import keep_first
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, candidates
 from evidence_graph.plans.load import GraphStore
-from evidence_graph.session import run_dir
+from evidence_graph.session import committed, run_dir
 from evidence_graph.sources.feeds import FEEDS, Feed, is_data_line, parse_csv_lines
 
 UNIFIED_KEY = ["_uh", "predicate", "_ut"]
@@ -67,6 +68,19 @@ def candidate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def write_batch_once(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``<table>/batch_id=<id>``, at most once.
+
+    A batch replayed after a restart finds its folder already committed and writes nothing;
+    a folder left uncommitted by a failed attempt holds no visible files, so the retry adds
+    them. Nothing is ever deleted.
+    """
+    target = os.path.join(table, f"batch_id={batch_id}")
+    if committed(batch.sparkSession, target):
+        return
+    batch.write.mode("append").parquet(target)
+
+
 def _run(query_writer, checkpoint: str) -> None:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -96,11 +110,13 @@ def stream_landing_counts(spark: SparkSession, tables_dir: str, work_dir: str |
     table = os.path.join(work, "counts")
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_batch_once(batch, table, batch_id)
 
     _run(landing_counts_stream(spark, tables_dir).writeStream.outputMode("complete").foreachBatch(snapshot),
          os.path.join(work, "checkpoint"))
-    return spark.read.parquet(table).select("source", "hour", F.col("lines").cast("bigint"))
+    snapshots = spark.read.parquet(table)
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.filter(F.col("batch_id") == latest).select("source", "hour", F.col("lines").cast("bigint"))
 
 
 # --- unified triplets --------------------------------------------------------------------
@@ -118,9 +134,7 @@ def stream_unified_triplets(spark: SparkSession, tables_dir: str, work_dir: str
     log_path = os.path.join(work, "changes")
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path))
+        write_batch_once(batch, log_path, batch_id)
 
     _run(unified_triplets_stream(spark, tables_dir).writeStream.outputMode("update").foreachBatch(append_changes),
          os.path.join(work, "checkpoint"))

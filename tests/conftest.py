@@ -51,7 +51,8 @@ def workdir(tmp_path) -> str:
 
 T0 = dt.datetime(2026, 4, 2, 3, 0, 0)
 
-# Golden chemical–disease rows, in file order: name, id, disease, disease id, evidence, citations.
+# Golden chemical–disease rows (made up for the tests), in file order: name, id, disease,
+# disease id, evidence, citations.
 CHEM_DISEASE_GOLDEN = [
     ("Lead", "C1", "Alopecia", "MESH:D1", "marker/mechanism", "11|12"),
     ("Lead", "C1", "Alopecia", "MESH:D1", None, "13"),
@@ -63,7 +64,8 @@ CHEM_DISEASE_GOLDEN = [
     (None, "C5", "Asthma", "MESH:D3", None, "32"),
 ]
 
-# Golden exposure rows: stressor, id, outcome, disease, disease id, phenotype, phenotype id, refs.
+# Golden exposure rows (made up for the tests): stressor, id, outcome, disease, disease id,
+# phenotype, phenotype id, refs.
 EXPOSURE_GOLDEN = [
     ("Lead", "C1", "causes", "Alopecia", "MESH:D1", None, None, "41"),
     ("Lead", "C1", "causes", "Alopecia", "MESH:D1", "hair growth", "GO:1", "42"),

@@ -99,6 +99,7 @@ def test_completion_body(spark, completion, body):
 def test_extract_patterns(spark):
     import datetime as dt
 
+    # Made-up model completions covering usable, empty, refused and malformed patterns.
     rows = [
         (1, '{"tail_contains": "alopecia", "predicate": "CAUSES"}'),
         (2, "{}"),

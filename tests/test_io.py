@@ -11,6 +11,7 @@ import os
 from conftest import CHEM_DISEASE_GOLDEN, EXPOSURE_GOLDEN, PHENO_GOLDEN
 from evidence_graph.operators.triplets import ANNOTATORS, feed_triplets
 from evidence_graph.plans import jobs
+from evidence_graph.session import latest_version
 from evidence_graph.sources.feeds import CHEM_DISEASE_COLUMNS, EXPOSURE_COLUMNS, land_feed_directory
 
 
@@ -60,8 +61,11 @@ def test_export_round_trip(spark, golden_dir, workdir):
     for _ in range(2):
         triplets = jobs.unify_and_export(spark, golden_dir, out).collect()
     assert len(triplets) == 9
-    records = [json.loads(line) for p in glob.glob(os.path.join(out, "triplets_unified_json", "*.json"))
-               for line in open(p)]
+    # Each run publishes a new version; the earlier one is kept.
+    assert len(glob.glob(os.path.join(out, "triplets_unified_json", "version=*"))) == 2
+    json_dir = latest_version(spark, os.path.join(out, "triplets_unified_json"))
+    csv_dir = latest_version(spark, os.path.join(out, "triplets_unified_csv"))
+    records = [json.loads(line) for p in glob.glob(os.path.join(json_dir, "*.json")) for line in open(p)]
     assert len(records) == 9
     assert all(len(r) == 10 for r in records)
     metformin = [r for r in records if r["head"] == "Metformin"][0]
@@ -69,7 +73,7 @@ def test_export_round_trip(spark, golden_dir, workdir):
     arsenic = [r for r in records if r["head"] == "Arsenic" and r["source"] == "CTD_chemicals_diseases"][0]
     assert arsenic["head_id"] is None and arsenic["pubmed_ids"] == []
     rows = []
-    for p in glob.glob(os.path.join(out, "triplets_unified_csv", "*.csv")):
+    for p in glob.glob(os.path.join(csv_dir, "*.csv")):
         with open(p, newline="") as f:
             rows.extend(csv.reader(f))
     header = ["head", "head_id", "head_type", "predicate", "tail", "tail_id", "tail_type", "source", "pubmed_ids"]

@@ -27,6 +27,7 @@ def qa_folder(spark, folder, completions):
     )
 
 
+# Made-up model completions, one per question.
 COMPLETIONS = [
     '{"tail_contains": "ALOPECIA", "predicate": "TREATS", "max_rows": 25}',
     "garbage",
@@ -91,6 +92,7 @@ def test_answer_questions_calls_model_once(spark, workdir):
 
 
 def test_generate_query_patterns(spark, workdir):
+    # Made-up questions.
     questions = [(1, T, "Which chemicals cause alopecia?"), (2, T, "What diseases are associated with lead?"),
                  (3, T, "Tell me something.")]
     folder = write_tables(spark, workdir, questions=questions)
@@ -101,7 +103,7 @@ def test_generate_query_patterns(spark, workdir):
     assert sorted(by_q[1]) == [1] and sorted(by_q[2]) == [1]
     assert sorted(by_q[3]) == [1, 2, 3]
     patterns = {r["question_id"]: r for r in Q.extract_patterns(spark.createDataFrame(out)).collect()}
-    assert patterns[1]["tail_contains"] == "alopeci" or patterns[1]["tail_contains"].startswith("alop")
+    assert patterns[1]["tail_contains"] == "alopec" and patterns[1]["predicate"] == "CAUSES"
     assert patterns[2]["head_contains"] == "lead"
 
 
