@@ -27,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evidence_graph.functions.evidence import PREDICATES
 from evidence_graph.functions.text import lower, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
@@ -184,7 +185,10 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame) -
     by_head = by_head.filter("tc is null").unionByName(
         by_head.filter("tc is not null").join(tail_hits, ["tc", "dst"], "left_semi"))
     by_tail = sigs.filter("hc is null and tc is not null").join(tail_hits, "tc").join(hop, "dst").filter(pred_ok)
-    by_pred = sigs.filter("hc is null and tc is null").join(hop, F.col("predicate") == F.col("pr"))
+    # Predicate-only patterns: only the closed predicate set can match, so at most one row per
+    # predicate is broadcast, never a shuffle keyed by a handful of predicate values.
+    pred_only = sigs.filter(F.col("hc").isNull() & F.col("tc").isNull() & F.col("pr").isin(*PREDICATES))
+    by_pred = hop.join(F.broadcast(pred_only), F.col("predicate") == F.col("pr"))
     cols = sig + ["k"] + [c for c in hop.columns]
     matches = by_head.select(*cols).unionByName(by_tail.select(*cols)).unionByName(by_pred.select(*cols))
 

@@ -190,35 +190,42 @@ def pheno_term_triplets(rows: DataFrame) -> DataFrame:
     return feed_triplets(annotate_pheno_term(rows)).select(*TRIPLET_COLUMNS)
 
 
-def classify_lines(annotated: DataFrame, self_loop_before_duplicate: bool) -> DataFrame:
+def classify_lines(annotated: DataFrame, self_loop_after_keep_first: tuple[int, ...] = (EXPOSURE.rank,)) -> DataFrame:
     """Every distinct data line with ``reason``: why it yields no triplet, or null.
 
-    Reasons apply in the feed's own rule order: ``missing_head``, ``missing_tail``, then
-    ``self_loop`` and ``duplicate`` (exposure checks ``duplicate`` before ``self_loop``), then
+    ``annotated`` may hold several feeds. Reasons apply in the feed's own rule order:
+    ``missing_head``, ``missing_tail``, then ``self_loop`` and ``duplicate`` — feeds whose rank
+    is in ``self_loop_after_keep_first`` (exposure) check ``duplicate`` first — then
     ``invalid`` for a triplet that fails validation. ``kept`` marks lines that survive the
-    keep-first step (self-loops of the exposure feed included).
+    keep-first step (for those feeds, self-loops included). The first line of each raw
+    relation is found on a narrow projection with a window limit on both sides of its
+    shuffle, then joined back by line key, so no relation group is ever gathered whole.
     """
-    lines = annotated.dropDuplicates(LINE_KEY)
-    passes = ~F.col("missing_head") & ~F.col("missing_tail")
-    if self_loop_before_duplicate:
-        passes = passes & ~F.col("self_loop")
-    # The first line of each raw relation group among the lines that reach keep-first.
+    lines = annotated.dropDuplicates(["source_rank", *LINE_KEY])
+    loop_late = F.col("source_rank").isin(*self_loop_after_keep_first)
+    passes = ~F.col("missing_head") & ~F.col("missing_tail") & (loop_late | ~F.col("self_loop"))
     first = (
         lines.filter(passes)
-        .select(*KEY_COLUMNS, *FILE_ORDER)
-        .withColumn("_r", F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy(*FILE_ORDER)))
+        .select("source_rank", *KEY_COLUMNS, *FILE_ORDER)
+        .withColumn("_r", F.row_number().over(
+            Window.partitionBy("source_rank", *KEY_COLUMNS).orderBy(*FILE_ORDER)))
         .filter("_r = 1")
-        .select(F.lit(True).alias("_first"), *[F.col(c).alias("_w_" + c) for c in FILE_ORDER])
+        .select(F.col("source_rank").alias("_w_rank"), F.lit(True).alias("_first"),
+                *[F.col(c).alias("_w_" + c) for c in FILE_ORDER])
     )
     joined = lines.join(
-        first, (F.col("file_name") == F.col("_w_file_name")) & (F.col("line_no") == F.col("_w_line_no")),
+        first,
+        (F.col("source_rank") == F.col("_w_rank")) & (F.col("file_name") == F.col("_w_file_name"))
+        & (F.col("line_no") == F.col("_w_line_no")),
         "left",
     ).withColumn("kept", passes & F.coalesce(F.col("_first"), F.lit(False)))
     dup = passes & ~F.col("kept")
-    reason = F.when(F.col("missing_head"), F.lit("missing_head")).when(F.col("missing_tail"), F.lit("missing_tail"))
-    if self_loop_before_duplicate:
-        reason = reason.when(F.col("self_loop"), F.lit("self_loop")).when(dup, F.lit("duplicate"))
-    else:
-        reason = reason.when(dup, F.lit("duplicate")).when(F.col("self_loop"), F.lit("self_loop"))
-    reason = reason.when(F.col("invalid").isNotNull(), F.lit("invalid"))
-    return joined.withColumn("reason", reason).drop("_first", "_w_file_name", "_w_line_no")
+    reason = (
+        F.when(F.col("missing_head"), F.lit("missing_head"))
+        .when(F.col("missing_tail"), F.lit("missing_tail"))
+        .when(~loop_late & F.col("self_loop"), F.lit("self_loop"))
+        .when(dup, F.lit("duplicate"))
+        .when(loop_late & F.col("self_loop"), F.lit("self_loop"))
+        .when(F.col("invalid").isNotNull(), F.lit("invalid"))
+    )
+    return joined.withColumn("reason", reason).drop("_first", "_w_rank", "_w_file_name", "_w_line_no")

@@ -86,20 +86,14 @@ def unified_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unified_public(spark, tables_dir)
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {
-        source: classify_lines(a, self_loop_before_duplicate=(source != S.EXPOSURE.source))
-        for source, a in annotated_feeds(spark, tables_dir).items()
-    }
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct data line of the present feeds with the reason it yields no triplet."""
+    return classify_lines(union_feeds(annotated_feeds(spark, tables_dir).values()))
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = [c.filter(F.col("reason").isNotNull()).select("source", "file_name", "line_no", "reason")
-             for c in _classified(spark, tables_dir).values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _classified(spark, tables_dir).filter(F.col("reason").isNotNull()).select(
+        "source", "file_name", "line_no", "reason")
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
