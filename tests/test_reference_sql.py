@@ -7,6 +7,7 @@ import os
 import pytest
 
 from evidence_graph.plans import jobs, reference_sql
+from evidence_graph.streaming import jobs as streams
 from evidence_graph.testing.compare import compare, duckdb_connection
 
 ALL = sorted(reference_sql.queries())
@@ -16,7 +17,8 @@ CORE = ["unified_triplets", "build_nodes", "build_edges", "quarantine_feed_rows"
 
 def check(spark, folder, name):
     sql = reference_sql.queries()[name]
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    df = job(spark, folder)
     only_spark, only_sql = compare(df, duckdb_connection(folder), sql)
     assert not only_spark and not only_sql, (
         f"{name}: {sum(only_spark.values())} rows only in Spark, {sum(only_sql.values())} only in SQL; "
