@@ -17,7 +17,6 @@ data: it is parsed, validated and answered by one-hop retrieval, never executed.
 from __future__ import annotations
 
 import json
-import os
 import re
 import sys
 from collections.abc import Callable
@@ -31,7 +30,7 @@ from evidence_graph.functions.evidence import PREDICATES
 from evidence_graph.functions.text import lower, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
-from evidence_graph.session import shared_dir
+from evidence_graph.session import has_data_files, shared_dir
 
 FENCE = "```"
 DEFAULT_MAX_ROWS = 10
@@ -283,7 +282,7 @@ def cached_model_outputs(spark: SparkSession, requests: DataFrame, key: list[str
     write job, then everything is read back from the store, so downstream actions never
     re-evaluate the model.
     """
-    if _has_parquet(store):
+    if has_data_files(spark, store):
         todo = requests.join(spark.read.parquet(store).select(*key), key, "left_anti")
     else:
         todo = requests
@@ -292,10 +291,6 @@ def cached_model_outputs(spark: SparkSession, requests: DataFrame, key: list[str
     return spark.read.parquet(store)
 
 
-def _has_parquet(path: str) -> bool:
-    return os.path.isdir(path) and any(n.endswith(".parquet") for n in os.listdir(path))
-
-
 def answer_questions(spark: SparkSession, questions: DataFrame, patterns: DataFrame, retrieved: DataFrame,
                      model: Model, store: str) -> DataFrame:
     """One row per question: question, the pattern body used, its results and the model's answer."""
@@ -376,7 +371,7 @@ def generate_query_patterns(spark: SparkSession, questions: DataFrame, model: Mo
             usable = extract_patterns(done).filter("valid").select("question_id")
             tried = done.filter(F.col("attempt") == attempt).select("question_id")
             todo = asked.join(usable, "question_id", "left_anti").join(tried, "question_id", "left_anti")
-        if _has_parquet(store) and attempt == 1:
+        if has_data_files(spark, store) and attempt == 1:
             todo = todo.join(spark.read.parquet(store).filter("attempt = 1").select("question_id"),
                              "question_id", "left_anti")
         fresh = todo.select(

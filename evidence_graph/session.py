@@ -85,3 +85,26 @@ def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
+def _fs(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when the folder ``path`` holds at least one visible data file.
+
+    A folder left by a failed write holds only hidden ``_temporary`` entries and counts as
+    empty.
+    """
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evidence_graph.functions.text import present
+from evidence_graph.session import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -217,7 +218,7 @@ def land_feed_directory(spark: SparkSession, directory: str) -> dict[str, DataFr
     for feed in FEEDS:
         plain = os.path.join(directory, f"{feed.source}.csv")
         packed = plain + ".gz"
-        path = plain if os.path.exists(plain) else packed if os.path.exists(packed) else None
+        path = plain if path_exists(spark, plain) else packed if path_exists(spark, packed) else None
         if path is None:
             log.warning("feed %s not found in %s; skipped", feed.source, directory)
             continue

@@ -37,7 +37,7 @@ from evidence_graph.operators import qa as Q
 from evidence_graph.operators.dedup import keep_first
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, candidates
 from evidence_graph.plans.load import GraphStore
-from evidence_graph.session import committed, run_dir
+from evidence_graph.session import committed, has_data_files, run_dir
 from evidence_graph.sources.feeds import FEEDS, Feed, is_data_line, parse_csv_lines
 
 UNIFIED_KEY = ["_uh", "predicate", "_ut"]
@@ -208,7 +208,7 @@ def stream_answer_questions(spark: SparkSession, tables_dir: str, model: Q.Model
     def answer(batch: DataFrame, batch_id: int) -> None:
         completions = spark.read.parquet(landed_completions)
         asked = batch.select("question_id", "question").dropDuplicates(["question_id"])
-        if Q._has_parquet(answered):
+        if has_data_files(spark, answered):
             asked = asked.join(spark.read.parquet(answered).select("question_id"), "question_id", "left_anti")
         patterns = Q.extract_patterns(completions.join(asked.select("question_id"), "question_id", "left_semi"))
         retrieved = Q.retrieve_evidence(patterns, nodes, edges)
