@@ -59,3 +59,32 @@ def test_null_cells(spark):
     r = df.select(X.present("v").alias("p"), E.parse_pubmed_ids("v").alias("ids"),
                   E.classify_outcome(F.col("v")).alias("o")).first()
     assert (r["p"], r["ids"], r["o"]) == (None, [], "LINKED_TO")
+
+
+# Made-up field text: commas, quotes, hashes, pipes, carets and padding.
+fields = st.text(alphabet=st.sampled_from(list('ab, "#|^') + ["\xa0"]), max_size=6)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.lists(fields, min_size=1, max_size=16), min_size=10, max_size=40))
+def test_csv_lines_round_trip(spark, rows):
+    import csv
+    import io
+
+    from evidence_graph.sources.feeds import PHENO_TERM_COLUMNS, parse_csv_lines
+
+    lines = []
+    for row in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(row)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    got = {r["line_no"]: r for r in parse_csv_lines(df, PHENO_TERM_COLUMNS).collect()}
+    for i, (row, line) in enumerate(zip(rows, lines)):
+        if line == "" or line.startswith("#"):
+            assert i not in got
+            continue
+        padded = (row + [None] * 14)[:14]
+        parsed = [got[i][c] for c in PHENO_TERM_COLUMNS]
+        assert [None if v in ("", None) else v for v in parsed] == [None if v in ("", None) else v for v in padded]
