@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evidence_graph.session import shared_dir
 from evidence_graph.functions.text import norm
 from evidence_graph.operators.dedup import top_n
 from evidence_graph.operators.graph import EDGE_KEY, endpoints
@@ -206,48 +207,67 @@ def shared_outcome_chemical_pairs(nodes: DataFrame, edges: DataFrame, threshold:
     return shared.filter(F.col("shared") >= threshold)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
-    """Label every node with the least key of its connected component (edges undirected).
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    """Add ``m``, the least ``v`` among the edges of the same ``u``.
 
-    Alternating large-star / small-star rounds (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) until the edge set stops changing; each round is a few
-    grouped aggregations and joins, and the edge table is checkpointed to cut lineage.
-    Edges with an endpoint that is not a node are ignored.
+    Late in the component search one node can hold most edges. Nodes with more than their
+    share of edges are few by definition (at most ``_HUBS``), so their least neighbours are
+    broadcast; all others join by shuffle.
     """
-    keys = nodes.select(F.col("ontology_id").alias("k"))
-    e = (
-        edges.select("src", "dst")
-        .join(keys.withColumnRenamed("k", "src"), "src", "left_semi")
-        .join(keys.withColumnRenamed("k", "dst"), "dst", "left_semi")
-        .filter(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-        .distinct()
-    )
-    e = e.checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
+    least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_n")).checkpoint()
+    share = (least.agg(F.sum("_n")).head()[0] or 0) // _HUBS + 1_000
+    hubs = least.filter(F.col("_n") > share).select(F.col("u"), F.col("m").alias("_hub"))
+    known = edges.join(F.broadcast(hubs), "u", "left")
+    rest = known.filter(F.col("_hub").isNull()).drop("_hub").join(least.filter(F.col("_n") <= share).drop("_n"), "u")
+    return known.filter(F.col("_hub").isNotNull()).withColumnRenamed("_hub", "m").unionByName(rest)
+
+
+_HUBS = 100_000
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every end of the (u, v) edges, taken as undirected.
+
+    A component is named by its least node. Alternating large-star / small-star rounds
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until the edges
+    stop changing. Each round's edges are checkpointed to the shared folder.
+    """
+    shared_dir(edges.sparkSession)
+    e = (edges.filter(F.col("u") != F.col("v"))
+         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint())
+
+    def print_of(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).head())
+
+    before, now = None, print_of(e)
+    while now != before:
         # Large star: every neighbour larger than u links to the least of u's closed neighbourhood.
-        both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
-        large = both.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.filter(F.col("u") != F.col("v")).distinct()
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (_least_neighbour(both).filter(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct().checkpoint())
         # Small star: u and its smaller neighbours link to the least of them.
-        sm = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            large.join(sm, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .unionByName(sm.select("u", F.col("m").alias("v")))
-            .filter(F.col("u") != F.col("v"))
-            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-            .distinct()
-        )
-        small = small.checkpoint() if rounds % checkpoint_every == 0 else small.cache()
-        changed = small.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(small, ["u", "v"], "left_anti").limit(1).count()
-        e = small
-        if changed == 0:
-            break
-    label = e.groupBy("u").agg(F.min("v").alias("component"))
-    return nodes.select("ontology_id").join(label.withColumnRenamed("u", "ontology_id"), "ontology_id", "left").select(
+        small = _least_neighbour(large)
+        e = (small.select("u", F.col("m").alias("v"))
+             .unionByName(small.filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v")))
+             .distinct().checkpoint())
+        before, now = now, print_of(e)
+    labels = e.groupBy("u").agg(F.min("v").alias("component"))
+    roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return labels.withColumnRenamed("u", "node").unionByName(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the least key of its connected component (edges undirected).
+
+    Edges with an endpoint that is not a node are ignored; a node without edges is a component
+    of its own.
+    """
+    keys = nodes.select(F.col("ontology_id").alias("k"))
+    e = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+         .join(keys.withColumnRenamed("k", "u"), "u", "left_semi")
+         .join(keys.withColumnRenamed("k", "v"), "v", "left_semi"))
+    labels = component_labels(e).withColumnRenamed("node", "ontology_id")
+    return nodes.select("ontology_id").join(labels, "ontology_id", "left").select(
         "ontology_id", F.coalesce("component", "ontology_id").alias("component"))
 
 
