@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,15 @@ def words(text: Column) -> Column:
 
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it.
+
+    A column of an earlier select would be computed once too, but a filter on its result would
+    copy its definition to every place that names it.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def small_side(df: DataFrame, name: str, rows: int = 1_000_000) -> DataFrame:
     """Save ``df`` and mark it for broadcast if it has at most ``rows`` rows.
 

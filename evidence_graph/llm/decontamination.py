@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evidence_graph.llm.common import read, saved, small_side, text_of
+from evidence_graph.llm.common import let, read, saved, small_side, text_of
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -29,13 +29,11 @@ def shingles(text: Column) -> Column:
     A text of one to four words is a single shingle of its own; one without words has none.
     """
     found = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    # The words are an array inside a one-row array, so that they are computed once.
-    sets = F.transform(F.array(found), lambda w: F.when(
+    return F.array_distinct(let(found, lambda w: F.when(
         F.size(w) >= WORDS, F.transform(F.sequence(F.lit(0), F.size(w) - WORDS), lambda i: F.xxhash64(
             *[F.get(w, i + k) for k in range(WORDS)])))
         .when(F.size(w) > 0, F.array(F.xxhash64(F.size(w), F.array_join(w, " "))))
-        .otherwise(F.array().cast("array<bigint>")))
-    return F.array_distinct(F.get(sets, F.lit(0)))
+        .otherwise(F.array().cast("array<bigint>"))))
 
 
 def item_probes(items: DataFrame) -> DataFrame:

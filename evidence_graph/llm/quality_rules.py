@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evidence_graph.llm.common import read, text_of, words
+from evidence_graph.llm.common import let, read, text_of, words
 
 Rule = Callable[[Column], Column]
 
@@ -52,24 +52,24 @@ def repeated_lines(text: Column) -> Column:
     return F.size(lines) - F.size(F.array_distinct(lines))
 
 
-def _add_repeated_words(df: DataFrame) -> DataFrame:
-    """Add n_repeat_words: the words inside 3-word windows that occur twice or more in the text.
+def repeated_words(found: Column) -> Column:
+    """Words inside 3-word windows that occur twice or more in the text, from its array of words.
 
     The windows' hashes are sorted with their positions, so equal windows are neighbours; the
     covered words are then counted in one pass over the repeated windows' positions.
     """
-    windows = F.when(F.col("n_words") >= 3, F.transform(
-        F.sequence(F.lit(0), F.col("n_words") - 3),
-        lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("h"),
-                           i.alias("p"))))
-    df = df.withColumn("windows", F.sort_array(windows))
-    again = F.filter("windows", lambda w, i: (F.get("windows", i - 1)["h"] == w["h"])
-                     | (F.get("windows", i + 1)["h"] == w["h"]))
-    df = df.withColumn("repeats", F.sort_array(F.transform(again, lambda w: w["p"])))
+    windows = F.transform(F.sequence(F.lit(0), F.size(found) - 3), lambda i: F.struct(
+        F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2)).alias("h"), i.alias("p")))
+    again = let(F.sort_array(windows), lambda s: F.filter(
+        s, lambda w, i: (F.get(s, i - 1)["h"] == w["h"]) | (F.get(s, i + 1)["h"] == w["h"])))
     start = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
-    covered = F.aggregate("repeats", start, lambda a, p: F.struct(
+    covered = F.aggregate(F.sort_array(F.transform(again, lambda w: w["p"])), start, lambda a, p: F.struct(
         (a["n"] + F.least(F.lit(3), p - a["last"])).alias("n"), p.alias("last")), lambda a: a["n"])
-    return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)))
+    return F.when(F.size(found) >= 3, covered).otherwise(0)
+
+
+def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words.cast("long") > 50 * n_words)
 
 
 def rule_order(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = 500) -> list[str]:
@@ -111,11 +111,10 @@ def measure_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_r
     """
     order = rule_order(docs, rules, sample_rows)
     df = docs.select("doc_id", text_of("text").alias("text"))
-    df = df.withColumn("words", words(F.col("text"))).withColumn("n_words", F.size("words"))
-    df = _add_repeated_words(df).select(
-        "doc_id", "text", "n_words", "n_repeat_words",
-        ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words").cast("long") > 50 * F.col("n_words")))
-        .alias("base_failed"))
+    df = df.select("doc_id", "text", let(words(F.col("text")), lambda w: F.struct(
+        F.size(w).alias("n_words"), repeated_words(w).alias("n_repeat_words"))).alias("found"))
+    df = df.select("doc_id", "text", "found.*", _base_failed(F.col("found.n_words"), F.col("found.n_repeat_words"))
+                   .alias("base_failed"))
     return df.select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
@@ -132,11 +131,9 @@ def measure_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_r
 def keep_good(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = 500) -> DataFrame:
     """The documents that pass the base test and every rule, with all their columns."""
     order = rule_order(docs, rules, sample_rows)
-    df = docs.select(F.struct("*").alias("row"), text_of("text").alias("text"))
-    df = df.withColumn("words", words(F.col("text"))).withColumn("n_words", F.size("words"))
-    df = df.filter(F.col("n_words") >= MIN_WORDS)
-    df = _add_repeated_words(df).filter(100 * F.col("n_repeat_words").cast("long") <= 50 * F.col("n_words"))
-    return df.filter(first_failure(F.col("text"), rules, order).isNull()).select("row.*")
+    text = text_of("text")
+    good = let(words(text), lambda w: ~_base_failed(F.size(w), repeated_words(w)))
+    return docs.filter(good).filter(let(text, lambda t: first_failure(t, rules, order).isNull()))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
