@@ -52,8 +52,9 @@ def _pieces(buffer: bytes) -> Iterator[bytes]:
     yield buffer[at:]
 
 
-def word_hashes(buffer: bytes, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (uint64) and start offsets of the words of a buffer."""
+def word_hashes(buffer: bytes, separators: np.ndarray = WHITE_SPACE,
+                stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (uint64) and start offsets of the words of a buffer, or of their first ``stem`` bytes."""
     hashes, starts, offset = [], [], 0
     for piece in _pieces(buffer):
         a = np.frombuffer(piece, np.uint8)
@@ -61,6 +62,7 @@ def word_hashes(buffer: bytes, separators: np.ndarray = WHITE_SPACE) -> tuple[np
         inside[1:-1] = ~separators[a]
         edges = np.diff(inside)
         begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        end = end if stem is None else np.minimum(end, begin + stem)
         total = np.zeros(len(a) + 1, np.uint64)
         np.cumsum(_BYTE[a] * _UP[:len(a)], out=total[1:])
         hashes.append(mix((total[end] - total[begin]) * _DOWN[begin] + (end - begin).astype(np.uint64)))
@@ -69,13 +71,14 @@ def word_hashes(buffer: bytes, separators: np.ndarray = WHITE_SPACE) -> tuple[np
     return np.concatenate(hashes), np.concatenate(starts)
 
 
-def text_words(texts: Iterable[str | None], separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def text_words(texts: Iterable[str | None], separators: np.ndarray = WHITE_SPACE,
+               stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in a row, and the n + 1 positions at which texts begin and end.
 
     A-Z are read as lower case; null is read as empty.
     """
     parts = [("" if t is None else t).encode("utf-8", "surrogatepass").lower() for t in texts]
-    hashes, starts = word_hashes(b"\n".join(parts) + b"\n", separators)
+    hashes, starts = word_hashes(b"\n".join(parts) + b"\n", separators, stem)
     edges = np.cumsum([0, *(len(p) + 1 for p in parts)])
     return hashes, np.searchsorted(starts, edges)
 
