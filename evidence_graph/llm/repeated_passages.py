@@ -53,7 +53,10 @@ def compact_windows(ranks: np.ndarray, bounds: np.ndarray, least: int) -> np.nda
 
 
 def _pivots(least: int):
-    """(key, doc_id, at) for each window: its least shingle, joined with one before and one after."""
+    """(key, doc_id, at) of the windows: the least shingle, joined with one before and with one after.
+
+    A key that a text has several times, as repetitive texts do, is kept at its first place.
+    """
     side = (least - 1) // 2
 
     def pivots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,7 +74,7 @@ def _pivots(least: int):
                     docs.append(ids[d])
                     places.append((a - bounds[d]).astype(np.int32))
             yield pd.DataFrame({"key": np.concatenate(keys), "doc_id": np.concatenate(docs), "at": np.concatenate(places)}
-                               ).drop_duplicates()
+                               ).drop_duplicates(["key", "doc_id"])
     return pivots
 
 
