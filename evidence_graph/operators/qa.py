@@ -26,7 +26,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evidence_graph.functions.evidence import PREDICATES
 from evidence_graph.functions.text import lower, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
@@ -82,7 +81,11 @@ def extract_patterns(completions: DataFrame) -> DataFrame:
                            completion_body("completion").alias("body"))
     parsed = bodies.select(
         "question_id", "body",
-        F.when(F.col("body").startswith("{") & F.col("body").endswith("}"), F.try_parse_json("body")).alias("_v"),
+        F.when(F.col("body").startswith("{") & F.col("body").endswith("}"), F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))).alias("_all"),
+    ).select(
+        "question_id", "body",
+        # Inside an array, text after the object is either an error or a further item.
+        F.when(F.try_variant_get("_all", "$[2]", "variant").isNull(), F.try_variant_get("_all", "$[0]", "variant")).alias("_v"),
     )
     v = F.col("_v")
     members = staged(parsed, ["question_id", "body"], {
@@ -92,7 +95,7 @@ def extract_patterns(completions: DataFrame) -> DataFrame:
         "_mr": F.try_variant_get(v, "$.max_rows", "decimal(38,0)"),
     })
     max_rows = F.when(
-        F.col("_mr_type").isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
+        F.col("_mr_type").rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"),
         F.least(F.greatest(F.col("_mr"), F.lit(INT_MIN)), F.lit(INT_MAX)).cast("int"),
     ).otherwise(F.lit(DEFAULT_MAX_ROWS))
     valid = F.col("_obj") & (_nonempty(F.col("head_contains")) | _nonempty(F.col("tail_contains"))
@@ -184,9 +187,10 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame) -
     by_head = by_head.filter("tc is null").unionByName(
         by_head.filter("tc is not null").join(tail_hits, ["tc", "dst"], "left_semi"))
     by_tail = sigs.filter("hc is null and tc is not null").join(tail_hits, "tc").join(hop, "dst").filter(pred_ok)
-    # Predicate-only patterns: only the closed predicate set can match, so at most one row per
-    # predicate is broadcast, never a shuffle keyed by a handful of predicate values.
-    pred_only = sigs.filter(F.col("hc").isNull() & F.col("tc").isNull() & F.col("pr").isin(*PREDICATES))
+    # Predicate-only patterns: those whose predicate occurs, at most one row for each of the
+    # graph's few predicates, are broadcast.
+    pred_only = sigs.filter(F.col("hc").isNull() & F.col("tc").isNull()).join(
+        edges.select(F.col("predicate").alias("pr")).distinct(), "pr", "left_semi")
     by_pred = hop.join(F.broadcast(pred_only), F.col("predicate") == F.col("pr"))
     cols = sig + ["k"] + [c for c in hop.columns]
     matches = by_head.select(*cols).unionByName(by_tail.select(*cols)).unionByName(by_pred.select(*cols))
@@ -344,8 +348,6 @@ def rule_pattern_model(prompts: pd.Series) -> pd.Series:
             m = rx.search(question)
             if m:
                 term = m.group(1).strip().lower()
-                if member == "tail_contains" and len(term) > 6:
-                    term = term[:6]
                 out = {member: term}
                 if predicate:
                     out["predicate"] = predicate

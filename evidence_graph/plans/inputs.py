@@ -6,19 +6,15 @@ pieces it needs into a single plan.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from evidence_graph.operators import graph as G
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, feed_triplets
+from evidence_graph.plans.load import GraphStore
 from evidence_graph.session import shared_dir
 from evidence_graph.operators.unify import union_feeds, unified_triplets
-from evidence_graph.sources.feeds import FEEDS, Feed, feed_rows, read_table
-
-log = logging.getLogger(__name__)
+from evidence_graph.sources.feeds import FEEDS, feed_rows, landed_table, read_table
 
 # Triplet counts of a complete load of each source; a source whose stored edges reach its
 # count is not merged again.
@@ -43,33 +39,14 @@ def empty_triplets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], TRIPLET_SCHEMA)
 
 
-def landed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame | None:
-    """The landed table of a feed, or None (with a warning) when it is absent."""
-    try:
-        return read_table(spark, tables_dir, feed.table)
-    except AnalysisException:
-        log.warning("feed table %s not found in %s; skipped", feed.table, tables_dir)
-        return None
-
-
 def landed_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Landed tables of the present feeds, keyed by source, in precedence order."""
-    out = {}
-    for feed in FEEDS:
-        df = landed(spark, tables_dir, feed)
-        if df is not None:
-            out[feed.source] = df
-    return out
+    """Landed tables of the feeds, keyed by source, in precedence order; an absent one is empty."""
+    return {feed.source: landed_table(spark, tables_dir, feed) for feed in FEEDS}
 
 
 def annotated_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Annotated lines of the present feeds, keyed by source."""
-    out = {}
-    for feed in FEEDS:
-        if landed(spark, tables_dir, feed) is None:
-            continue
-        out[feed.source] = ANNOTATORS[feed.source](feed_rows(spark, tables_dir, feed))
-    return out
+    """Annotated lines of the feeds, keyed by source."""
+    return {feed.source: ANNOTATORS[feed.source](feed_rows(spark, tables_dir, feed)) for feed in FEEDS}
 
 
 def per_feed_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,15 +71,19 @@ def stored_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, tables_dir, "graph_nodes"), read_table(spark, tables_dir, "graph_edges")
 
 
-def loaded_graph(spark: SparkSession, tables_dir: str, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The stored graph after the resumable load of the current feeds.
+def loaded_graph(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                 materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges of the loaded graph.
 
-    With ``materialize`` the node and edge tables are computed once and checkpointed to the
-    session's shared folder, so jobs that read them several times do not rebuild them per
-    reference, and a lost executor does not send the job back to the feeds. Without it the
-    frames stay lazy.
+    With ``store_dir``, the folder that an earlier ``load_graph`` wrote, the stored tables are
+    read as they are: the feeds are not touched, and filters reach the files. Without it, the
+    graph is what a load of the current feeds would give. With ``materialize`` that is computed
+    once and checkpointed to the session's shared folder, for jobs that read it several times.
     """
     nodes, edges = stored_graph(spark, tables_dir)
+    if store_dir is not None:
+        store = GraphStore(spark, store_dir, nodes, edges)
+        return store.nodes(), store.edges()
     triplets = per_feed_triplets(spark, tables_dir)
     if materialize:
         shared_dir(spark)

@@ -1,6 +1,7 @@
 """Named jobs: each takes a session and the folder holding the input tables, and returns a
 DataFrame. Jobs that write (exports, graph loads, model calls) take an output folder too;
-without one they write to a new folder under the session's shared folder.
+without one they write to a new folder under the session's shared folder. Jobs over the loaded graph take ``store_dir``, the
+folder of an earlier ``load_graph``, and then query it as it is stored.
 
 Input tables of a folder: ``chem_disease_rows``, ``exposure_rows``, ``pheno_lines`` (landed
 feeds), ``graph_nodes``, ``graph_edges`` (the stored graph), ``questions`` and
@@ -44,15 +45,15 @@ from evidence_graph.sources import feeds as S
 # --- scans -------------------------------------------------------------------------------
 
 def scan_chem_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.scan_chem_disease(S.spread(S.read_table(spark, tables_dir, S.CHEM_DISEASE.table)))
+    return S.scan_chem_disease(S.landed_table(spark, tables_dir, S.CHEM_DISEASE))
 
 
 def scan_exposure_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.scan_exposure_events(S.spread(S.read_table(spark, tables_dir, S.EXPOSURE.table)))
+    return S.scan_exposure_events(S.landed_table(spark, tables_dir, S.EXPOSURE))
 
 
 def scan_pheno_term(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.scan_pheno_term(S.spread(S.read_table(spark, tables_dir, S.PHENO_TERM.table)))
+    return S.scan_pheno_term(S.landed_table(spark, tables_dir, S.PHENO_TERM))
 
 
 def feed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def merged_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ids = unified(spark, tables_dir).select("source", F.explode("pubmed_ids").alias("pmid"))
+    ids = unified(spark, tables_dir).select("source", F.explode_outer("pubmed_ids").alias("pmid"))
     return ids.rollup("source").agg(F.approx_count_distinct("pmid", 0.01).cast("double").alias("citations"))
 
 
@@ -220,73 +221,73 @@ def id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the loaded graph --------------------------------------------------------------------
 
-def split_phenotype_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes, _ = loaded_graph(spark, tables_dir)
+def split_phenotype_nodes(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    nodes, _ = loaded_graph(spark, tables_dir, store_dir, materialize=False)
     return A.split_phenotype_nodes(nodes)
 
 
-def evidence_free_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, edges = loaded_graph(spark, tables_dir)
+def evidence_free_edges(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    _, edges = loaded_graph(spark, tables_dir, store_dir, materialize=False)
     return A.evidence_free_edges(edges)
 
 
-def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+def graph_components(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     shared_dir(spark)
-    return A.connected_components(*loaded_graph(spark, tables_dir))
+    return A.connected_components(*loaded_graph(spark, tables_dir, store_dir))
 
 
-def node_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.node_degree(*loaded_graph(spark, tables_dir))
+def node_degree(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return A.node_degree(*loaded_graph(spark, tables_dir, store_dir))
 
 
-def top_hub_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes, edges = loaded_graph(spark, tables_dir)
+def top_hub_nodes(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    nodes, edges = loaded_graph(spark, tables_dir, store_dir)
     return A.top_hub_nodes(nodes, A.node_degree(nodes, edges))
 
 
-def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_degree_quantiles(A.node_degree(*loaded_graph(spark, tables_dir)))
+def approx_degree_quantiles(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return A.approx_degree_quantiles(A.node_degree(*loaded_graph(spark, tables_dir, store_dir)))
 
 
-def chemical_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.chemical_profile(*loaded_graph(spark, tables_dir))
+def chemical_profile(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return A.chemical_profile(*loaded_graph(spark, tables_dir, store_dir))
 
 
-def top_chemicals_per_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_chemicals_per_disease(*loaded_graph(spark, tables_dir))
+def top_chemicals_per_disease(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return A.top_chemicals_per_disease(*loaded_graph(spark, tables_dir, store_dir))
 
 
-def conflicting_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, edges = loaded_graph(spark, tables_dir)
+def conflicting_relations(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    _, edges = loaded_graph(spark, tables_dir, store_dir, materialize=False)
     return A.conflicting_relations(edges)
 
 
-def cross_source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, edges = loaded_graph(spark, tables_dir)
+def cross_source_agreement(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    _, edges = loaded_graph(spark, tables_dir, store_dir, materialize=False)
     return A.cross_source_agreement(edges)
 
 
-def shared_outcome_chemical_pairs(spark: SparkSession, tables_dir: str, threshold: int = 3) -> DataFrame:
-    return A.shared_outcome_chemical_pairs(*loaded_graph(spark, tables_dir), threshold=threshold)
+def shared_outcome_chemical_pairs(spark: SparkSession, tables_dir: str, threshold: int = 3, store_dir: str | None = None) -> DataFrame:
+    return A.shared_outcome_chemical_pairs(*loaded_graph(spark, tables_dir, store_dir), threshold=threshold)
 
 
 def match_edges(spark: SparkSession, tables_dir: str, head_contains: str | None = None,
                 tail_contains: str | None = None, predicate: str | None = None,
-                source: str | None = None) -> DataFrame:
-    nodes, edges = loaded_graph(spark, tables_dir)
+                source: str | None = None, store_dir: str | None = None) -> DataFrame:
+    nodes, edges = loaded_graph(spark, tables_dir, store_dir)
     return M.match_edges(nodes, edges, head_contains, tail_contains, predicate, source)
 
 
-def chemicals_causing(spark: SparkSession, tables_dir: str, term: str = "alopecia") -> DataFrame:
-    return M.chemicals_causing(*loaded_graph(spark, tables_dir), term=term)
+def chemicals_causing(spark: SparkSession, tables_dir: str, term: str = "alopecia", store_dir: str | None = None) -> DataFrame:
+    return M.chemicals_causing(*loaded_graph(spark, tables_dir, store_dir), term=term)
 
 
-def outcomes_of_chemical(spark: SparkSession, tables_dir: str, term: str = "lead") -> DataFrame:
-    return M.outcomes_of_chemical(*loaded_graph(spark, tables_dir), term=term)
+def outcomes_of_chemical(spark: SparkSession, tables_dir: str, term: str = "lead", store_dir: str | None = None) -> DataFrame:
+    return M.outcomes_of_chemical(*loaded_graph(spark, tables_dir, store_dir), term=term)
 
 
-def chemicals_treating(spark: SparkSession, tables_dir: str, term: str = "diabet") -> DataFrame:
-    return M.chemicals_treating(*loaded_graph(spark, tables_dir), term=term)
+def chemicals_treating(spark: SparkSession, tables_dir: str, term: str = "diabet", store_dir: str | None = None) -> DataFrame:
+    return M.chemicals_treating(*loaded_graph(spark, tables_dir, store_dir), term=term)
 
 
 # The parameterised query run by default: chemicals of the edges into nodes named like a
@@ -294,14 +295,14 @@ def chemicals_treating(spark: SparkSession, tables_dir: str, term: str = "diabet
 GRAPH_SQL = """
 SELECT head AS chemical, predicate, count(*) AS edges, sum(size(evidence)) AS citations
 FROM one_hop
-WHERE lower(tail) LIKE concat('%', lower(:term), '%')
+WHERE contains(lower(tail), lower(:term))
 GROUP BY head, predicate
 """
 
 
 def sql_over_graph(spark: SparkSession, tables_dir: str, query: str = GRAPH_SQL,
-                   args: dict | None = None) -> DataFrame:
-    nodes, edges = loaded_graph(spark, tables_dir)
+                   args: dict | None = None, store_dir: str | None = None) -> DataFrame:
+    nodes, edges = loaded_graph(spark, tables_dir, store_dir)
     return M.sql_over_graph(spark, nodes, edges, query, args if args is not None else {"term": "disease"})
 
 
@@ -311,16 +312,17 @@ def extract_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.extract_patterns(S.read_table(spark, tables_dir, "completions"))
 
 
-def retrieve_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes, edges = loaded_graph(spark, tables_dir)
+def retrieve_evidence(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    nodes, edges = loaded_graph(spark, tables_dir, store_dir)
     return Q.retrieve_evidence(extract_patterns(spark, tables_dir), nodes, edges)
 
 
 def answer_questions(spark: SparkSession, tables_dir: str, model: Q.Model = Q.template_answer_model,
-                     store_dir: str | None = None) -> DataFrame:
+                     store_dir: str | None = None, graph_dir: str | None = None) -> DataFrame:
+    """Answers to all questions; model outputs are kept in ``store_dir``, ``graph_dir`` is a loaded graph."""
     questions = S.read_table(spark, tables_dir, "questions")
     patterns = extract_patterns(spark, tables_dir)
-    retrieved = retrieve_evidence(spark, tables_dir)
+    retrieved = retrieve_evidence(spark, tables_dir, graph_dir)
     return Q.answer_questions(spark, questions, patterns, retrieved, model, store_dir or run_dir(spark, "answers"))
 
 

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from evidence_graph.functions.text import present
 from evidence_graph.session import path_exists
@@ -75,40 +74,22 @@ FEEDS = (CHEM_DISEASE, EXPOSURE, PHENO_TERM)
 SOURCES = tuple(f.source for f in FEEDS)
 
 
-def source_rank(source: str | Column) -> Column:
-    """Precedence rank of a source name (0 is the first feed)."""
-    s = F.col(source) if isinstance(source, str) else source
-    expr = F.lit(None).cast("int")
-    for f in reversed(FEEDS):
-        expr = F.when(s == f.source, F.lit(f.rank)).otherwise(expr)
-    return expr
-
-
-def string_schema(columns: tuple[str, ...]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over the session's parallelism.
+def landed_table(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
+    """The landed table of a feed; an empty one, with a warning, if the folder has none.
 
-    A single Parquet row group or a gzipped file is read by one task, which would then do
-    all per-line cleaning alone. When an input has fewer partitions than the default
-    parallelism it is redistributed round-robin; inputs already split that finely (any large
-    landed table) pass through without a shuffle. Row order is carried by columns, so the
-    result does not depend on it.
+    A table that exists but cannot be read is an error, as results without it would be wrong.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDDs keep the input as it is.
-        return df
-    return df.repartition(target) if parts < target else df
+    if path_exists(spark, os.path.join(tables_dir, f"{feed.table}.parquet")):
+        return read_table(spark, tables_dir, feed.table)
+    log.warning("feed table %s not found in %s; skipped", feed.table, tables_dir)
+    columns = ("line",) if feed.lands_as_lines else feed.columns
+    return spark.createDataFrame([], ", ".join(["file_name string, line_no bigint, ingested_at timestamp",
+                                                *[f"{c} string" for c in columns]]))
 
 
 def is_data_line(line: str | Column) -> Column:
@@ -117,17 +98,8 @@ def is_data_line(line: str | Column) -> Column:
     return c.isNotNull() & (c != F.lit("")) & ~c.startswith("#")
 
 
-# CSV dialect of the feeds: comma separated, double quotes, a doubled quote inside a quoted
-# field stands for one quote, padding is data.
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-    "unescapedQuoteHandling": "STOP_AT_DELIMITER",
-}
+# A field runs to the next comma outside double quotes; an unclosed quote runs to the line's end.
+FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 
 def parse_csv_lines(lines: DataFrame, columns: tuple[str, ...], line_col: str = "line") -> DataFrame:
@@ -135,14 +107,21 @@ def parse_csv_lines(lines: DataFrame, columns: tuple[str, ...], line_col: str =
 
     Empty lines and lines starting with '#' are skipped; a '#' later in a line is text.
     Short rows are null-filled, fields past the last column are ignored. Values are returned
-    as read (NA tokens are not yet nulled). Parsing is JVM-side (``from_csv``).
+    as read (NA tokens are not yet nulled). A field wholly in quotes loses them, and its doubled
+    quotes become single ones; other fields keep their exact text, spaces included.
     """
-    parsed = F.from_csv(F.col(line_col), string_schema(columns).simpleString(), CSV_OPTIONS)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(line_col)), F.lit(FIELD), F.lit(1))
+
+    def value(i: int) -> Column:
+        field = F.get(F.col("_fields"), F.lit(i))
+        quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) > 1)
+        return F.when(quoted, F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
+
     keep = [c for c in lines.columns if c != line_col]
     return (
         lines.filter(is_data_line(line_col))
-        .select(*keep, parsed.alias("_fields"))
-        .select(*keep, *[F.col("_fields")[c].alias(c) for c in columns])
+        .select(*keep, fields.alias("_fields"))
+        .select(*keep, *[value(i).alias(c) for i, c in enumerate(columns)])
     )
 
 
@@ -172,7 +151,7 @@ def scan_pheno_term(lines: DataFrame) -> DataFrame:
 
 def feed_rows(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """The landed rows of a feed with its named columns (pheno lines parsed, comments dropped)."""
-    df = spread(read_table(spark, tables_dir, feed.table))
+    df = landed_table(spark, tables_dir, feed)
     if feed.lands_as_lines:
         return parse_csv_lines(df, feed.columns)
     return df
@@ -222,5 +201,5 @@ def land_feed_directory(spark: SparkSession, directory: str) -> dict[str, DataFr
         if path is None:
             log.warning("feed %s not found in %s; skipped", feed.source, directory)
             continue
-        found[feed.source] = parse_csv_lines(spread(land_csv_files(spark, path)), feed.columns)
+        found[feed.source] = parse_csv_lines(land_csv_files(spark, path), feed.columns)
     return found

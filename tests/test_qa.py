@@ -103,7 +103,7 @@ def test_generate_query_patterns(spark, workdir):
     assert sorted(by_q[1]) == [1] and sorted(by_q[2]) == [1]
     assert sorted(by_q[3]) == [1, 2, 3]
     patterns = {r["question_id"]: r for r in Q.extract_patterns(spark.createDataFrame(out)).collect()}
-    assert patterns[1]["tail_contains"] == "alopec" and patterns[1]["predicate"] == "CAUSES"
+    assert patterns[1]["tail_contains"] == "alopecia" and patterns[1]["predicate"] == "CAUSES"
     assert patterns[2]["head_contains"] == "lead"
 
 
