@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evidence_graph.operators import analytics as A
+from evidence_graph.operators import coverage as C
 from evidence_graph.operators import graph as G
 from evidence_graph.operators import match as M
 from evidence_graph.operators import qa as Q
@@ -344,3 +345,28 @@ def repeated_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def completion_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     completions = S.read_table(spark, tables_dir, "completions")
     return R.completion_retries(completions, Q.extract_patterns(completions))
+
+
+# --- curation ----------------------------------------------------------------------------
+
+def association_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each chemical–disease association is curated, and how much inferred."""
+    return C.association_support(S.landed_table(spark, tables_dir, S.CHEM_DISEASE))
+
+
+def citation_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which releases bring new literature rather than known citations."""
+    lines = union_feeds(a.select("file_name", "pubmed_ids") for a in annotated_feeds(spark, tables_dir).values())
+    return C.citation_recency(lines, unified(spark, tables_dir))
+
+
+def question_term_coverage(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Search terms of questions, with how many nodes they match."""
+    nodes, _ = loaded_graph(spark, tables_dir, store_dir)
+    return C.question_term_coverage(extract_patterns(spark, tables_dir), nodes)
+
+
+def phenotype_node_merge_plan(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What merging phenotypes stored under name and id would move."""
+    nodes, edges = loaded_graph(spark, tables_dir, store_dir)
+    return C.phenotype_node_merge_plan(A.split_phenotype_nodes(nodes), edges)
