@@ -79,10 +79,10 @@ def _pivots(least: int):
 
 
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The shingles of each wanted interval of a text."""
+    """The shingles of each wanted interval of a text; 32 bits tell those of two intervals apart."""
     for frame in batches(frames):
         s, bounds = shingles(*text_words(frame["text"]), WIDTH)
-        rows = []
+        s, rows = s.astype(np.uint32), []
         for doc, wanted, b, e in zip(frame["doc_id"], frame["wanted"], bounds[:-1], bounds[1:]):
             rows += [(doc, w["low"], w["high"], s[b + w["low"]:min(b + w["high"], e)].tobytes()) for w in wanted]
         yield pd.DataFrame(rows, columns=["doc_id", "low", "high", "part"])
@@ -128,7 +128,7 @@ def _verified(least: int, similarity: float):
         for frame in frames:
             rows = []
             for r in frame.itertuples(index=False):
-                run = common_run(np.frombuffer(r.part, np.uint64), np.frombuffer(r.of_part, np.uint64), least, similarity)
+                run = common_run(np.frombuffer(r.part, np.uint32), np.frombuffer(r.of_part, np.uint32), least, similarity)
                 if run:
                     rows.append((r.doc_id, r.low + run[0], r.low + run[1] + WIDTH - 1,
                                  r.of_doc_id, r.of_low + run[2], r.of_low + run[3] + WIDTH - 1, run[4]))
