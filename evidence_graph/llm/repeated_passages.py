@@ -19,15 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evidence_graph.llm.common import read, saved, small_side
+from evidence_graph.llm.common import read, saved
 from evidence_graph.llm.shingles import batches, mix, shingles, text_words
 
 WIDTH = 5
 ORDERS = 3
 GRID = 64
+SPREAD = 64
+# Where to cut a document, the interval of the first document that it meets, and whether it is that one itself.
+_INTERVAL = ["low", "high", "of_doc_id", "of_low", "of_high", "is_first"]
 
 
 def compact_windows(ranks: np.ndarray, bounds: np.ndarray, least: int) -> np.ndarray:
@@ -84,8 +87,8 @@ def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         s, bounds = shingles(*text_words(frame["text"]), WIDTH)
         s, rows = s.astype(np.uint32), []
         for doc, wanted, b, e in zip(frame["doc_id"], frame["wanted"], bounds[:-1], bounds[1:]):
-            rows += [(doc, w["low"], w["high"], s[b + w["low"]:min(b + w["high"], e)].tobytes()) for w in wanted]
-        yield pd.DataFrame(rows, columns=["doc_id", "low", "high", "part"])
+            rows += [(doc, *(w[c] for c in _INTERVAL), s[b + w["low"]:min(b + w["high"], e)].tobytes()) for w in wanted]
+        yield pd.DataFrame(rows, columns=["doc_id", *_INTERVAL, "part"])
 
 
 def common_run(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> tuple[int, int, int, int, float] | None:
@@ -136,6 +139,27 @@ def _verified(least: int, similarity: float):
     return verified
 
 
+def _links(docs: DataFrame, least: int) -> DataFrame:
+    """(doc_id, at, of_doc_id, of_at) of every window whose key an earlier document has; that is the first with it.
+
+    One shuffle brings the windows of a key together. Keys in very many documents are looked for
+    on a sample and spread over ``SPREAD`` groups, whose first documents are then compared. Which
+    keys the sample finds decides where the work is done, not what comes out.
+    """
+    windows = _pivots(least), "key long, doc_id long, at int"
+    frequent = saved(docs.sample(0.01, seed=1).mapInPandas(*windows).groupBy("key").count().filter("count >= 100")
+                     .orderBy(F.desc("count")).limit(10_000).select("key", F.lit(True).alias("frequent")), "passage-frequent")
+    group = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    links = saved(
+        docs.mapInPandas(*windows).join(F.broadcast(frequent), "key", "left").select("key", "doc_id", "at", group.alias("group"))
+        .withColumn("first", F.min(F.struct("doc_id", "at")).over(Window.partitionBy("key", "group")))
+        .filter("group is not null or doc_id > first.doc_id"), "passage-links")
+    of_all = links.filter("group is not null").groupBy("key").agg(F.min("first").alias("of_all"))
+    return (links.join(F.broadcast(of_all), "key", "left").withColumn("first", F.coalesce("of_all", "first"))
+            .select("doc_id", "at", F.col("first.doc_id").alias("of_doc_id"), F.col("first.at").alias("of_at"))
+            .filter("doc_id > of_doc_id"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document has too.
 
@@ -148,28 +172,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     """
     least = min_words - WIDTH + 1
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pivots = saved(docs.mapInPandas(_pivots(least), "key long, doc_id long, at int"), "passage-windows")
-    shared = (pivots.groupBy("key").agg(F.min("doc_id").alias("of_doc_id"), F.max("doc_id").alias("last"))
-              .filter("of_doc_id < last").drop("last"))
-    links = saved(pivots.join(shared, "key"), "passage-links")
-    first = links.filter("doc_id = of_doc_id").groupBy("key").agg(F.min("at").alias("of_at"))
-    links = links.filter("doc_id > of_doc_id").join(first, "key")
     # Beyond the outermost windows of a passage, less than ``least`` of it can be left.
     reach = lambda c, sign: F.greatest(F.lit(0), (F.floor((c + sign * least) / GRID) + int(sign > 0)) * GRID).cast("int")
     intervals = saved(
-        links.groupBy("doc_id", "of_doc_id", (F.col("at") - F.col("of_at")).alias("shift"))
+        _links(docs, least).groupBy("doc_id", "of_doc_id", (F.col("at") - F.col("of_at")).alias("shift"))
         .agg(F.min("at").alias("a"), F.max("at").alias("b"), F.min("of_at").alias("c"), F.max("of_at").alias("d"))
         .select("doc_id", "of_doc_id", reach(F.col("a"), -1).alias("low"), reach(F.col("b"), 1).alias("high"),
                 reach(F.col("c"), -1).alias("of_low"), reach(F.col("d"), 1).alias("of_high")).distinct(),
         "passage-intervals")
 
-    wanted = intervals.select("doc_id", "low", "high").unionByName(intervals.select(
-        F.col("of_doc_id").alias("doc_id"), F.col("of_low").alias("low"), F.col("of_high").alias("high")))
-    wanted = wanted.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("wanted"))
-    parts = saved(docs.join(small_side(wanted, "passage-wanted"), "doc_id")
-                  .mapInPandas(_slices, "doc_id long, low int, high int, part binary"), "passage-parts")
-    of_parts = parts.select(*[F.col(c).alias(f"of_{c}") for c in parts.columns])
-    pairs = intervals.join(parts, ["doc_id", "low", "high"]).join(of_parts, ["of_doc_id", "of_low", "of_high"])
+    firsts = intervals.select(F.col("of_doc_id").alias("doc_id"), F.col("of_low").alias("low"), F.col("of_high").alias("high"),
+                              "of_doc_id", "of_low", "of_high", F.lit(True).alias("is_first")).distinct()
+    wanted = intervals.withColumn("is_first", F.lit(False)).unionByName(firsts)
+    few = intervals.count() <= 500_000
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*_INTERVAL)).alias("wanted"))
+    parts = saved(docs.join(F.broadcast(wanted) if few else wanted, "doc_id").mapInPandas(
+        _slices, "doc_id long, low int, high int, of_doc_id long, of_low int, of_high int, is_first boolean, part binary"), "passage-parts")
+    pairs = parts.filter("not is_first").drop("is_first").join(
+        parts.filter("is_first").select("of_doc_id", "of_low", "of_high", F.col("part").alias("of_part")), ["of_doc_id", "of_low", "of_high"])
     return pairs.mapInPandas(_verified(least, similarity), "doc_id long, start_word int, end_word int, of_doc_id long, "
                              "of_start_word int, of_end_word int, similarity double").distinct()
 
