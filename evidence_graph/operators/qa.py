@@ -17,7 +17,6 @@ data: it is parsed, validated and answered by one-hop retrieval, never executed.
 from __future__ import annotations
 
 import json
-import re
 import sys
 from collections.abc import Callable
 
@@ -278,20 +277,31 @@ def model_udf(model: Model):
     return call.asNondeterministic()
 
 
-def cached_model_outputs(spark: SparkSession, requests: DataFrame, key: list[str], prompt: Column,
+def ask_in_parts(requests: DataFrame, key: str, outputs: list[Column], store: str, parts: int = 4) -> None:
+    """Select ``outputs``, which call a model, for all requests and append them to ``store``.
+
+    Requests are split by key into ``parts``, each committed on its own, so a job that fails
+    midway keeps the replies of the parts before. The calls of a part are spread over the cluster.
+    """
+    tasks = requests.sparkSession.sparkContext.defaultParallelism
+    for part in range(parts):
+        own = requests.filter(F.pmod(F.xxhash64(key), F.lit(parts)) == part).repartition(tasks, key)
+        own.select(*outputs).write.mode("append").parquet(store)
+
+
+def cached_model_outputs(spark: SparkSession, requests: DataFrame, key: str, prompt: Column,
                          model: Model, store: str, output: str) -> DataFrame:
     """Model outputs for ``requests``, computed once and kept in ``store`` (Parquet).
 
-    Requests whose key is already stored are not sent again. New outputs are appended in one
-    write job, then everything is read back from the store, so downstream actions never
-    re-evaluate the model.
+    Requests whose key is already stored are not sent again. New outputs are appended part by
+    part, then everything is read back from the store, so downstream actions never re-evaluate
+    the model.
     """
     if has_data_files(spark, store):
-        todo = requests.join(spark.read.parquet(store).select(*key), key, "left_anti")
+        todo = requests.join(spark.read.parquet(store).select(key), key, "left_anti")
     else:
         todo = requests
-    fresh = todo.select(*key, model_udf(model)(prompt).alias(output))
-    fresh.write.mode("append").parquet(store)
+    ask_in_parts(todo, key, [F.col(key), model_udf(model)(prompt).alias(output)], store)
     return spark.read.parquet(store)
 
 
@@ -309,7 +319,7 @@ def answer_questions(spark: SparkSession, questions: DataFrame, patterns: DataFr
     # them once, in the shared folder.
     shared_dir(spark)
     base = base.checkpoint()
-    answers = cached_model_outputs(spark, base, ["question_id"], answer_prompt(F.col("question"), F.col("results")),
+    answers = cached_model_outputs(spark, base, "question_id", answer_prompt(F.col("question"), F.col("results")),
                                    model, store, "answer")
     return base.join(answers, "question_id", "left").select("question_id", "question", "query", "results", "answer")
 
@@ -333,25 +343,25 @@ def template_answer_model(prompts: pd.Series) -> pd.Series:
     return prompts.map(answer)
 
 
-_PATTERN_RULES = (
-    (re.compile(r"chemicals? (?:cause|causes)\s+(.+?)\?*$", re.I), "tail_contains", "CAUSES"),
-    (re.compile(r"chemicals? (?:treat|treats)\s+(.+?)\?*$", re.I), "tail_contains", "TREATS"),
-    (re.compile(r"associated with\s+(.+?)\?*$", re.I), "head_contains", None),
+# How a question begins, the filter that the rest of it gives, and the relation asked for.
+_QUESTION_FORMS = (
+    ("which chemicals cause ", "tail_contains", "CAUSES"),
+    ("which chemicals treat ", "tail_contains", "TREATS"),
+    ("what diseases are associated with ", "head_contains", None),
 )
 
 
 def rule_pattern_model(prompts: pd.Series) -> pd.Series:
-    """A deterministic stand-in model that writes a match pattern for English question shapes."""
+    """A deterministic stand-in model that writes a match pattern for three forms of question, else {}."""
+    start = len(PATTERN_PROMPT.replace("{{", "{").replace("}}", "}").replace("{question}", ""))
+
     def pattern(prompt: str) -> str:
-        question = prompt.rsplit("Question: ", 1)[-1].strip()
-        for rx, member, predicate in _PATTERN_RULES:
-            m = rx.search(question)
-            if m:
-                term = m.group(1).strip().lower()
-                out = {member: term}
-                if predicate:
-                    out["predicate"] = predicate
-                return "```json\n" + json.dumps(out) + "\n```"
+        question = prompt[start:].strip().lower().removesuffix("?").strip()
+        for form, member, predicate in _QUESTION_FORMS:
+            if question.startswith(form):
+                found = {member: question[len(form):]} | ({"predicate": predicate} if predicate else {})
+                # Three backticks would be read as a fence.
+                return json.dumps(found, ensure_ascii=False).replace("`", "\\u0060")
         return "{}"
     return prompts.map(pattern)
 
@@ -376,10 +386,9 @@ def generate_query_patterns(spark: SparkSession, questions: DataFrame, model: Mo
         if has_data_files(spark, store) and attempt == 1:
             todo = todo.join(spark.read.parquet(store).filter("attempt = 1").select("question_id"),
                              "question_id", "left_anti")
-        fresh = todo.select(
-            "question_id", F.lit(attempt).alias("attempt"), F.current_timestamp().alias("created_at"),
+        ask_in_parts(todo, "question_id", [
+            F.col("question_id"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("created_at"),
             F.lit(getattr(model, "__name__", "model")).alias("model"),
             model_udf(model)(pattern_prompt(F.col("question"))).alias("completion"),
-        )
-        fresh.write.mode("append").parquet(store)
+        ], store)
     return spark.read.parquet(store)

@@ -10,11 +10,14 @@ feeds), ``graph_nodes``, ``graph_edges`` (the stored graph), ``questions`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evidence_graph.operators import analytics as A
 from evidence_graph.operators import coverage as C
+from evidence_graph.operators import discovery as D
 from evidence_graph.operators import graph as G
 from evidence_graph.operators import match as M
 from evidence_graph.operators import qa as Q
@@ -211,6 +214,30 @@ def stored_edge_evidence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.stored_edge_evidence_gaps(edges, G.edge_rows(lines))
 
 
+def refresh_stored_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored graph brought up to the current feeds, written as new versions of its two tables.
+
+    Under ``out_dir``, nodes are written before the edges that use them; the graph read from is
+    left as it is. Returns the edges, each with what changed.
+    """
+    out_dir = out_dir or run_dir(spark, "refreshed-graph")
+    nodes, edges = stored_graph(spark, tables_dir)
+    lines = union_feeds(candidates(a) for a in annotated_feeds(spark, tables_dir).values())
+    shared_dir(spark)
+    lines = lines.select(*G.OCCURRENCE_ORDER, "head", "head_id", "head_type", "predicate", "tail", "tail_id", "tail_type", "source", "pubmed_ids").checkpoint()
+    new = G.new_nodes(G.build_nodes(lines), nodes)
+    nodes.select(*G.NODE_COLUMNS).unionByName(new).write.parquet(new_version(os.path.join(out_dir, "nodes")))
+    version = new_version(os.path.join(out_dir, "edges"))
+    refreshed = D.refreshed_edges(edges, G.edge_rows(lines))
+    refreshed.write.partitionBy("source").parquet(version)
+    return spark.read.schema(refreshed.schema).parquet(version).select(*refreshed.columns)
+
+
+def repurposing_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chemicals that may help against a disease, as they act like its known treatments."""
+    return D.repurposing_candidates(*stored_graph(spark, tables_dir))
+
+
 def node_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes, _ = stored_graph(spark, tables_dir)
     return A.node_name_drift(nodes, build_nodes(spark, tables_dir))
@@ -333,6 +360,23 @@ def generate_query_patterns(spark: SparkSession, tables_dir: str, model: Q.Model
     return Q.generate_query_patterns(spark, questions, model, store_dir or run_dir(spark, "completions"))
 
 
+def ask_stored_graph(spark: SparkSession, tables_dir: str, pattern_model: Q.Model = Q.rule_pattern_model,
+                     answer_model: Q.Model = Q.template_answer_model, store_dir: str | None = None) -> DataFrame:
+    """From question to cited answer over the stored graph; replies of both models are kept in ``store_dir``."""
+    store_dir = store_dir or run_dir(spark, "ask")
+    questions = S.read_table(spark, tables_dir, "questions")
+    replies = Q.generate_query_patterns(spark, questions, pattern_model, os.path.join(store_dir, "patterns"), attempts=1)
+    patterns = Q.extract_patterns(replies)
+    retrieved = Q.retrieve_evidence(patterns, *stored_graph(spark, tables_dir))
+    return Q.answer_questions(spark, questions, patterns, retrieved, answer_model, os.path.join(store_dir, "answers"))
+
+
+def link_question_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nodes that each question names."""
+    nodes, _ = stored_graph(spark, tables_dir)
+    return D.question_entities(S.read_table(spark, tables_dir, "questions"), nodes)
+
+
 def pattern_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     questions = S.read_table(spark, tables_dir, "questions")
     return R.pattern_outcomes(questions, extract_patterns(spark, tables_dir), retrieve_evidence(spark, tables_dir))
