@@ -44,6 +44,7 @@ from evidence_graph.plans.inputs import (
 )
 from evidence_graph.session import new_version, run_dir, shared_dir
 from evidence_graph.sources import feeds as S
+from evidence_graph.sources.sinks import write_import_files
 
 
 # --- scans -------------------------------------------------------------------------------
@@ -162,6 +163,20 @@ def unify_and_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return reports["triplets"].select(*TRIPLET_COLUMNS)
 
 
+def triplets_from_feed_files(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From a folder of feed files to unified triplets.
+
+    A new folder under ``out_dir`` gets the landed feeds (``tables``), their typed tables
+    (``typed``) and the exports (``export``).
+    """
+    out = new_version(out_dir) if out_dir else run_dir(spark, "feed-files")
+    tables = os.path.join(out, "tables")
+    S.land_feed_files(spark, feed_dir, tables)
+    for feed, scan in ((S.CHEM_DISEASE, scan_chem_disease), (S.EXPOSURE, scan_exposure_events), (S.PHENO_TERM, scan_pheno_term)):
+        scan(spark, tables).write.parquet(os.path.join(out, "typed", f"{feed.table}.parquet"))
+    return unify_and_export(spark, tables, os.path.join(out, "export")).drop("file_name", "line_no")
+
+
 # --- graph construction ------------------------------------------------------------------
 
 def build_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,6 +248,11 @@ def refresh_stored_graph(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(refreshed.schema).parquet(version).select(*refreshed.columns)
 
 
+def export_graph_for_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stored graph as files for a graph database's bulk import; each run makes a new version."""
+    return write_import_files(*stored_graph(spark, tables_dir), new_version(out_dir) if out_dir else run_dir(spark, "import-files"))
+
+
 def repurposing_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chemicals that may help against a disease, as they act like its known treatments."""
     return D.repurposing_candidates(*stored_graph(spark, tables_dir))

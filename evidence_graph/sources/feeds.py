@@ -203,3 +203,30 @@ def land_feed_directory(spark: SparkSession, directory: str) -> dict[str, DataFr
             continue
         found[feed.source] = parse_csv_lines(land_csv_files(spark, path), feed.columns)
     return found
+
+
+def land_feed_files(spark: SparkSession, directory: str, tables_dir: str) -> None:
+    """Land the feed files of a directory as the tables that all jobs read.
+
+    A feed's files are ``<source>.csv``, ``<source>.csv.gz`` or a folder ``<source>`` of such
+    files, whose order is that of their paths. Files have no header; empty lines and lines
+    starting with '#' hold no data. Feeds that land as lines keep them raw. In the others a
+    value in quotes may hold line breaks, so one task reads a whole file, and ``line_no`` gives
+    the order of records, not their number. A feed without files is skipped with a warning; a
+    file that cannot be read is an error.
+    """
+    for feed in FEEDS:
+        places = [os.path.join(directory, feed.source + end) for end in (".csv", ".csv.gz", "")]
+        path = next((p for p in places if path_exists(spark, p)), None)
+        if path is None:
+            log.warning("feed %s not found in %s; skipped", feed.source, directory)
+            continue
+        if feed.lands_as_lines:
+            rows = land_csv_files(spark, path)
+        else:
+            rows = spark.read.csv(
+                path, schema=", ".join(f"{c} string" for c in feed.columns), multiLine=True, escape='"', comment="#", lineSep="\n",
+                recursiveFileLookup=True,
+            ).select(F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+                     F.col("_metadata.file_modification_time").alias("ingested_at"), *feed.columns)
+        rows.write.parquet(os.path.join(tables_dir, f"{feed.table}.parquet"))
