@@ -16,9 +16,9 @@ saved progress, and every sink is idempotent per micro-batch:
 * :func:`graph_merge_stream` — an insert-only merge per micro-batch into a graph store:
   nodes first, then edges, each an anti-join against what is stored, so an edge keeps the
   evidence of its first arrival and a replayed batch adds nothing.
-* :func:`answer_questions_stream` — questions are answered once, per micro-batch, against
-  the completions landed so far; answers are appended to a store keyed by question, so a
-  restart never calls the model again for an answered question.
+* :func:`stream_answer_questions` — questions and completions are landed as they arrive; a
+  question waits until it has a completion and is then answered once. Answers are appended to
+  a store keyed by question, so a restart never calls the model again for an answered question.
 
 The ``stream_*`` functions run a query until the input available now is consumed and
 return the resulting table as a batch DataFrame.
@@ -194,27 +194,32 @@ def stream_graph_merge(spark: SparkSession, tables_dir: str, work_dir: str | Non
 
 def stream_answer_questions(spark: SparkSession, tables_dir: str, model: Q.Model = Q.template_answer_model,
                             work_dir: str | None = None) -> DataFrame:
-    """Answer questions as they arrive, each once, from the completions landed so far."""
+    """Land what has arrived, then answer every question that has a completion and no answer yet.
+
+    A question whose completion is still to come is returned without query, results and answer;
+    a later run over the same ``work_dir`` answers it.
+    """
     work = work_dir or run_dir(spark, "answers-stream")
-    landed_completions = os.path.join(work, "completions")
-    model_outputs = os.path.join(work, "model-outputs")
     answered = os.path.join(work, "answered")
 
-    # Land completions first: an exactly-once file sink with its own checkpoint.
-    _run(read_stream(spark, tables_dir, "completions").writeStream.format("parquet").option("path", landed_completions),
-         os.path.join(work, "checkpoint-completions"))
-    nodes, edges = loaded_graph(spark, tables_dir)
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        completions = spark.read.parquet(landed_completions)
-        asked = batch.select("question_id", "question").dropDuplicates(["question_id"])
-        if has_data_files(spark, answered):
-            asked = asked.join(spark.read.parquet(answered).select("question_id"), "question_id", "left_anti")
-        patterns = Q.extract_patterns(completions.join(asked.select("question_id"), "question_id", "left_semi"))
-        retrieved = Q.retrieve_evidence(patterns, nodes, edges)
-        rows = Q.answer_questions(spark, asked, patterns, retrieved, model, model_outputs)
-        rows.write.mode("append").parquet(answered)
-
-    _run(read_stream(spark, tables_dir, "questions").writeStream.foreachBatch(answer),
-         os.path.join(work, "checkpoint-questions"))
-    return spark.read.parquet(answered).select("question_id", "question", "query", "results", "answer")
+    def landed(table: str) -> DataFrame:
+        path = os.path.join(work, table)
+        arriving = read_stream(spark, tables_dir, table)
+        # An exactly-once file sink with its own checkpoint.
+        _run(arriving.writeStream.format("parquet").option("path", path), os.path.join(work, f"checkpoint-{table}"))
+        return spark.read.schema(arriving.schema).parquet(path)
+
+    questions = landed("questions").select(F.col("question_id").cast("bigint").alias("question_id"), "question").dropDuplicates(["question_id"])
+    completions = landed("completions")
+    ready = questions.join(completions, "question_id", "left_semi")
+    if has_data_files(spark, answered):
+        ready = ready.join(spark.read.parquet(answered), "question_id", "left_anti")
+    patterns = Q.extract_patterns(completions.join(ready, "question_id", "left_semi"))
+    retrieved = Q.retrieve_evidence(patterns, *loaded_graph(spark, tables_dir))
+    rows = Q.answer_questions(spark, ready, patterns, retrieved, model, os.path.join(work, "model-outputs"))
+    rows.write.mode("append").parquet(answered)
+    done = spark.read.parquet(answered).select("question_id", "question", "query", "results", "answer")
+    waiting = questions.join(done, "question_id", "left_anti").select(
+        "question_id", "question", F.lit(None).cast("string").alias("query"), F.array().cast(Q.RESULT_TYPE).alias("results"),
+        F.lit(None).cast("string").alias("answer"))
+    return done.unionByName(waiting)

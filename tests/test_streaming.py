@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -75,3 +76,16 @@ def test_answer_stream_matches_batch(spark, data_root, workdir):
     batch = bag(jobs.answer_questions(spark, folder, store_dir=os.path.join(workdir, "b")), cols)
     stream = bag(streams.stream_answer_questions(spark, folder, work_dir=os.path.join(workdir, "s")), cols)
     assert stream == batch
+
+
+def test_question_waits_for_its_completion(spark, workdir):
+    # Made-up questions and completions; the second question's completion arrives a run later.
+    now, folder, work = dt.datetime(2026, 1, 1), os.path.join(workdir, "in"), os.path.join(workdir, "work")
+    write_tables(spark, folder, chem=chem_disease_rows([("Lead", "C1", "Alopecia", "D1", None, "1")]), exposure=[], pheno=[],
+                 questions=[(1, now, "first"), (2, now, "second")], completions=[(1, 1, now, "m", '{"head_contains": "lead"}')])
+    run = lambda: {r.question_id: (len(r.results), r.answer is not None) for r in streams.stream_answer_questions(spark, folder, work_dir=work).collect()}
+    assert run() == {1: (1, True), 2: (0, False)}
+    path = os.path.join(folder, "completions.parquet")
+    late = spark.createDataFrame([(2, 1, now, "m", '{"tail_contains": "alopecia"}')], spark.read.parquet(path).schema)
+    late.coalesce(1).write.mode("append").parquet(path)
+    assert run() == {1: (1, True), 2: (1, True)}
