@@ -28,7 +28,10 @@ from evidence_graph.llm.shingles import batches, mix, shingles, text_words
 WIDTH = 5
 ORDERS = 3
 GRID = 64
-SPREAD = 64
+# A key that ``FREQUENT`` documents of a ``SAMPLE`` share have is spread over ``SPREAD`` groups.
+SAMPLE, FREQUENT, SPREAD = 0.01, 100, 64
+# Up to so many intervals are broadcast to the texts; more are joined by shuffle.
+BROADCAST_INTERVALS = 500_000
 # Where to cut a document, the interval of the first document that it meets, and whether it is that one itself.
 _INTERVAL = ["low", "high", "of_doc_id", "of_low", "of_high", "is_first"]
 
@@ -147,7 +150,7 @@ def _links(docs: DataFrame, least: int) -> DataFrame:
     keys the sample finds decides where the work is done, not what comes out.
     """
     windows = _pivots(least), "key long, doc_id long, at int"
-    frequent = saved(docs.sample(0.01, seed=1).mapInPandas(*windows).groupBy("key").count().filter("count >= 100")
+    frequent = saved(docs.sample(SAMPLE, seed=1).mapInPandas(*windows).groupBy("key").count().filter(F.col("count") >= FREQUENT)
                      .orderBy(F.desc("count")).limit(10_000).select("key", F.lit(True).alias("frequent")), "passage-frequent")
     group = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
     links = saved(
@@ -184,7 +187,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     firsts = intervals.select(F.col("of_doc_id").alias("doc_id"), F.col("of_low").alias("low"), F.col("of_high").alias("high"),
                               "of_doc_id", "of_low", "of_high", F.lit(True).alias("is_first")).distinct()
     wanted = intervals.withColumn("is_first", F.lit(False)).unionByName(firsts)
-    few = intervals.count() <= 500_000
+    few = intervals.count() <= BROADCAST_INTERVALS
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*_INTERVAL)).alias("wanted"))
     parts = saved(docs.join(F.broadcast(wanted) if few else wanted, "doc_id").mapInPandas(
         _slices, "doc_id long, low int, high int, of_doc_id long, of_low int, of_high int, is_first boolean, part binary"), "passage-parts")

@@ -76,3 +76,16 @@ def test_documents_have_their_benchmark_passages(spark, data_root):
     named = {r.doc_id for r in found} | {r.of_doc_id for r in found}
     assert holders and len(holders - named) <= 0.01 * len(holders)
     assert R.repeated_passages(docs.filter("false")).count() == 0
+
+
+def test_spread_keys_and_shuffled_intervals_change_nothing(spark, monkeypatch):
+    rng = random.Random(6)
+    shared = [words(rng, 70) for _ in range(5)]
+    rows = [(i, " ".join(words(rng, rng.randrange(60)) + shared[i % 5] + shared[i % 3] + words(rng, rng.randrange(60)))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    usual = sorted(map(tuple, R.repeated_passages(docs).collect()))
+    assert {r[0] for r in usual} >= set(range(5, 120))
+    monkeypatch.setattr(R, "SAMPLE", 1.0)
+    monkeypatch.setattr(R, "FREQUENT", 10)
+    monkeypatch.setattr(R, "BROADCAST_INTERVALS", 0)
+    assert sorted(map(tuple, R.repeated_passages(docs).collect())) == usual
