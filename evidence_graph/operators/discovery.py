@@ -1,4 +1,5 @@
-"""Work on the stored graph beyond one hop: refreshing it, naming its nodes in questions, finding new uses of drugs."""
+"""Work on the stored graph beyond one hop: refreshing it, naming its nodes in questions, chains of evidence between
+them, finding new uses of drugs."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from evidence_graph.functions.text import lower, squash_spaces
 from evidence_graph.operators.dedup import top_n
 from evidence_graph.operators.graph import EDGE_KEY
+from evidence_graph.session import shared_dir
 
 WORD = r"[\p{L}\p{Nd}]+"
 
@@ -67,6 +69,78 @@ def question_entities(questions: DataFrame, nodes: DataFrame) -> DataFrame:
             .select(F.col("question_id").cast("bigint").alias("question_id"), "ontology_id", "name", "node_type").distinct())
 
 
+_PAIR = ["from_id", "to_id"]
+
+
+def shortest_paths(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """A shortest path for every pair (from_id, to_id) of different nodes that ``links`` connect.
+
+    ``links`` has every edge in both directions, as distinct (node, next). Of several shortest
+    paths, the one whose list of nodes comes first is returned; unconnected pairs have no row.
+
+    All pairs are searched at once, from both ends in turn, so a path of n edges takes n steps
+    and each end reaches half as far. A front holds the nodes at one distance, each with its
+    first path: a first path's parts are first paths too, so the others can be dropped. New
+    nodes need comparing with the last two fronts only, as no edge spans more. A pair leaves
+    the search when its fronts meet or one of them has no way on.
+    """
+    front = [pairs.select(*_PAIR, F.col(end).alias("node"), F.array(end).alias("path")) for end in _PAIR]
+    last, found = [front[0].limit(0), front[1].limit(0)], None
+    side = 0
+    while True:
+        path = F.concat("path", F.array("next")) if side == 0 else F.concat(F.array("next"), "path")
+        reached = (front[side].join(links, "node").select(*_PAIR, F.col("next").alias("node"), path.alias("path"))
+                   .groupBy(*_PAIR, "node").agg(F.min("path").alias("path")))
+        for seen in (front[side], last[side]):
+            reached = reached.join(seen.select(*_PAIR, "node"), [*_PAIR, "node"], "left_anti")
+        last[side], front[side] = front[side], reached.checkpoint()
+        there = front[1].withColumnRenamed("path", "rest")
+        met = (front[0].join(there, [*_PAIR, "node"])
+               .select(*_PAIR, F.concat("path", F.slice("rest", F.lit(2), F.size("rest"))).alias("path"))
+               .groupBy(*_PAIR).agg(F.min("path").alias("path")).checkpoint())
+        found = met if found is None else found.unionByName(met)
+        alive = front[side].select(*_PAIR).distinct().join(met, _PAIR, "left_anti").checkpoint()
+        if alive.isEmpty():
+            return found
+        front = [f.join(alive, _PAIR, "left_semi") for f in front]
+        side = 1 - side
+
+
+def evidence_paths(entities: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The shortest chain of relations between every two nodes that a question names.
+
+    ``entities`` has question_id and ontology_id. Returns question_id, from_id and to_id (the
+    lesser id first), hops, path and evidence: for each step of the path, the distinct citations
+    of all edges between its two nodes. Edges are followed in either direction; those with an end
+    that is not a node are left out. Where no path exists, hops, path and evidence are null.
+    """
+    shared_dir(nodes.sparkSession)
+    keys = nodes.select("ontology_id").distinct()
+    whole = (edges.join(keys.withColumnRenamed("ontology_id", "src"), "src", "left_semi")
+             .join(keys.withColumnRenamed("ontology_id", "dst"), "dst", "left_semi"))
+    links = whole.select(F.inline(F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("next")),
+                                          F.struct(F.col("dst").alias("node"), F.col("src").alias("next"))))).distinct().checkpoint()
+    named = entities.select("question_id", "ontology_id").distinct().checkpoint()
+    asked = (named.withColumnRenamed("ontology_id", "from_id").join(named.withColumnRenamed("ontology_id", "to_id"), "question_id")
+             .filter("from_id < to_id"))
+    found = shortest_paths(asked.select(*_PAIR).distinct().checkpoint(), links)
+
+    steps = found.select(*_PAIR, F.posexplode(F.transform(F.slice("path", F.lit(2), F.size("path")), lambda b, i: F.struct(
+        F.least(b, F.get("path", i)).alias("a"), F.greatest(b, F.get("path", i)).alias("b")))).alias("step", "link"))
+    steps = steps.select(*_PAIR, "step", "link.a", "link.b")
+    cited = (whole.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "pubmed_ids")
+             .join(steps.select("a", "b").distinct(), ["a", "b"], "left_semi")
+             .select("a", "b", F.explode("pubmed_ids").alias("id")).filter("id is not null").distinct()
+             .groupBy("a", "b").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    evidence = (steps.join(cited, ["a", "b"], "left")
+                .groupBy(*_PAIR).agg(F.sort_array(F.collect_list(F.struct(
+                    "step", F.coalesce("ids", F.array().cast("array<string>")).alias("ids")))).alias("steps"))
+                .select(*_PAIR, F.col("steps.ids").alias("evidence")))
+    return (asked.join(found.join(evidence, _PAIR), _PAIR, "left")
+            .select(F.col("question_id").cast("bigint").alias("question_id"), *_PAIR, (F.size("path") - 1).alias("hops"), "path", "evidence")
+            .withColumn("hops", F.when(F.col("path").isNotNull(), F.col("hops"))))
+
+
 def repurposing_candidates(nodes: DataFrame, edges: DataFrame, best: int = 10) -> DataFrame:
     """Per disease, the chemicals not linked to it that act most like its treatments.
 

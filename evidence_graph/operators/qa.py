@@ -120,28 +120,21 @@ def _grams(text: Column, k: int) -> Column:
 def term_matches(terms: DataFrame, nodes: DataFrame, gram_lengths: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """All (term, ontology_id) where the lowercased node name contains the lowercased term.
 
-    ``terms`` has one column ``term`` (already lowercased, non-empty). Each term is probed by
-    its first ``min(len, 3)`` characters; each node contributes its distinct 1-, 2- and
-    3-character substrings (only the lengths in ``gram_lengths``, which must cover every
-    probe length). Every containing name shares the probe gram, so an equi-join on the gram
-    followed by an exact ``contains`` check is complete and needs no nested loop.
+    ``terms`` has one column ``term`` (already lowercased, non-empty). Each node contributes
+    its distinct 1-, 2- and 3-character substrings (only the lengths in ``gram_lengths``,
+    which must cover the length of every term up to three). A name that contains a term has all
+    of the term's substrings, so it is enough to look for one: the one that the fewest names
+    have. An equi-join on it and an exact ``contains`` check are complete, and common
+    beginnings such as "dis" bring no crowd of names to one task.
     """
-    probes = terms.select(
-        "term",
-        F.least(F.length("term"), F.lit(3)).alias("k"),
-    ).withColumn("gram", F.expr("substring(term, 1, k)"))
-    lname = lower("name")
-    node_grams = nodes.select("ontology_id", lname.alias("lname")).select(
-        "ontology_id", "lname",
-        F.inline(F.array(*[
-            F.struct(F.lit(k).alias("k"), _grams(F.col("lname"), k).alias("grams")) for k in gram_lengths
-        ])),
-    ).select("ontology_id", "lname", "k", F.explode("grams").alias("gram"))
-    return (
-        probes.join(node_grams, ["k", "gram"])
-        .filter(F.col("lname").contains(F.col("term")))
-        .select("term", "ontology_id")
-    )
+    node_grams = nodes.select("ontology_id", lower("name").alias("lname")).select(
+        "ontology_id", "lname", F.explode(F.concat(*[_grams(F.col("lname"), k) for k in gram_lengths])).alias("gram"))
+    names = node_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
+    own = F.when(F.length("term") >= 3, _grams(F.col("term"), 3)).otherwise(F.array("term"))
+    probes = (terms.select("term", F.explode(own).alias("gram")).join(names, "gram", "left")
+              .groupBy("term").agg(F.min(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram")).alias("rarest"))
+              .select("term", F.col("rarest.gram").alias("gram")))
+    return probes.join(node_grams, "gram").filter(F.col("lname").contains(F.col("term"))).select("term", "ontology_id")
 
 
 def _filter_terms(c: str) -> Column:

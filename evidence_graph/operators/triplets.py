@@ -2,13 +2,14 @@
 
 Each feed is first *annotated*: every landed line gets the flags of the cleaning rules it
 breaks, its raw deduplication key, and the triplet it would yield. From that one annotated
-table three views are derived:
+table four views are derived:
 
 * :func:`candidates` — lines passing every row-level rule, before keep-first; the input of
   cross-feed unification, merged evidence and streaming merges;
 * the per-feed triplets — candidates reduced to the first line per raw relation;
 * :func:`classify_lines` — every distinct data line with the reason it yields no triplet,
-  for quarantine and the funnel report.
+  for quarantine;
+* :func:`raw_relations` — how many lines each raw relation has, for the funnel report.
 
 All row-level rules depend only on values inside the raw relation key, so they hold for a
 whole key group and are applied before the keep-first shuffle, which then moves only lines
@@ -190,7 +191,27 @@ def pheno_term_triplets(rows: DataFrame) -> DataFrame:
     return feed_triplets(annotate_pheno_term(rows)).select(*TRIPLET_COLUMNS)
 
 
-def classify_lines(annotated: DataFrame, self_loop_after_keep_first: tuple[int, ...] = (EXPOSURE.rank,)) -> DataFrame:
+# Feeds whose self-loops are dropped after the keep-first step, not before it.
+LATE_SELF_LOOPS = (EXPOSURE.rank,)
+
+
+def raw_relations(annotated: DataFrame, self_loop_after_keep_first: tuple[int, ...] = LATE_SELF_LOOPS) -> DataFrame:
+    """One row per raw relation of a feed: its distinct ``lines``, and the ``first`` of them.
+
+    ``cleaned`` tells whether the lines pass the feed's cleaning rules; all lines that do not are
+    one row per feed, counted map-side. ``first`` holds the flags and the triplet of the
+    line that the keep-first step keeps.
+    """
+    passes = (~F.col("missing_head") & ~F.col("missing_tail")
+              & (F.col("source_rank").isin(*self_loop_after_keep_first) | ~F.col("self_loop")))
+    lines = annotated.dropDuplicates(["source_rank", *LINE_KEY]).withColumn("cleaned", F.coalesce(passes, F.lit(False)))
+    return lines.groupBy("source", "source_rank", "cleaned", *[F.when(F.col("cleaned"), F.col(k)).alias(k) for k in KEY_COLUMNS]).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min(F.struct(*FILE_ORDER, "self_loop", "invalid", "head", "predicate", "tail")).alias("first"),
+    ).drop(*KEY_COLUMNS)
+
+
+def classify_lines(annotated: DataFrame, self_loop_after_keep_first: tuple[int, ...] = LATE_SELF_LOOPS) -> DataFrame:
     """Every distinct data line with ``reason``: why it yields no triplet, or null.
 
     ``annotated`` may hold several feeds. Reasons apply in the feed's own rule order:

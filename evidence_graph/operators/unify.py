@@ -20,7 +20,6 @@ from evidence_graph.operators.dedup import keep_first
 from evidence_graph.operators.triplets import TRIPLET_COLUMNS, UNIFIED_ORDER, candidates
 
 
-
 def union_feeds(frames: Iterable[DataFrame]) -> DataFrame | None:
     """Bag union of per-feed frames (already carrying ``source_rank``)."""
     frames = list(frames)
@@ -47,34 +46,26 @@ def unified_triplets(annotated: Iterable[DataFrame], empty: DataFrame) -> DataFr
     return unify(union).select(*TRIPLET_COLUMNS, "source_rank", "ingested_at")
 
 
-def merged_evidence(annotated: Iterable[DataFrame], unified: DataFrame) -> DataFrame:
+def merged_evidence(annotated: Iterable[DataFrame]) -> DataFrame:
     """All citations each unified relation's duplicate lines carried across feeds.
 
     Every candidate line (the keep-first step skipped) is grouped by the unified key; per
-    group ``all_ids`` is the sorted distinct union of their ids, ``kept`` the winner's distinct
-    id count and ``lost`` the ids only other lines carried. Ids are exploded and
-    pre-aggregated per (key, id) before the group is assembled, so a relation repeated on
-    many lines is reduced map-side.
+    group ``all_ids`` is the sorted distinct union of their ids, ``kept`` the first line's
+    distinct id count and ``lost`` the ids only other lines carried. The first line, which
+    unification keeps, is found by the same aggregation, so the feeds are read once. Lines are
+    reduced per (key, id) before the group is assembled, so a relation repeated on many lines
+    shrinks before it is shuffled.
     """
-    union = union_feeds(candidates(a) for a in annotated)
     key = ["_uh", "predicate", "_ut"]
+    line = F.struct(*UNIFIED_ORDER, F.size(F.array_distinct("pubmed_ids")).cast("bigint").alias("kept"))
     ids = (
-        union.select(lower("head").alias("_uh"), "predicate", lower("tail").alias("_ut"),
-                     F.explode("pubmed_ids").alias("pmid"))
-        .distinct()
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("pmid")).alias("all_ids"))
-    )
-    winners = unified.select(
-        lower("head").alias("_uh"), "predicate", lower("tail").alias("_ut"), "file_name", "line_no",
-        F.size(F.array_distinct("pubmed_ids")).cast("bigint").alias("kept"),
+        union_feeds(candidates(a) for a in annotated)
+        .select(lower("head").alias("_uh"), "predicate", lower("tail").alias("_ut"), line.alias("line"),
+                F.explode_outer("pubmed_ids").alias("pmid"))
+        .groupBy(*key, "pmid").agg(F.min("line").alias("line"))
     )
     return (
-        winners.join(ids, key, "left")
-        .select(
-            "file_name", "line_no",
-            F.coalesce("all_ids", F.array().cast("array<string>")).alias("all_ids"),
-            "kept",
-        )
+        ids.groupBy(*key).agg(F.min("line").alias("line"), F.sort_array(F.collect_list("pmid")).alias("all_ids"))
+        .select("line.file_name", "line.line_no", "all_ids", "line.kept")
         .withColumn("lost", (F.size("all_ids") - F.col("kept")).cast("bigint"))
     )

@@ -28,6 +28,7 @@ from evidence_graph.operators.triplets import (
     candidates,
     classify_lines,
     feed_triplets,
+    raw_relations,
 )
 from evidence_graph.operators.unify import merged_evidence as merged_evidence_op
 from evidence_graph.operators.unify import union_feeds
@@ -92,13 +93,8 @@ def unified_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unified_public(spark, tables_dir)
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct data line of the present feeds with the reason it yields no triplet."""
-    return classify_lines(union_feeds(annotated_feeds(spark, tables_dir).values()))
-
-
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _classified(spark, tables_dir).filter(F.col("reason").isNotNull()).select(
+    return classify_lines(union_feeds(annotated_feeds(spark, tables_dir).values())).filter(F.col("reason").isNotNull()).select(
         "source", "file_name", "line_no", "reason")
 
 
@@ -110,7 +106,7 @@ def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> Dat
 
 
 def etl_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.etl_funnel(spark, _classified(spark, tables_dir), unified(spark, tables_dir))
+    return R.etl_funnel(spark, raw_relations(union_feeds(annotated_feeds(spark, tables_dir).values())))
 
 
 def count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +130,7 @@ def release_new_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merged_evidence_op(annotated_feeds(spark, tables_dir).values(), unified(spark, tables_dir))
+    return merged_evidence_op(annotated_feeds(spark, tables_dir).values())
 
 
 def approx_distinct_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,6 +393,12 @@ def link_question_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.question_entities(S.read_table(spark, tables_dir, "questions"), nodes)
 
 
+def question_evidence_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chains of cited relations between the nodes that a question names, however far apart."""
+    nodes, edges = stored_graph(spark, tables_dir)
+    return D.evidence_paths(link_question_entities(spark, tables_dir), nodes, edges)
+
+
 def pattern_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     questions = S.read_table(spark, tables_dir, "questions")
     return R.pattern_outcomes(questions, extract_patterns(spark, tables_dir), retrieve_evidence(spark, tables_dir))

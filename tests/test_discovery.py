@@ -48,6 +48,39 @@ def test_question_entities(spark):
     assert {q: sorted(n) for q, n in got.items()} == {0: [1, 2, 8], 1: [0, 1], 3: [3, 4], 4: [5, 9], 7: [10]}
 
 
+def test_evidence_paths(spark):
+    """Against every simple path of made-up graphs: a ring with chords, a long chain, and a part of its own."""
+    ring = [(f"n{i}", f"n{(i + 1) % 9}") for i in range(9)] + [("n0", "n4"), ("n5", "n0"), ("n2", "n7"), ("n3", "n3")]
+    chain = [(f"x{i}", f"x{i + 1}") for i in range(7)]
+    pairs = ring + chain + [("n1", "gone"), ("gone", "x3"), ("n4", "n0")]
+    edges = [(a, b, "CAUSES", f"s{i % 2}", None if i % 4 == 0 else [str(i % 5), None, "9"][:i % 4]) for i, (a, b) in enumerate(pairs)]
+    names = sorted({n for p in ring + chain for n in p} | {"alone"})
+    asked = [(1, n) for n in names] + [(2, "n1"), (2, "n6"), (2, "n6"), (3, "n1"), (4, "alone"), (4, "x0")]
+    got = D.evidence_paths(spark.createDataFrame(asked, "question_id long, ontology_id string"),
+                           spark.createDataFrame([(n, n, "t") for n in names], NODE), spark.createDataFrame(edges, EDGE)).collect()
+
+    near = {n: {b for p in ring + chain for a, b in (p, p[::-1]) if a == n} for n in names}
+
+    def first_path(a, b):
+        paths, seen = [[a]], {a}
+        while paths:
+            ends = [p for p in paths if p[-1] == b]
+            if ends:
+                return min(ends)
+            paths = [[*p, n] for p in paths for n in near[p[-1]] - seen]
+            seen |= {p[-1] for p in paths}
+
+    cited = lambda a, b: sorted({i for x, y, _, _, ids in edges if {x, y} == {a, b} for i in ids or [] if i})
+    expected = {}
+    for q in (1, 2, 3, 4):
+        for a, b in itertools.combinations(sorted({n for k, n in asked if k == q}), 2):
+            path = first_path(a, b)
+            expected[q, a, b] = (len(path) - 1, path, [cited(*s) for s in zip(path, path[1:])]) if path else (None, None, None)
+    assert len(got) == len(expected)
+    assert {(r.question_id, r.from_id, r.to_id): (r.hops, r.path, r.evidence) for r in got} == expected
+    assert expected[1, "x0", "x7"][0] == 7 and expected[4, "alone", "x0"][0] is None
+
+
 def test_repurposing_candidates(spark):
     kinds = {**{f"c{i}": "Chemical" for i in range(16)}, **{f"d{i}": "Disease" for i in range(3)}, **{f"p{i}": "Phenotype" for i in range(4)}}
     effects = {(f"c{i}", p, f"p{j}") for i, j, p in itertools.product(range(16), range(4), ("INCREASES", "DECREASES")) if (i * 7 + j * 3 + len(p)) % 5 < 2}

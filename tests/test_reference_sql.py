@@ -8,7 +8,7 @@ import pytest
 
 from evidence_graph.plans import jobs, reference_sql
 from evidence_graph.streaming import jobs as streams
-from evidence_graph.testing.compare import compare, duckdb_connection
+from compare import compare, duckdb_connection
 
 ALL = sorted(reference_sql.queries())
 CORE = ["unified_triplets", "build_nodes", "build_edges", "quarantine_feed_rows", "retrieve_evidence",

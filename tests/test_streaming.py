@@ -17,7 +17,7 @@ from evidence_graph.operators.unify import union_feeds
 from evidence_graph.plans import jobs
 from evidence_graph.plans.inputs import annotated_feeds
 from evidence_graph.streaming import jobs as streams
-from evidence_graph.testing.compare import normalise
+from compare import normalise
 
 
 def bag(df, cols=None):
