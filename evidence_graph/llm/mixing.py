@@ -111,11 +111,13 @@ def word_sizes(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that the mix uses, with all their columns and ``taken_words``.
 
-    Rows that share a doc_id are given the largest number that any of them got.
+    Rows that share a doc_id are given the largest number that any of them got. A
+    ``taken_words`` of an earlier mix is replaced.
     """
     taken = mix(saved(word_sizes(docs), "mix-sizes"), **options).groupBy("doc_id").agg(F.max("taken").alias("taken_words"))
     taken = small_side(taken.filter("taken_words > 0").withColumnRenamed("doc_id", "_taken_id"), "mix-taken")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).drop("_taken_id")
+    docs = docs.drop("taken_words")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"])).drop(taken["_taken_id"])
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from evidence_graph.llm import mixing as M
 
 
@@ -67,5 +69,7 @@ def test_odd_documents(spark):
     out = M.mixed_documents(docs)
     assert out.columns == [*docs.columns, "taken_words"]
     assert {r.doc_id for r in out.collect()} == {3, 4}
+    again = M.mixed_documents(out.withColumn("_taken_id", F.lit("own")))
+    assert again.columns == [*docs.columns, "_taken_id", "taken_words"] and {r._taken_id for r in again.collect()} == {"own"}
     assert M.mix(M.word_sizes(docs.filter("false"))).count() == 0
     assert M.mixed_documents(docs.filter("doc_id < 3")).count() == 0
