@@ -9,6 +9,8 @@ and both avoid emitting all pairs of a group.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,44 +169,45 @@ def cross_source_agreement(edges: DataFrame) -> DataFrame:
     )
 
 
-def shared_outcome_chemical_pairs(nodes: DataFrame, edges: DataFrame, threshold: int = 3) -> DataFrame:
+def shared_outcome_chemical_pairs(nodes: DataFrame, edges: DataFrame, threshold: int = 3, block: int = 512) -> DataFrame:
     """Pairs of sources linked to at least ``threshold`` common disease nodes.
 
-    Exact prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in
-    Data Cleaning", 2006). Diseases are ordered globally, rarest first. Each source's disease
-    set D splits into its ``threshold - 1`` most common members S and the rest, the prefix P.
-    Two sets sharing ``threshold`` members share a prefix member, so candidate pairs come
-    from pairing sources on prefix diseases only: the most common diseases, whose groups
-    would pair quadratically, are left out of most prefixes. The pairing also counts
-    |P(a) ∩ P(b)|; the rest of the overlap, |S(a) ∩ P(b)| + |D(a) ∩ S(b)|, needs at most
-    ``2 * (threshold - 1)`` key lookups per candidate, never a pass over whole sets.
+    A common disease links thousands of sources, so joining sources on diseases would shuffle
+    many times more pairs than the result has. Instead, sources fall into random blocks of
+    about ``block``, and every two blocks meet in one task with all their diseases. There the
+    common diseases of all pairs are one matrix product of the blocks' incidence matrix, and
+    only pairs that reach the threshold leave the task.
     """
     diseases = nodes.filter(F.col("node_type") == "Disease").select(F.col("ontology_id").alias("dst"))
-    d = edges.join(diseases, "dst", "left_semi").select(F.col("src").alias("a"), F.col("dst").alias("e")).distinct()
-    if threshold <= 1:
-        x, y = d.withColumnRenamed("a", "chem_a"), d.withColumnRenamed("a", "chem_b")
-        pairs = x.join(y, "e").filter(F.col("chem_a") < F.col("chem_b"))
-        return pairs.groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).cast("bigint").alias("shared"))
-    freq = d.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
-    dk = d.join(freq, "e")
-    common = top_n(dk, ["a"], [F.col("f").desc(), F.col("e").desc()], threshold - 1, "_r").select("a", "e")
-    prefix = dk.join(common, ["a", "e"], "left_anti").select("a", "e")
-    in_prefix = prefix.select(F.col("a").alias("chem_a"), "e").join(
-        prefix.select(F.col("a").alias("chem_b"), "e"), "e").filter(F.col("chem_a") < F.col("chem_b"))
-    cand = in_prefix.groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).alias("pp"))
-    # |S(a) ∩ P(b)|: a's common members found in b's prefix.
-    sa = (cand.select("chem_a", "chem_b").join(common.withColumnRenamed("a", "chem_a"), "chem_a")
-          .join(prefix.withColumnRenamed("a", "chem_b"), ["chem_b", "e"], "left_semi")
-          .groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).alias("sp")))
-    # |D(a) ∩ S(b)|: b's common members found anywhere in a's set.
-    sb = (cand.select("chem_a", "chem_b").join(common.withColumnRenamed("a", "chem_b"), "chem_b")
-          .join(d.withColumnRenamed("a", "chem_a"), ["chem_a", "e"], "left_semi")
-          .groupBy("chem_a", "chem_b").agg(F.count(F.lit(1)).alias("ds")))
-    shared = (cand.join(sa, ["chem_a", "chem_b"], "left").join(sb, ["chem_a", "chem_b"], "left")
-              .select("chem_a", "chem_b",
-                      (F.col("pp") + F.coalesce("sp", F.lit(0)) + F.coalesce("ds", F.lit(0))).cast("bigint")
-                      .alias("shared")))
-    return shared.filter(F.col("shared") >= threshold)
+    d = edges.filter("src is not null").join(diseases, "dst", "left_semi").select(F.col("src").alias("a"), F.col("dst").alias("e")).distinct()
+    blocks = d.select("a").distinct().count() // block + 1
+    own = F.pmod(F.xxhash64("a"), F.lit(blocks)).cast("int")
+    parts = d.select("a", "e", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")).select(
+        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "a", "e")
+    columns = 4096
+
+    def pairs(part: pd.DataFrame) -> pd.DataFrame:
+        chem, names = pd.factorize(part["a"], sort=True)
+        disease = pd.factorize(part["e"])[0]
+        order = np.argsort(disease, kind="stable")
+        row, column = chem[order], disease[order]
+        common = np.zeros((len(names), len(names)), np.float32)
+        for at in range(0, int(column[-1]) + 1, columns):
+            low, high = np.searchsorted(column, [at, at + columns])
+            held = np.zeros((len(names), columns), np.float32)
+            held[row[low:high], column[low:high] - at] = 1
+            common += held @ held.T
+        wanted = np.triu(common >= max(threshold, 1), 1)
+        if part["i"].iloc[0] != part["j"].iloc[0]:
+            # Pairs inside one block are found where the block meets itself.
+            side = np.zeros(len(names), np.int64)
+            side[chem] = part["own"]
+            wanted &= side[:, None] != side[None, :]
+        x, y = np.nonzero(wanted)
+        names = np.asarray(names, object)
+        return pd.DataFrame({"chem_a": names[x], "chem_b": names[y], "shared": common[x, y].astype(np.int64)})
+
+    return parts.groupBy("i", "j").applyInPandas(pairs, "chem_a string, chem_b string, shared bigint")
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from evidence_graph.session import has_data_files, shared_dir
 FENCE = "```"
 DEFAULT_MAX_ROWS = 10
 PROMPT_RESULTS = 20
+USUAL_MAX_ROWS = 1000
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 
 RESULT_TYPE = "array<struct<head:string,relationship:string,tail:string,source:string,evidence:array<string>>>"
@@ -188,10 +189,13 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame) -
     matches = by_head.select(*cols).unionByName(by_tail.select(*cols)).unionByName(by_pred.select(*cols))
 
     counts = matches.groupBy(*sig).agg(F.count(F.lit(1)).alias("n_matches"))
-    # The largest cut any pattern asks for bounds every group's window limit.
-    k_max = sigs.agg(F.max("k")).first()[0]
-    firsts = top_n(matches.filter(F.col("k") >= 1), sig, MATCH_ORDER, max(int(k_max or 0), 1), "_r") \
-        .filter(F.col("_r") <= F.col("k"))
+    # A window limit is one number for all patterns. Those that ask for very many rows get their
+    # own, so that the others are still cut early.
+    k_max = sigs.agg(F.max("k")).first()[0] or 0
+    cut = lambda df, n: top_n(df, sig, MATCH_ORDER, n, "_r").filter(F.col("_r") <= F.col("k"))
+    firsts = cut(matches.filter(F.col("k").between(1, USUAL_MAX_ROWS)), USUAL_MAX_ROWS)
+    if k_max > USUAL_MAX_ROWS:
+        firsts = firsts.unionByName(cut(matches.filter(F.col("k") > USUAL_MAX_ROWS), int(k_max)))
     ranked = firsts.groupBy(*sig).agg(F.sort_array(F.collect_list(_result_struct())).alias("_m"))
     per_sig = counts.join(ranked, [counts[c].eqNullSafe(ranked[c]) for c in sig], "left").select(
         *[counts[c] for c in sig], "n_matches", "_m")

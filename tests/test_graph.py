@@ -149,5 +149,7 @@ def test_shared_pairs_match_brute_force(spark, data_root):
     keys = sorted(reach)
     expected = {(a, b): len(reach[a] & reach[b]) for i, a in enumerate(keys) for b in keys[i + 1:]
                 if len(reach[a] & reach[b]) >= 3}
-    got = {(r[0], r[1]): r[2] for r in A.shared_outcome_chemical_pairs(nodes, edges).collect()}
-    assert got == expected
+    # In one block, and in several that meet each other.
+    for block in (512, len(keys) // 4):
+        rows = A.shared_outcome_chemical_pairs(nodes, edges, block=block).collect()
+        assert len(rows) == len(expected) and {(r[0], r[1]): r[2] for r in rows} == expected

@@ -1,4 +1,4 @@
-"""Physical plans: no nested-loop or Cartesian joins, no Python outside model calls,
+"""Physical plans: no nested-loop or Cartesian joins, no Python functions inside expressions,
 keep-first reduced on both sides of its shuffle, and filters reaching the Parquet scan."""
 
 from __future__ import annotations

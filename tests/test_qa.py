@@ -52,6 +52,13 @@ def test_retrieve_evidence(spark, workdir):
     assert [r["head"] for r in got[7]["results"]] == ["Chem00", "Chem01", "Chem02"] and got[7]["n_matches"] == 10
 
 
+def test_one_huge_row_limit(spark, workdir):
+    # Made-up completions: a pattern that asks for billions of rows beside one that wants two.
+    folder = qa_folder(spark, workdir, ['{"tail_contains": "alopecia", "max_rows": 3000000000}', '{"predicate": "TREATS", "max_rows": 2}'])
+    got = {r["question_id"]: (len(r["results"]), r["n_matches"]) for r in jobs.retrieve_evidence(spark, folder).collect()}
+    assert got == {1: (26, 26), 2: (2, 25)}
+
+
 def test_pattern_outcomes(spark, workdir):
     folder = qa_folder(spark, workdir, COMPLETIONS)
     got = {r["outcome"]: r["questions"] for r in jobs.pattern_outcomes(spark, folder).collect()}
