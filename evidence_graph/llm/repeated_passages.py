@@ -5,16 +5,22 @@ least shingle. A Cartesian tree over the ranks of a text groups its passages by
 inside a node's range that cross the node share that node's shingle. So a text of n shingles
 needs only about 2n / t windows to stand for all of its passages of t or more (Feng & Deng,
 "Allign", 2021). Equal passages in two documents share the least shingle under every order,
-and passages at 80 % similarity under four of five orders on average.
+and passages at 80 % similarity under four of five orders on average. So with four orders,
+99.8 % of those have a window in common, wherever words were changed, inserted or deleted.
 
-Windows with the same least shingle, and one more at a fixed distance inside the passage, are
-linked to the first document that has them; links on one diagonal are joined to an interval.
-The shingles of both intervals are then compared, which settles where the passage begins and
-ends.
+Windows with the same least shingle are linked to the first of them; links on one diagonal are
+joined to an interval. The shingles of both intervals are then compared, which settles where
+passages begin and end.
+
+The first window may hold only a part of a passage that later ones share. Those then differ
+from it by the same shingle next to that part. So windows in no common passage are linked
+again, among those that also have the nearest differing shingle before or after in common,
+until no two are left together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +32,20 @@ from evidence_graph.llm.common import read, saved
 from evidence_graph.llm.shingles import batches, mix, shingles, text_words
 
 WIDTH = 5
-ORDERS = 3
+ORDERS = 4
 GRID = 64
 # A key that ``FREQUENT`` documents of a ``SAMPLE`` share have is spread over ``SPREAD`` groups.
 SAMPLE, FREQUENT, SPREAD = 0.01, 100, 64
 # Up to so many intervals are broadcast to the texts; more are joined by shuffle.
 BROADCAST_INTERVALS = 500_000
 # Where to cut a document, the interval of the first document that it meets, and whether it is that one itself.
-_INTERVAL = ["low", "high", "of_doc_id", "of_low", "of_high", "is_first"]
+_INTERVAL = ["low", "high", "of_doc_id", "of_low", "of_high", "is_first", "windows"]
+_WINDOWS = "array<struct<key:long,at:int,of_at:int>>"
+_FOUND = ("doc_id long, start_word int, end_word int, of_doc_id long, of_start_word int, of_end_word int, similarity double, "
+          "kind int, key long, at int, of_at int")
+# What a row of that is: a common passage, a window to link again, or a link with more text around it to compare.
+PASSAGE, WINDOW, LINK = 0, 1, 2
+_PASSAGE = ["doc_id", "start_word", "end_word", "of_doc_id", "of_start_word", "of_end_word", "similarity"]
 
 
 def compact_windows(ranks: np.ndarray, bounds: np.ndarray, least: int) -> np.ndarray:
@@ -59,28 +71,13 @@ def compact_windows(ranks: np.ndarray, bounds: np.ndarray, least: int) -> np.nda
 
 
 def _pivots(least: int):
-    """(key, doc_id, at) of the windows: the least shingle, joined with one before and with one after.
-
-    A key that a text has several times, as repetitive texts do, is kept at its first place.
-    """
-    side = (least - 1) // 2
-
+    """(key, doc_id, at) of the windows; the key is the least shingle."""
     def pivots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches(frames):
             s, bounds = shingles(*text_words(frame["text"]), WIDTH)
-            ids = frame["doc_id"].to_numpy()
-            keys, docs, places = [], [], []
-            for k in range(ORDERS):
-                at = compact_windows(mix(s + np.uint64(k + 1)), bounds, least)
-                doc = np.searchsorted(bounds, at, side="right") - 1
-                for step in (-side, side):
-                    inside = (at + step >= bounds[doc]) & (at + step < bounds[doc + 1])
-                    a, d = at[inside], doc[inside]
-                    keys.append(mix(s[a] * np.uint64(3) + s[a + step] + np.uint64(step > 0)).view(np.int64))
-                    docs.append(ids[d])
-                    places.append((a - bounds[d]).astype(np.int32))
-            yield pd.DataFrame({"key": np.concatenate(keys), "doc_id": np.concatenate(docs), "at": np.concatenate(places)}
-                               ).drop_duplicates(["key", "doc_id"])
+            at = np.unique(np.concatenate([compact_windows(mix(s + np.uint64(k + 1)), bounds, least) for k in range(ORDERS)]))
+            doc = np.searchsorted(bounds, at, side="right") - 1
+            yield pd.DataFrame({"key": s[at].view(np.int64), "doc_id": frame["doc_id"].to_numpy()[doc], "at": (at - bounds[doc]).astype(np.int32)})
     return pivots
 
 
@@ -99,13 +96,13 @@ def common_run(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> t
 
     The run begins and ends with a common shingle; its counterpart spans the common ones. How
     many shingles of the run must be common depends on what the counterpart holds besides, so
-    the least share is tried first, for the longest run, and then higher ones. None if no run of
-    ``least`` shingles is similar enough.
+    the least share is tried first, for the longest run, and then higher ones. If none is similar
+    enough, the last one tried is returned; None if no run has ``least`` shingles.
     """
-    shared = np.isin(a, b)
+    shared, run = np.isin(a, b), None
     for share in np.linspace(similarity, 1, 6):
         if shared.sum() < share * least:
-            return None
+            break
         # The share in a[i:j] is high enough where the running excess at j is not below that at i.
         excess = np.concatenate([[0.0], np.cumsum(shared - share)]) + 1e-9 * np.arange(len(a) + 1)
         start = np.flatnonzero(np.diff(np.minimum.accumulate(excess), prepend=np.inf) < 0)
@@ -114,7 +111,7 @@ def common_run(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> t
         best = int(np.argmax(end - start))
         inside = np.flatnonzero(shared[start[best]:end[best]]) + start[best]
         if not len(inside) or inside[-1] + 1 - inside[0] < least:
-            return None
+            break
         low, high = int(inside[0]), int(inside[-1]) + 1
         there = np.flatnonzero(np.isin(b, a[low:high]))
         # A shingle of the run may also stand far from the rest; the counterpart is the densest stretch.
@@ -123,44 +120,114 @@ def common_run(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> t
         b_low, b_high = int(there[first]), int(there[first + count[first] - 1]) + 1
         x, y = np.unique(a[low:high]), np.unique(b[b_low:b_high])
         both = len(np.intersect1d(x, y, assume_unique=True))
-        jaccard = both / (len(x) + len(y) - both)
-        if jaccard >= similarity:
-            return low, high, b_low, b_high, jaccard
-    return None
+        run = low, high, b_low, b_high, both / (len(x) + len(y) - both)
+        if run[4] >= similarity:
+            break
+    return run
+
+
+def common_runs(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """All long runs of ``a`` with a similar counterpart in ``b``: after each one, what lies before and after it is searched."""
+    found, parts = [], [(0, len(a))]
+    while parts:
+        low, high = parts.pop()
+        run = common_run(a[low:high], b, least, similarity) if high - low >= least else None
+        if run:
+            start, end = low + run[0], low + run[1]
+            parts += [(low, start), (end, high)]
+            if run[4] >= similarity:
+                found.append((start, end, *run[2:]))
+    return sorted(found)
+
+
+def _refined(key: int, at: int, of_at: int, a: np.ndarray, b: np.ndarray, least: int) -> list[int]:
+    """Keys of a window that also stand for its nearest shingle, before and after, that the other window lacks."""
+    other = b[max(0, of_at - least + 1):of_at + least]
+    keys = []
+    for side in (a[max(0, at - least + 1):at][::-1], a[at + 1:at + least]):
+        differs = np.flatnonzero(~np.isin(side, other))
+        if len(differs):
+            # A sum, so that the order in which shingles were added does not matter.
+            keys.append(np.int64(key) + mix(side[differs[:1]].astype(np.uint64) + np.uint64(1)).view(np.int64))
+    return [int(k[0]) for k in keys]
 
 
 def _verified(least: int, similarity: float):
+    """The common passages of each pair of intervals, and its windows that are in none, with refined keys.
+
+    A passage that reaches the edge of an interval may go on. The pair is then compared again,
+    with as much more text on both sides as it had.
+    """
     def verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for r in frame.itertuples(index=False):
-                run = common_run(np.frombuffer(r.part, np.uint32), np.frombuffer(r.of_part, np.uint32), least, similarity)
-                if run:
-                    rows.append((r.doc_id, r.low + run[0], r.low + run[1] + WIDTH - 1,
-                                 r.of_doc_id, r.of_low + run[2], r.of_low + run[3] + WIDTH - 1, run[4]))
-            yield pd.DataFrame(rows, columns=["doc_id", "start_word", "end_word", "of_doc_id", "of_start_word", "of_end_word", "similarity"])
+                a, b = np.frombuffer(r.part, np.uint32), np.frombuffer(r.of_part, np.uint32)
+                runs = common_runs(a, b, least, similarity)
+                cut = any((run[0] == 0 < r.low) or (run[2] == 0 < r.of_low) or run[1] == r.high - r.low or run[3] == r.of_high - r.of_low
+                          for run in runs)
+                if r.doc_id != r.of_doc_id and cut:
+                    size = max(r.high - r.low, r.of_high - r.of_low)
+                    rows += [(r.doc_id, 0, 0, r.of_doc_id, 0, 0, 0.0, LINK, 0, r.low + step, r.of_low + step) for step in (-size, 2 * size)]
+                elif r.doc_id != r.of_doc_id:
+                    rows += [(r.doc_id, r.low + run[0], r.low + run[1] + WIDTH - 1, r.of_doc_id, r.of_low + run[2],
+                              r.of_low + run[3] + WIDTH - 1, run[4], PASSAGE, 0, 0, 0) for run in runs]
+                for w in r.windows:
+                    at = w["at"] - r.low
+                    if w["key"] and not any(run[0] <= at < run[1] for run in runs):
+                        rows += [(r.doc_id, 0, 0, r.of_doc_id, 0, 0, 0.0, WINDOW, key, w["at"], 0)
+                                 for key in _refined(w["key"], at, w["of_at"] - r.of_low, a, b, least)]
+            yield pd.DataFrame(rows, columns=[*_PASSAGE, "kind", "key", "at", "of_at"])
     return verified
 
 
-def _links(docs: DataFrame, least: int) -> DataFrame:
-    """(doc_id, at, of_doc_id, of_at) of every window whose key an earlier document has; that is the first with it.
+def _links(windows: DataFrame, sample: DataFrame) -> DataFrame:
+    """(key, doc_id, at, of_doc_id, of_at) of every window but the first of its key, which it is linked to.
 
     One shuffle brings the windows of a key together. Keys in very many documents are looked for
-    on a sample and spread over ``SPREAD`` groups, whose first documents are then compared. Which
+    on a sample and spread over ``SPREAD`` groups, whose first windows are then compared. Which
     keys the sample finds decides where the work is done, not what comes out.
     """
-    windows = _pivots(least), "key long, doc_id long, at int"
-    frequent = saved(docs.sample(SAMPLE, seed=1).mapInPandas(*windows).groupBy("key").count().filter(F.col("count") >= FREQUENT)
+    frequent = saved(sample.groupBy("key").count().filter(F.col("count") >= FREQUENT)
                      .orderBy(F.desc("count")).limit(10_000).select("key", F.lit(True).alias("frequent")), "passage-frequent")
     group = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    later = "doc_id > first.doc_id or at > first.at"
     links = saved(
-        docs.mapInPandas(*windows).join(F.broadcast(frequent), "key", "left").select("key", "doc_id", "at", group.alias("group"))
+        windows.join(F.broadcast(frequent), "key", "left").select("key", "doc_id", "at", group.alias("group"))
         .withColumn("first", F.min(F.struct("doc_id", "at")).over(Window.partitionBy("key", "group")))
-        .filter("group is not null or doc_id > first.doc_id"), "passage-links")
+        .filter(f"group is not null or {later}"), "passage-links")
     of_all = links.filter("group is not null").groupBy("key").agg(F.min("first").alias("of_all"))
-    return (links.join(F.broadcast(of_all), "key", "left").withColumn("first", F.coalesce("of_all", "first"))
-            .select("doc_id", "at", F.col("first.doc_id").alias("of_doc_id"), F.col("first.at").alias("of_at"))
-            .filter("doc_id > of_doc_id"))
+    return (links.join(F.broadcast(of_all), "key", "left").withColumn("first", F.coalesce("of_all", "first")).filter(later)
+            .select("key", "doc_id", "at", F.col("first.doc_id").alias("of_doc_id"), F.col("first.at").alias("of_at")))
+
+
+def _compared(docs: DataFrame, links: DataFrame, least: int, similarity: float) -> DataFrame | None:
+    """What ``_verified`` finds in the texts around the links; None if there are no links."""
+    # Beyond the outermost windows of a passage, less than ``least`` of it can be left.
+    reach = lambda c, sign: F.greatest(F.lit(0), (F.floor((c + sign * least) / GRID) + int(sign > 0)) * GRID).cast("int")
+    ends = ["doc_id", "of_doc_id", "low", "high", "of_low", "of_high"]
+    intervals = saved(
+        links.groupBy("doc_id", "of_doc_id", (F.col("at") - F.col("of_at")).alias("shift"))
+        .agg(F.min("at").alias("a"), F.max("at").alias("b"), F.min("of_at").alias("c"), F.max("of_at").alias("d"),
+             F.collect_set(F.struct("key", "at", "of_at")).alias("windows"))
+        .select("doc_id", "of_doc_id", reach(F.col("a"), -1).alias("low"), reach(F.col("b"), 1).alias("high"),
+                reach(F.col("c"), -1).alias("of_low"), reach(F.col("d"), 1).alias("of_high"), "windows")
+        .groupBy(*ends).agg(F.flatten(F.collect_list("windows")).alias("windows")),
+        "passage-intervals")
+    count = intervals.count()
+    if not count:
+        return None
+
+    firsts = intervals.select(F.col("of_doc_id").alias("doc_id"), "of_doc_id", F.col("of_low").alias("low"), F.col("of_high").alias("high"),
+                              "of_low", "of_high").distinct().withColumns({"is_first": F.lit(True), "windows": F.lit(None).cast(_WINDOWS)})
+    wanted = intervals.withColumn("is_first", F.lit(False)).unionByName(firsts)
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*_INTERVAL)).alias("wanted"))
+    parts = saved(docs.join(F.broadcast(wanted) if count <= BROADCAST_INTERVALS else wanted, "doc_id").mapInPandas(
+        _slices, f"doc_id long, low int, high int, of_doc_id long, of_low int, of_high int, is_first boolean, windows {_WINDOWS}, part binary"),
+        "passage-parts")
+    pairs = parts.filter("not is_first").drop("is_first").join(
+        parts.filter("is_first").select("of_doc_id", "of_low", "of_high", F.col("part").alias("of_part")), ["of_doc_id", "of_low", "of_high"])
+    return saved(pairs.mapInPandas(_verified(least, similarity), _FOUND), "passage-found")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -175,26 +242,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     """
     least = min_words - WIDTH + 1
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # Beyond the outermost windows of a passage, less than ``least`` of it can be left.
-    reach = lambda c, sign: F.greatest(F.lit(0), (F.floor((c + sign * least) / GRID) + int(sign > 0)) * GRID).cast("int")
-    intervals = saved(
-        _links(docs, least).groupBy("doc_id", "of_doc_id", (F.col("at") - F.col("of_at")).alias("shift"))
-        .agg(F.min("at").alias("a"), F.max("at").alias("b"), F.min("of_at").alias("c"), F.max("of_at").alias("d"))
-        .select("doc_id", "of_doc_id", reach(F.col("a"), -1).alias("low"), reach(F.col("b"), 1).alias("high"),
-                reach(F.col("c"), -1).alias("of_low"), reach(F.col("d"), 1).alias("of_high")).distinct(),
-        "passage-intervals")
-
-    firsts = intervals.select(F.col("of_doc_id").alias("doc_id"), F.col("of_low").alias("low"), F.col("of_high").alias("high"),
-                              "of_doc_id", "of_low", "of_high", F.lit(True).alias("is_first")).distinct()
-    wanted = intervals.withColumn("is_first", F.lit(False)).unionByName(firsts)
-    few = intervals.count() <= BROADCAST_INTERVALS
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*_INTERVAL)).alias("wanted"))
-    parts = saved(docs.join(F.broadcast(wanted) if few else wanted, "doc_id").mapInPandas(
-        _slices, "doc_id long, low int, high int, of_doc_id long, of_low int, of_high int, is_first boolean, part binary"), "passage-parts")
-    pairs = parts.filter("not is_first").drop("is_first").join(
-        parts.filter("is_first").select("of_doc_id", "of_low", "of_high", F.col("part").alias("of_part")), ["of_doc_id", "of_low", "of_high"])
-    return pairs.mapInPandas(_verified(least, similarity), "doc_id long, start_word int, end_word int, of_doc_id long, "
-                             "of_start_word int, of_end_word int, similarity double").distinct()
+    # The counterpart of a passage may be shorter, by as much as the similarity allows.
+    pivots = _pivots(math.ceil(similarity * least)), "key long, doc_id long, at int"
+    links = _links(docs.mapInPandas(*pivots), docs.sample(SAMPLE, seed=1).mapInPandas(*pivots))
+    passages = docs.sparkSession.createDataFrame([], _FOUND)
+    while (found := _compared(docs, links, least, similarity)) is not None:
+        passages = passages.unionByName(found.filter(F.col("kind") == PASSAGE))
+        windows = found.filter(F.col("kind") == WINDOW).select("key", "doc_id", "at")
+        links = _links(windows, windows.sample(SAMPLE, seed=1)).unionByName(
+            found.filter(F.col("kind") == LINK).select("key", "doc_id", "at", "of_doc_id", "of_at"))
+    return passages.select(*_PASSAGE).distinct()
 
 
 def passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,3 +89,20 @@ def test_spread_keys_and_shuffled_intervals_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(R, "FREQUENT", 10)
     monkeypatch.setattr(R, "BROADCAST_INTERVALS", 0)
     assert sorted(map(tuple, R.repeated_passages(docs).collect())) == usual
+
+
+def spans(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return R.repeated_passages(docs).collect()
+
+
+def test_inserted_and_deleted_words(spark):
+    rng = random.Random(8)
+    texts = []
+    for i in range(300):
+        passage = words(rng, 51 + i % 10)
+        at = len(passage) // 2
+        edited = passage[:at] + (["inserted"] + passage[at:] if i % 2 else passage[at + 1:])
+        texts += [words(rng, 60) + passage + words(rng, 60), words(rng, 70) + edited + words(rng, 50)]
+    found = {(r.doc_id, r.of_doc_id) for r in spans(spark, texts)}
+    assert found <= {(i + 1, i) for i in range(0, 600, 2)} and len(found) >= 297
