@@ -61,8 +61,10 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, score of everything inside, whether an article or main is open, number.
-        self.open: list[tuple[str, float, bool, int]] = []
+        # Open elements: tag, score of everything inside, whether an article or main is open, number,
+        # and whether it is boilerplate by an element or hidden, not just by a name.
+        self.open: list[tuple[str, float, bool, int, bool]] = []
+        self.found = False
         self.blocks: list[tuple[str, float, float, int]] = []
         self.text: list[str] = []
         self.linked = self.skipped = self.links = self.count = 0
@@ -71,7 +73,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             holders = [e for e in self.open if e[0] not in INLINE]
-            tag, score, _, number = holders[-1] if holders else ("", 0.0, False, 0)
+            tag, score, _, number, _ = holders[-1] if holders else ("", 0.0, False, 0, False)
             parent = holders[-2][3] if len(holders) > 1 and tag in TEXT_ELEMENTS else number
             self.blocks.append((text, score + TEXT_ELEMENTS.get(tag, 0.0), min(1.0, self.linked / len(text)), parent))
         self.text, self.linked = [], 0
@@ -88,17 +90,23 @@ class _Blocks(HTMLParser):
         elif tag not in INLINE:
             self.flush()
             self.close({"p"} | CLOSES.get(tag, set()), {"table", "ul", "ol", "dl", "div", "section", "article", "main", "aside", "nav"})
-        score, inside = (self.open[-1][1], self.open[-1][2]) if self.open else (0.0, False)
+        score, inside, _, firm = self.open[-1][1:] if self.open else (0.0, False, 0, False)
         # An article's own header holds its title.
         own = 0.0 if tag == "header" and inside else ELEMENTS.get(tag, 0.0)
+        firm = firm or own < 0
         if tag not in ("html", "body"):
+            firm = firm or "hidden" in _names(attrs)
             named = [NAME_SCORES[n] for n in _names(attrs) if n in NAME_SCORES and not (n == "header" and inside)]
             own = min([own, *named]) if min([own, *named]) < 0 else max([own, *named])
+        if tag in ("article", "main") and own >= 0 and not self.found and not firm:
+            # What holds the page's first article is its layout, whatever it is named ("has-sidebar").
+            self.open = [(t, max(s, 0.0), *rest) for t, s, *rest in self.open]
+            score, self.found = max(score, 0.0), True
         # What is said of inner elements counts more: boilerplate stays so, content is said once.
         total = min(score, own) if own < 0 or score < 0 else max(score, own)
         self.count += 1
         self.links += tag == "a"
-        self.open.append((tag, total, inside or tag in ("article", "main"), self.count))
+        self.open.append((tag, total, inside or tag in ("article", "main"), self.count, firm))
 
     def close(self, tags: set[str] | None = None, within: set[str] = frozenset()) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` lies further in."""
