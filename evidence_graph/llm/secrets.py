@@ -2,8 +2,8 @@
 
 The known shapes are found by pattern. Other candidate strings are judged by Shannon entropy
 in a sliding window, whose character counts are updated as one character enters and one
-leaves. A hexadecimal string has 16 possible characters and a general one 64, so each class
-has its own limit. Strings that are random by design but public (UUIDs, sample keys) and
+leaves. A string has 16 possible characters if it is hexadecimal, 32 in base32, 36 with letters
+of one case and digits, and 64 in general, so each class has its own limit. Strings that are random by design but public (UUIDs, sample keys) and
 words are on an allow-list.
 
 All of it is built from SQL expressions over one row, so a scan needs no shuffle.
@@ -30,9 +30,10 @@ KINDS = (*PATTERNS, "entropy")
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 24
-# Bits per character that some window must reach, for hexadecimal and for other strings. A
-# random window of 24 has about 3.4 and 4.2; words written together stay under 3.7.
-HEX_BITS, OTHER_BITS = 3.0, 3.9
+# Bits per character that some window must reach, by class; the first that fits counts. A random
+# window of 24 has about 3.5, 4.0, 4.0 and 4.2, and 99 % of those of one case reach their limit.
+CLASSES = (("^([0-9a-f]+|[0-9A-F]+)$", 3.0), ("^([a-z2-7]+|[A-Z2-7]+)=*$", 3.5), ("^([a-z0-9]+|[A-Z0-9]+)=*$", 3.6))
+OTHER_BITS = 3.9
 ALLOWED = "|".join((
     r"^[^0-9]+$", r"^[0-9+/_=-]+$",                                             # words; numbers and dates
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",      # UUID
@@ -118,7 +119,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     def random(span: Column) -> Column:
         string = span["string"]
-        limit = F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(OTHER_BITS)
+        limit = F.coalesce(*[F.when(string.rlike(pattern), bits) for pattern, bits in CLASSES], F.lit(OTHER_BITS))
         free = ~F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
         return free & ~string.rlike(ALLOWED) & (window_entropy(string) >= limit)
 

@@ -80,3 +80,18 @@ def test_masking(spark):
     assert out.schema.simpleString() == docs.schema.simpleString()
     assert [tuple(r) for r in out.collect()] == [(1, "é [SECRET]\" and [SECRET].", 25, "x"), (2, "nothing", 5, None), (3, None, None, None)]
     assert S.mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_random_strings_of_one_case(spark):
+    import random
+    import string
+
+    from evidence_graph.llm.secrets import find_secrets
+
+    # Made-up keys, drawn at random for this test.
+    rng = random.Random(12)
+    for characters in (string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"):
+        keys = [("".join(rng.choices(characters, k=24)),) for _ in range(400)]
+        keys = [k for k in keys if not k[0].isalpha()]
+        found = find_secrets(spark.createDataFrame(keys, "text string")).filter("size(spans) > 0").count()
+        assert found >= 0.97 * len(keys)
