@@ -106,3 +106,10 @@ def test_inserted_and_deleted_words(spark):
         texts += [words(rng, 60) + passage + words(rng, 60), words(rng, 70) + edited + words(rng, 50)]
     found = {(r.doc_id, r.of_doc_id) for r in spans(spark, texts)}
     assert found <= {(i + 1, i) for i in range(0, 600, 2)} and len(found) >= 297
+
+
+def test_every_copy_in_a_document(spark):
+    rng = random.Random(9)
+    passage = words(rng, 60)
+    found = spans(spark, [words(rng, 30) + passage, passage + words(rng, 300) + passage + words(rng, 200) + passage])
+    assert {(r.doc_id, r.start_word, r.end_word, r.of_start_word) for r in found} == {(1, s, s + 60, 30) for s in (0, 360, 620)}
