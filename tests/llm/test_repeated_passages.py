@@ -113,3 +113,13 @@ def test_every_copy_in_a_document(spark):
     passage = words(rng, 60)
     found = spans(spark, [words(rng, 30) + passage, passage + words(rng, 300) + passage + words(rng, 200) + passage])
     assert {(r.doc_id, r.start_word, r.end_word, r.of_start_word) for r in found} == {(1, s, s + 60, 30) for s in (0, 360, 620)}
+
+
+def test_passages_that_earlier_documents_quote_in_part(spark):
+    rng = random.Random(10)
+    texts = []
+    for _ in range(60):
+        p = words(rng, 60)
+        texts += [words(rng, 80) + part + words(rng, 80) for part in (p[:45], p[15:], p, p)]
+    found = {(r.doc_id, r.of_doc_id, r.end_word - r.start_word) for r in spans(spark, texts)}
+    assert found == {(i + 3, i + 2, 60) for i in range(0, 240, 4)}
