@@ -123,3 +123,10 @@ def test_passages_that_earlier_documents_quote_in_part(spark):
         texts += [words(rng, 80) + part + words(rng, 80) for part in (p[:45], p[15:], p, p)]
     found = {(r.doc_id, r.of_doc_id, r.end_word - r.start_word) for r in spans(spark, texts)}
     assert found == {(i + 3, i + 2, 60) for i in range(0, 240, 4)}
+
+
+def test_two_passages_at_equal_offsets(spark):
+    rng = random.Random(11)
+    one, two = words(rng, 60), words(rng, 70)
+    found = spans(spark, [one + words(rng, 90) + two, one + words(rng, 90) + two])
+    assert {(r.start_word, r.end_word) for r in found} == {(0, 60), (150, 220)}
