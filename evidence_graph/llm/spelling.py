@@ -31,7 +31,7 @@ BLOCK, CHARACTERS, GROUP = 32, 1_000_000, 4096
 NEAR = "word string, n_near long, form_n long, form string"
 
 
-def word_counts(docs: DataFrame, pattern: str = LETTERS, held: int = 500_000) -> DataFrame:
+def word_counts(docs: DataFrame, pattern: str = LETTERS, held: int = 200_000) -> DataFrame:
     """Every word of the texts with its number of occurrences (word, n). A-Z are read as lower case."""
     find = re.compile(pattern)
 
@@ -43,7 +43,7 @@ def word_counts(docs: DataFrame, pattern: str = LETTERS, held: int = 500_000) ->
                     counts.update(find.findall(text.encode().lower().decode()))
                 if len(counts) > held:
                     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
+                    counts = Counter()
         if counts:
             yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
