@@ -67,6 +67,15 @@ def norm(c: str | Column) -> Column:
     return lower(strip(c))
 
 
+def pieces(text: Column, length: int) -> Column:
+    """Distinct substrings of ``length`` characters (none in a shorter text)."""
+    n = F.length(text)
+    return F.array_distinct(F.when(
+        n >= length,
+        F.transform(F.sequence(F.lit(1), n - length + 1), lambda i: F.substring(text, i, length)),
+    ).otherwise(F.array().cast("array<string>")))
+
+
 def squash_spaces(c: str | Column) -> Column:
     """Strip, then replace every inner run of Unicode whitespace by one space."""
     return F.regexp_replace(strip(c), WHITESPACE_REGEX_CLASS + "+", " ")

@@ -63,6 +63,20 @@ def new_edges(built: DataFrame, stored: DataFrame) -> DataFrame:
     return built.join(stored.select(*EDGE_KEY), EDGE_KEY, "left_anti")
 
 
+def edges_without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges that lack the node at one end or at both."""
+    heads, tails = (nodes.select(F.col("ontology_id").alias(end)) for end in ("src", "dst"))
+    return edges.join(heads, "src", "left_anti").unionByName(
+        edges.join(heads, "src", "left_semi").join(tails, "dst", "left_anti")).select(*EDGE_COLUMNS)
+
+
+def edge_totals(edges: DataFrame) -> DataFrame:
+    """How many edges each node has, by end (head or tail) and predicate."""
+    ends = F.array(F.struct(F.col("src").alias("ontology_id"), F.lit("head").alias("end")),
+                   F.struct(F.col("dst").alias("ontology_id"), F.lit("tail").alias("end")))
+    return edges.select("predicate", F.inline(ends)).groupBy("ontology_id", "end", "predicate").agg(F.count(F.lit(1)).alias("edges"))
+
+
 def expected_counts_frame(spark: SparkSession, expected: Mapping[str, int]) -> DataFrame:
     """The expected triplet count per source, one row per feed in precedence order."""
     rows = [(f.source, f.rank, expected.get(f.source)) for f in FEEDS]

@@ -22,11 +22,12 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evidence_graph.functions.text import lower, staged, strip
+from evidence_graph.functions.text import lower, pieces, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
+from evidence_graph.operators.graph import edge_totals
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
 from evidence_graph.session import has_data_files, shared_dir
 
@@ -109,16 +110,8 @@ def extract_patterns(completions: DataFrame) -> DataFrame:
     )
 
 
-def _grams(text: Column, k: int) -> Column:
-    """Distinct substrings of length ``k`` of a string (empty when it is shorter)."""
-    n = F.length(text)
-    return F.array_distinct(F.when(
-        n >= k,
-        F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.substring(text, i, k)),
-    ).otherwise(F.array().cast("array<string>")))
-
-
-def term_matches(terms: DataFrame, nodes: DataFrame, gram_lengths: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+def term_matches(terms: DataFrame, nodes: DataFrame, gram_lengths: tuple[int, ...] = (1, 2, 3),
+                 names: DataFrame | None = None) -> DataFrame:
     """All (term, ontology_id) where the lowercased node name contains the lowercased term.
 
     ``terms`` has one column ``term`` (already lowercased, non-empty). Each node contributes
@@ -126,13 +119,18 @@ def term_matches(terms: DataFrame, nodes: DataFrame, gram_lengths: tuple[int, ..
     which must cover the length of every term up to three). A name that contains a term has all
     of the term's substrings, so it is enough to look for one: the one that the fewest names
     have. An equi-join on it and an exact ``contains`` check are complete, and common
-    beginnings such as "dis" bring no crowd of names to one task.
+    beginnings such as "dis" bring no crowd of names to one task. ``names``, where the graph keeps
+    them, are its nodes under their 3-character substrings (piece).
     """
+    computed = [k for k in gram_lengths if k < 3 or names is None]
     node_grams = nodes.select("ontology_id", lower("name").alias("lname")).select(
-        "ontology_id", "lname", F.explode(F.concat(*[_grams(F.col("lname"), k) for k in gram_lengths])).alias("gram"))
-    names = node_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
-    own = F.when(F.length("term") >= 3, _grams(F.col("term"), 3)).otherwise(F.array("term"))
-    probes = (terms.select("term", F.explode(own).alias("gram")).join(names, "gram", "left")
+        "ontology_id", "lname", F.explode(F.concat(*[pieces(F.col("lname"), k) for k in computed])).alias("gram")) if computed else None
+    if names is not None and 3 in gram_lengths:
+        kept = names.select("ontology_id", lower("name").alias("lname"), F.col("piece").alias("gram"))
+        node_grams = kept if node_grams is None else node_grams.unionByName(kept)
+    holders = node_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
+    own = F.when(F.length("term") >= 3, pieces(F.col("term"), 3)).otherwise(F.array("term"))
+    probes = (terms.select("term", F.explode(own).alias("gram")).join(holders, "gram", "left")
               .groupBy("term").agg(F.min(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram")).alias("rarest"))
               .select("term", F.col("rarest.gram").alias("gram")))
     return probes.join(node_grams, "gram").filter(F.col("lname").contains(F.col("term"))).select("term", "ontology_id")
@@ -148,12 +146,18 @@ def _result_struct(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in MATCH_ORDER], F.col(prefix + "evidence").alias("evidence"))
 
 
-def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame, names: DataFrame | None = None,
+                      totals: DataFrame | None = None) -> DataFrame:
     """Per question: the first ``max_rows`` one-hop matches of its pattern, and the match count.
 
     ``results`` is ordered by (head, tail, predicate, source, src, dst); it is empty when the
     pattern is invalid, matches nothing or ``max_rows`` < 1. ``n_matches`` counts all matches
     before the cut (0 when invalid). A bad pattern never fails the job.
+
+    Matches of patterns that filter at most one end by name are counted from ``totals`` (edges per
+    node, end and predicate), not listed. As results begin with the first heads by name, patterns
+    without a tail filter list only the edges of as many heads as they may return rows. A stored
+    graph brings its ``totals`` and its ``names`` under their pieces; otherwise both are computed.
     """
     pats = patterns.select(
         "question_id", "valid", "max_rows",
@@ -165,37 +169,62 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame) -
     sigs = pats.filter("valid").select(*sig, "max_rows").groupBy(*sig).agg(F.max("max_rows").alias("k"))
 
     hop = match_edges(nodes, edges)
+    totals = edge_totals(hop) if totals is None else totals
     head_terms = sigs.select(F.col("hc").alias("term")).where("term is not null").distinct()
     tail_terms = sigs.select(F.col("tc").alias("term")).where("term is not null").distinct()
     # Probe lengths in use (at most three values): nodes emit grams of those lengths only.
     lengths = tuple(sorted({r[0] for r in head_terms.unionByName(tail_terms)
                             .select(F.least(F.length("term"), F.lit(3))).distinct().collect()})) or (3,)
-    head_hits = term_matches(head_terms, nodes, lengths) \
+    head_hits = term_matches(head_terms, nodes, lengths, names) \
         .select(F.col("term").alias("hc"), F.col("ontology_id").alias("src"))
-    tail_hits = term_matches(tail_terms, nodes, lengths) \
+    tail_hits = term_matches(tail_terms, nodes, lengths, names) \
         .select(F.col("term").alias("tc"), F.col("ontology_id").alias("dst"))
 
     pred_ok = F.col("pr").isNull() | (F.col("predicate") == F.col("pr"))
-    by_head = sigs.filter("hc is not null").join(head_hits, "hc").join(hop, "src").filter(pred_ok)
-    by_head = by_head.filter("tc is null").unionByName(
-        by_head.filter("tc is not null").join(tail_hits, ["tc", "dst"], "left_semi"))
-    by_tail = sigs.filter("hc is null and tc is not null").join(tail_hits, "tc").join(hop, "dst").filter(pred_ok)
+    as_heads = totals.filter("end = 'head'").select(F.col("ontology_id").alias("src"), "predicate", "edges")
+    as_tails = totals.filter("end = 'tail'").select(F.col("ontology_id").alias("dst"), "predicate", "edges")
+    # Patterns without a tail filter: the heads that match, with their number of edges.
+    by_head = sigs.filter("hc is not null and tc is null").join(head_hits, "hc").join(as_heads, "src").filter(pred_ok)
     # Predicate-only patterns: those whose predicate occurs, at most one row for each of the
     # graph's few predicates, are broadcast.
-    pred_only = sigs.filter(F.col("hc").isNull() & F.col("tc").isNull()).join(
-        edges.select(F.col("predicate").alias("pr")).distinct(), "pr", "left_semi")
-    by_pred = hop.join(F.broadcast(pred_only), F.col("predicate") == F.col("pr"))
-    cols = sig + ["k"] + [c for c in hop.columns]
-    matches = by_head.select(*cols).unionByName(by_tail.select(*cols)).unionByName(by_pred.select(*cols))
+    pred_only = sigs.filter("hc is null and tc is null").join(
+        as_heads.select(F.col("predicate").alias("pr")).distinct(), "pr", "left_semi")
+    by_pred = as_heads.join(F.broadcast(pred_only), F.col("predicate") == F.col("pr"))
+    columns = [*sig, "k", "src", "edges"]
+    heads = by_head.select(*columns).unionByName(by_pred.select(*columns))
+    by_tail = sigs.filter("hc is null and tc is not null").join(tail_hits, "tc")
+    by_both = (sigs.filter("hc is not null and tc is not null").join(head_hits, "hc").join(hop, "src").filter(pred_ok)
+               .join(tail_hits, ["tc", "dst"], "left_semi"))
+    counts = (heads.select(*sig, "edges")
+              .unionByName(by_tail.join(as_tails, "dst").filter(pred_ok).select(*sig, "edges"))
+              .unionByName(by_both.select(*sig, F.lit(1).alias("edges")))
+              .groupBy(*sig).agg(F.sum("edges").alias("n_matches")))
+
+    # Every head has a match, so a head with k others before it by name adds no row to the first k.
+    by_name = Window.partitionBy(*sig).orderBy("head")
+    named = heads.select(*sig, "k", "src").distinct().join(nodes.select(F.col("ontology_id").alias("src"), F.col("name").alias("head")), "src")
+
+    def first_heads(some: DataFrame, n: int) -> DataFrame:
+        ranked = some.withColumn("_rank", F.rank().over(by_name)).filter(F.col("_rank") <= n)
+        return ranked.filter(F.col("_rank") <= F.col("k")).select(*sig, "k", "src")
+
+    cols = [*sig, "k", *hop.columns]
+
+    def matches(asked: Column, n: int) -> DataFrame:
+        listed = first_heads(named.filter(asked), n).join(hop, "src").filter(pred_ok).select(*cols)
+        return (listed.unionByName(by_tail.filter(asked).join(hop, "dst").filter(pred_ok).select(*cols))
+                .unionByName(by_both.filter(asked).select(*cols)))
 
-    counts = matches.groupBy(*sig).agg(F.count(F.lit(1)).alias("n_matches"))
     # A window limit is one number for all patterns. Those that ask for very many rows get their
     # own, so that the others are still cut early.
     k_max = sigs.agg(F.max("k")).first()[0] or 0
-    cut = lambda df, n: top_n(df, sig, MATCH_ORDER, n, "_r").filter(F.col("_r") <= F.col("k"))
-    firsts = cut(matches.filter(F.col("k").between(1, USUAL_MAX_ROWS)), USUAL_MAX_ROWS)
+
+    def firsts_of(asked: Column, n: int) -> DataFrame:
+        return top_n(matches(asked, n), sig, MATCH_ORDER, n, "_r").filter(F.col("_r") <= F.col("k"))
+
+    firsts = firsts_of(F.col("k").between(1, USUAL_MAX_ROWS), USUAL_MAX_ROWS)
     if k_max > USUAL_MAX_ROWS:
-        firsts = firsts.unionByName(cut(matches.filter(F.col("k") > USUAL_MAX_ROWS), int(k_max)))
+        firsts = firsts.unionByName(firsts_of(F.col("k") > USUAL_MAX_ROWS, int(k_max)))
     ranked = firsts.groupBy(*sig).agg(F.sort_array(F.collect_list(_result_struct())).alias("_m"))
     per_sig = counts.join(ranked, [counts[c].eqNullSafe(ranked[c]) for c in sig], "left").select(
         *[counts[c] for c in sig], "n_matches", "_m")

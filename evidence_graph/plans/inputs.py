@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 
 from evidence_graph.operators import graph as G
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, feed_triplets
-from evidence_graph.plans.load import GraphStore
-from evidence_graph.session import shared_dir
 from evidence_graph.operators.unify import union_feeds, unified_triplets
+from evidence_graph.plans.store import GraphStore
+from evidence_graph.session import shared_dir
 from evidence_graph.sources.feeds import FEEDS, feed_rows, landed_table, read_table
 
 # Triplet counts of a complete load of each source; a source whose stored edges reach its
@@ -71,6 +71,14 @@ def stored_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, tables_dir, "graph_nodes"), read_table(spark, tables_dir, "graph_edges")
 
 
+def open_store(spark: SparkSession, store_dir: str) -> GraphStore:
+    """The graph that ``load_graph`` stored in a folder."""
+    store = GraphStore(spark, store_dir)
+    if not store.version:
+        raise FileNotFoundError(f"no loaded graph in {store_dir}")
+    return store
+
+
 def loaded_graph(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                  materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges of the loaded graph.
@@ -80,10 +88,10 @@ def loaded_graph(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     graph is what a load of the current feeds would give. With ``materialize`` that is computed
     once and checkpointed to the session's shared folder, for jobs that read it several times.
     """
-    nodes, edges = stored_graph(spark, tables_dir)
     if store_dir is not None:
-        store = GraphStore(spark, store_dir, nodes, edges)
+        store = open_store(spark, store_dir)
         return store.nodes(), store.edges()
+    nodes, edges = stored_graph(spark, tables_dir)
     triplets = per_feed_triplets(spark, tables_dir)
     if materialize:
         shared_dir(spark)

@@ -38,6 +38,7 @@ from evidence_graph.plans.inputs import (
     annotated_feeds,
     landed_feeds,
     loaded_graph,
+    open_store,
     per_feed_triplets,
     stored_graph,
     unified,
@@ -194,10 +195,10 @@ def merge_new_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_graph(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the feeds into a store layered over the stored graph; return node and edge totals."""
+    """Load the feeds into a store, which begins with the stored graph; return node and edge totals."""
     nodes, edges = stored_graph(spark, tables_dir)
-    store = L.GraphStore(spark, store_dir or run_dir(spark, "graph"), nodes, edges)
-    return L.load_graph(spark, store, per_feed_triplets(spark, tables_dir), EXPECTED_TRIPLETS)
+    store = L.GraphStore(spark, store_dir or run_dir(spark, "graph"))
+    return L.load_graph(spark, store, per_feed_triplets(spark, tables_dir), EXPECTED_TRIPLETS, nodes, edges)
 
 
 def load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +282,7 @@ def graph_components(spark: SparkSession, tables_dir: str, store_dir: str | None
 
 
 def node_degree(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    return A.node_degree(*loaded_graph(spark, tables_dir, store_dir))
+    return A.node_degree(*loaded_graph(spark, tables_dir, store_dir, materialize=False))
 
 
 def top_hub_nodes(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -290,7 +291,7 @@ def top_hub_nodes(spark: SparkSession, tables_dir: str, store_dir: str | None =
 
 
 def approx_degree_quantiles(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    return A.approx_degree_quantiles(A.node_degree(*loaded_graph(spark, tables_dir, store_dir)))
+    return A.approx_degree_quantiles(A.node_degree(*loaded_graph(spark, tables_dir, store_dir, materialize=False)))
 
 
 def chemical_profile(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -298,7 +299,7 @@ def chemical_profile(spark: SparkSession, tables_dir: str, store_dir: str | None
 
 
 def top_chemicals_per_disease(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    return A.top_chemicals_per_disease(*loaded_graph(spark, tables_dir, store_dir))
+    return A.top_chemicals_per_disease(*loaded_graph(spark, tables_dir, store_dir, materialize=False))
 
 
 def conflicting_relations(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -315,23 +316,29 @@ def shared_outcome_chemical_pairs(spark: SparkSession, tables_dir: str, threshol
     return A.shared_outcome_chemical_pairs(*loaded_graph(spark, tables_dir, store_dir), threshold=threshold)
 
 
+def _named(spark: SparkSession, store_dir: str | None) -> M.NameSearch | None:
+    return open_store(spark, store_dir).named if store_dir is not None else None
+
+
 def match_edges(spark: SparkSession, tables_dir: str, head_contains: str | None = None,
                 tail_contains: str | None = None, predicate: str | None = None,
                 source: str | None = None, store_dir: str | None = None) -> DataFrame:
-    nodes, edges = loaded_graph(spark, tables_dir, store_dir)
-    return M.match_edges(nodes, edges, head_contains, tail_contains, predicate, source)
+    """One-hop matches; the views ``graph_nodes``, ``graph_edges`` and ``graph_one_hop`` show the whole graph to SQL."""
+    nodes, edges = loaded_graph(spark, tables_dir, store_dir, materialize=False)
+    M.register_graph_views(spark, nodes, edges, "graph_")
+    return M.match_edges(nodes, edges, head_contains, tail_contains, predicate, source, _named(spark, store_dir))
 
 
 def chemicals_causing(spark: SparkSession, tables_dir: str, term: str = "alopecia", store_dir: str | None = None) -> DataFrame:
-    return M.chemicals_causing(*loaded_graph(spark, tables_dir, store_dir), term=term)
+    return M.chemicals_causing(*loaded_graph(spark, tables_dir, store_dir, materialize=False), term=term, named=_named(spark, store_dir))
 
 
 def outcomes_of_chemical(spark: SparkSession, tables_dir: str, term: str = "lead", store_dir: str | None = None) -> DataFrame:
-    return M.outcomes_of_chemical(*loaded_graph(spark, tables_dir, store_dir), term=term)
+    return M.outcomes_of_chemical(*loaded_graph(spark, tables_dir, store_dir, materialize=False), term=term, named=_named(spark, store_dir))
 
 
 def chemicals_treating(spark: SparkSession, tables_dir: str, term: str = "diabet", store_dir: str | None = None) -> DataFrame:
-    return M.chemicals_treating(*loaded_graph(spark, tables_dir, store_dir), term=term)
+    return M.chemicals_treating(*loaded_graph(spark, tables_dir, store_dir, materialize=False), term=term, named=_named(spark, store_dir))
 
 
 # The parameterised query run by default: chemicals of the edges into nodes named like a
@@ -346,7 +353,7 @@ GROUP BY head, predicate
 
 def sql_over_graph(spark: SparkSession, tables_dir: str, query: str = GRAPH_SQL,
                    args: dict | None = None, store_dir: str | None = None) -> DataFrame:
-    nodes, edges = loaded_graph(spark, tables_dir, store_dir)
+    nodes, edges = loaded_graph(spark, tables_dir, store_dir, materialize=False)
     return M.sql_over_graph(spark, nodes, edges, query, args if args is not None else {"term": "disease"})
 
 
@@ -358,7 +365,11 @@ def extract_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retrieve_evidence(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     nodes, edges = loaded_graph(spark, tables_dir, store_dir)
-    return Q.retrieve_evidence(extract_patterns(spark, tables_dir), nodes, edges)
+    kept = {}
+    if store_dir is not None:
+        store = open_store(spark, store_dir)
+        kept = {"names": store.names(), "totals": store.totals()}
+    return Q.retrieve_evidence(extract_patterns(spark, tables_dir), nodes, edges, **kept)
 
 
 def answer_questions(spark: SparkSession, tables_dir: str, model: Q.Model = Q.template_answer_model,
@@ -428,7 +439,7 @@ def citation_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def question_term_coverage(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Search terms of questions, with how many nodes they match."""
-    nodes, _ = loaded_graph(spark, tables_dir, store_dir)
+    nodes, _ = loaded_graph(spark, tables_dir, store_dir, materialize=False)
     return C.question_term_coverage(extract_patterns(spark, tables_dir), nodes)
 
 

@@ -87,14 +87,15 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Spark's JVM sees them."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    hpath, fs = _fs(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -104,7 +105,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     A folder left by a failed write holds only hidden ``_temporary`` entries and counts as
     empty.
     """
-    hpath, fs = _fs(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))

@@ -38,7 +38,7 @@ from evidence_graph.operators import qa as Q
 from evidence_graph.operators.dedup import keep_first
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, candidates
 from evidence_graph.plans.inputs import loaded_graph
-from evidence_graph.plans.load import GraphStore
+from evidence_graph.plans.load import LayeredGraph
 from evidence_graph.session import committed, has_data_files, run_dir
 from evidence_graph.sources.feeds import FEEDS, Feed, is_data_line, parse_csv_lines
 
@@ -153,7 +153,7 @@ def stream_unified_triplets(spark: SparkSession, tables_dir: str, work_dir: str
 ARRIVAL_ORDER = ["ingested_at", "source_rank", "file_name", "line_no"]
 
 
-def merge_batch_into(store: GraphStore, batch: DataFrame) -> None:
+def merge_batch_into(store: LayeredGraph, batch: DataFrame) -> None:
     """Insert-only merge of one batch of candidate triplets: new nodes, then new edges.
 
     Within the batch the first arrival wins (landing time, feed precedence, file order).
@@ -181,7 +181,7 @@ def stream_graph_merge(spark: SparkSession, tables_dir: str, work_dir: str | Non
     work = work_dir or run_dir(spark, "graph-merge")
     base_nodes = spark.read.parquet(os.path.join(tables_dir, "graph_nodes.parquet"))
     base_edges = spark.read.parquet(os.path.join(tables_dir, "graph_edges.parquet"))
-    store = GraphStore(spark, os.path.join(work, "graph"), base_nodes, base_edges)
+    store = LayeredGraph(spark, os.path.join(work, "graph"), base_nodes, base_edges)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch_into(store, batch)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from conftest import write_tables
 from evidence_graph.operators import graph as G
 from evidence_graph.plans import jobs
@@ -125,13 +127,23 @@ def test_load_status_and_resumable_load(spark, golden_dir, workdir):
     assert (again["nodes"], again["edges"]) == (10, 10)
 
 
-def test_interrupted_load_completes(spark, golden_dir, workdir):
-    store = L.GraphStore(spark, os.path.join(workdir, "graph"))
+def test_interrupted_load_completes(spark, golden_dir, workdir, monkeypatch):
+    path = os.path.join(workdir, "graph")
     triplets = per_feed_triplets(spark, golden_dir)
-    # Stop after the nodes of the first source were written, before its edges.
     first = triplets.filter("source = 'CTD_chemicals_diseases'")
-    store.append_nodes(G.new_nodes(G.build_nodes(first), store.nodes()))
-    totals = L.load_graph(spark, store, triplets, {}).collect()[0]
+    L.load_graph(spark, L.GraphStore(spark, path), first, {})
+    before = {r for r in L.GraphStore(spark, path).nodes().collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # Stop after all tables were written, before they are published: readers still see the old graph whole.
+    with monkeypatch.context() as patch:
+        patch.setattr(L.GraphStore, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            L.load_graph(spark, L.GraphStore(spark, path), triplets, {})
+    assert {r for r in L.GraphStore(spark, path).nodes().collect()} == before
+    totals = L.load_graph(spark, L.GraphStore(spark, path), triplets, {}).collect()[0]
     assert (totals["nodes"], totals["edges"]) == (10, 10)
 
 

@@ -23,8 +23,9 @@ def keyset(df, cols):
 def test_merge_is_idempotent(spark, data_root, workdir):
     folder = os.path.join(data_root, "sf0.001")
     nodes, edges = loaded_graph(spark, folder)
-    store = L.GraphStore(spark, os.path.join(workdir, "g"), nodes, edges)
     triplets = per_feed_triplets(spark, folder)
+    store = L.GraphStore(spark, os.path.join(workdir, "g"))
+    L.load_graph(spark, store, triplets, {}, nodes, edges)
     assert G.new_nodes(G.build_nodes(triplets), store.nodes()).count() == 0
     assert G.new_edges(G.build_edges(triplets), store.edges()).count() == 0
 
