@@ -3,8 +3,9 @@
 The known shapes are found by pattern. Other candidate strings are judged by Shannon entropy
 in a sliding window, whose character counts are updated as one character enters and one
 leaves. A string has 16 possible characters if it is hexadecimal, 32 in base32, 36 with letters
-of one case and digits, and 64 in general, so each class has its own limit. Strings that are random by design but public (UUIDs, sample keys) and
-words are on an allow-list.
+of one case and digits, and 64 in general, so each class has its own limit. Strings that are random
+by design but public (UUIDs, sample keys) and words are on an allow-list. Letters of one case alone
+count as words, however random.
 
 All of it is built from SQL expressions over one row, so a scan needs no shuffle.
 """
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evidence_graph.llm.common import read, text_of
+from evidence_graph.llm.common import let, read, text_of
 
 # kind: (pattern, group whose length counts, least length), in the order used for ties.
 PATTERNS = {
@@ -34,12 +35,15 @@ WINDOW = 24
 # window of 24 has about 3.5, 4.0, 4.0 and 4.2, and 99 % of those of one case reach their limit.
 CLASSES = (("^([0-9a-f]+|[0-9A-F]+)$", 3.0), ("^([a-z2-7]+|[A-Z2-7]+)=*$", 3.5), ("^([a-z0-9]+|[A-Z0-9]+)=*$", 3.6))
 OTHER_BITS = 3.9
+# No pattern here repeats a group, which would take a stack frame a repetition.
 ALLOWED = "|".join((
-    r"^[^0-9]+$", r"^[0-9+/_=-]+$",                                             # words; numbers and dates
+    r"^[0-9+/_=-]+$",                                                           # numbers and dates
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",      # UUID
-    r"(?i)example|sample|dummy|placeholder|xxxx|0123456789|abcdefgh",           # made up for manuals
-    r"^[A-Za-z]+([-_/=+][A-Za-z]*[0-9]{0,4})+$",                                # slugs and paths of words
+    # Made up for manuals; a long random string may hold such letters by chance.
+    r"(?i)^(?=.{0,128}$).*(example|sample|dummy|placeholder|xxxx|0123456789|abcdefgh)",
 ))
+# Slugs and paths are words with up to four digits after some of them; these do not fit in.
+NO_SLUG = r"^[A-Za-z]*[0-9]|[0-9][A-Za-z]|[0-9]{5}"
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -75,39 +79,52 @@ def window_entropy(string: Column, width: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``width`` characters of an ASCII string.
 
     With counts c of the characters in the window, the entropy is log2(width) minus the sum of
-    c * log2(c) over width. The sum changes in two terms a step.
+    c * log2(c) over width. As the window moves on, one character leaves and one enters; the sum
+    changes by their two counts among the characters that stay.
     """
-    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c))
-
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def step(state: Column, code: Column, left: Column) -> Column:
-        at = lambda c: F.get(state["counts"], c)
-        same = code == left
-        change = F.when(same, 0.0).otherwise(
-            weight(at(code) + 1) - weight(at(code))
-            + F.when(left >= 0, weight(at(left) - 1) - weight(at(left))).otherwise(0.0))
-        counts = F.when(same, state["counts"]).otherwise(F.transform(
-            state["counts"], lambda c, i: c + (i == code).cast("int") - (i == left).cast("int")))
-        total = state["sum"] + change
-        full = state["seen"] + 1 >= width
-        return F.struct(counts.alias("counts"), total.alias("sum"), (state["seen"] + 1).alias("seen"),
-                        F.when(full, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    pairs = F.transform(codes, lambda c, i: F.struct(c.alias("code"), F.coalesce(F.get(codes, i - width), F.lit(-1)).alias("left")))
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"),
-                     F.lit(1e9).alias("least"))
-    return F.aggregate(pairs, start, lambda s, p: step(s, p["code"], p["left"]),
-                       lambda s: F.log2(F.lit(float(width))) - s["least"] / width)
+    def gain(stay: Column, code: Column) -> Column:
+        return let(F.size(F.filter(stay, lambda c: c == code)), lambda n: weight(n + 1) - weight(n))
+
+    def lowest(codes: Column) -> Column:
+        changes = F.transform(codes, lambda code, i: let(
+            F.slice(codes, F.greatest(i - width + 2, F.lit(1)), F.least(i, F.lit(width - 1))),
+            lambda stay: gain(stay, code) - F.when(i >= width, gain(stay, F.get(codes, i - width))).otherwise(0.0)))
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("seen"), F.lit(1e9).alias("least"))
+        return F.aggregate(changes, start, lambda s, change: F.struct(
+            (s["sum"] + change).alias("sum"), (s["seen"] + 1).alias("seen"),
+            F.when(s["seen"] + 1 >= width, F.least(s["least"], s["sum"] + change)).otherwise(s["least"]).alias("least")),
+            lambda s: s["least"])
+
+    return F.log2(F.lit(float(width))) - let(F.transform(F.split(string, ""), lambda c: F.ascii(c)), lowest) / width
+
+
+def _worded(string: Column) -> Column:
+    """True for words, slugs and what else is allowed; in words of both cases, capitals are five letters apart or more."""
+    capitals = F.size(F.regexp_extract_all(string, F.lit("[a-z][A-Z]"), F.lit(0)))
+    words = ~string.rlike("[0-9]") & (5 * capitals < F.length(string))
+    slug = string.rlike("[-_/=+]") & string.rlike("[0-9]") & ~string.rlike(NO_SLUG)
+    return words | slug | string.rlike(ALLOWED)
+
+
+def _outside(span: Column, base: Column) -> Column:
+    """The parts of a span that no base span covers, as (start, end)."""
+    def parts(inside: Column) -> Column:
+        starts = F.concat(F.array(span["start"]), running(F.transform(inside, lambda b: b["end"]), F.greatest))
+        ends = F.concat(F.transform(inside, lambda b: b["start"]), F.array(span["end"]))
+        return F.filter(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"))), lambda p: p["start"] < p["end"])
+
+    return let(F.filter(base, lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"])), parts)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``base`` and ``spans`` to the given rows, which need a ``text`` column.
 
     Both are arrays of (start, kind, end), sorted, with kind a position in KINDS and the end
-    exclusive. ``base`` has the matches of PATTERNS, ``spans`` also the high-entropy strings
-    that overlap none of them. Null and empty texts have none.
+    exclusive. ``base`` has the matches of PATTERNS, ``spans`` also the high-entropy strings, or
+    what base spans leave of them. Null and empty texts have none.
     """
     text = F.col("text")
     df = docs.withColumn("text", text_of("text"))
@@ -120,11 +137,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def random(span: Column) -> Column:
         string = span["string"]
         limit = F.coalesce(*[F.when(string.rlike(pattern), bits) for pattern, bits in CLASSES], F.lit(OTHER_BITS))
-        free = ~F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
-        return free & ~string.rlike(ALLOWED) & (window_entropy(string) >= limit)
+        return ~_worded(string) & (window_entropy(string) >= limit)
+
+    def left(span: Column) -> Column:
+        def text_at(part: Column) -> Column:
+            return F.substring(span["string"], part["start"] - span["start"] + 1, part["end"] - part["start"])
+
+        parts = F.filter(_outside(span, F.col("base")), lambda p: ~_worded(text_at(p)))
+        return F.transform(parts, lambda p: F.struct(p["start"], span["kind"].alias("kind"), p["end"]))
 
-    df = df.withColumn("extra", F.transform(F.filter("candidates", random),
-                                            lambda s: F.struct(s["start"], s["kind"], s["end"])))
+    df = df.withColumn("extra", F.flatten(F.transform(F.filter("candidates", random), left)).cast(_SPANS))
     return df.withColumn("spans", F.sort_array(F.concat("base", "extra"))).drop("candidates", "extra")
 
 

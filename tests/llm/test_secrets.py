@@ -95,3 +95,27 @@ def test_random_strings_of_one_case(spark):
         keys = [k for k in keys if not k[0].isalpha()]
         found = find_secrets(spark.createDataFrame(keys, "text string")).filter("size(spans) > 0").count()
         assert found >= 0.97 * len(keys)
+
+
+def test_long_strings_take_seconds(spark):
+    import base64
+    import random
+    import time
+
+    # Made up: a megabyte of random bytes as base64, and a slug of very many parts.
+    embedded = base64.b64encode(random.Random(5).randbytes(750_000)).decode()
+    docs = spark.createDataFrame([(embedded,), ("a" + "-b1" * 100_000,)], "text string")
+    start = time.monotonic()
+    spans = [r[0] for r in S.find_secrets(docs).select(S.written(F.col("spans"))).collect()]
+    assert time.monotonic() - start < 60
+    assert spans[0].endswith(f":{len(embedded)}") and spans[1] == ""
+
+
+def test_random_strings_around_a_base_span_are_found(spark):
+    # Made-up keys: one with a hexadecimal middle, one of letters alone, and names as programs use them.
+    key = RANDOM + "0a1b" * 8 + RANDOM[::-1]
+    letters = "aGkQzXpLmRtVwYcBnDfHsUjEiOqWeRtYxCvZbNmK"
+    texts = [f"see {key} here", f"see {letters} here", "see getElementsByClassNameFromDocument here", "access_token=" + "a1b2c3d4" * 5]
+    out = [r[0] for r in S.mask_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert re.fullmatch(r"see (\[SECRET\])+ here", out[0]) and out[1] == "see [SECRET] here"
+    assert out[2:] == [texts[2], "access_[SECRET]"]
