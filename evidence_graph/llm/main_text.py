@@ -12,6 +12,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,41 +42,79 @@ NAMES = {
     -6.0: "header",
 }
 NAME_SCORES = {name: score for score, names in NAMES.items() for name in names.split()}
+# Inline elements so named are left out of the block around them.
+INLINE_NAMES = set("ad ads advert adverts advertisement sponsor sponsored promo promoted share sharing hidden skip".split())
+# Words that go with the names above in an id. An id with any other word was made from a heading.
+ID_WORDS = set("site page left right top bottom primary secondary box wrapper wrap container section area list form bar block "
+               "inner outer panel column col row global local user id js the for".split())
+# A class that begins so tells what is around or missing ("has-sidebar", "no-comments").
+ABOUT_OTHERS = re.compile(r"^(has|no|with|without|not)[-_]", re.I)
 TEXT_ELEMENTS = {"p": 1.0, "h1": 1.0, "h2": 0.5, "h3": 0.5, "blockquote": 1.0, "pre": 1.0, "figcaption": 0.5, "li": -0.5}
 NEIGHBOUR, SIBLING = 0.6, 0.6
 
 
-def _names(attributes: list[tuple[str, str | None]]) -> set[str]:
+def _words(name: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - {""}
+
+
+def _names(tag: str, attributes: list[tuple[str, str | None]]) -> set[str]:
     found = set()
     for key, value in attributes:
-        if key in ("class", "id", "role") and value:
-            found |= set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
+        if key in ("class", "role") and value:
+            found |= set().union(*(_words(c) for c in value.split() if not ABOUT_OTHERS.match(c)))
+        elif key == "id" and value and not re.fullmatch("h[1-6]", tag) and not ABOUT_OTHERS.match(value):
+            words = _words(value)
+            found |= words if words <= NAME_SCORES.keys() | ID_WORDS else set()
         elif key == "hidden" or (key == "aria-hidden" and value == "true") or (
                 key == "style" and re.search(r"display\s*:\s*none", value or "", re.I)):
             found.add("hidden")
     return found
 
 
+class _Element(NamedTuple):
+    """An open element. ``score`` counts all elements around a text, ``own`` only those from ``article`` on."""
+
+    tag: str = ""
+    score: float = 0.0
+    own: float = 0.0
+    number: int = 0
+    article: int = 0        # the outermost article or main around it, 0 if there is none
+    firm: bool = False      # boilerplate by an element or hidden, not just by a name
+    skipped: bool = False
+
+
+class _Block(NamedTuple):
+    text: str
+    score: float
+    own: float
+    links: float
+    parent: int
+    article: int
+
+
+def _combined(around: float, own: float) -> float:
+    """What is said of inner elements counts more: boilerplate stays so, content is said once."""
+    return min(around, own) if own < 0 or around < 0 else max(around, own)
+
+
 class _Blocks(HTMLParser):
-    """Collects text blocks as (text, score of the elements around it, link share, parent)."""
+    """Collects the text blocks of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, score of everything inside, whether an article or main is open, number,
-        # and whether it is boilerplate by an element or hidden, not just by a name.
-        self.open: list[tuple[str, float, bool, int, bool]] = []
-        self.found = False
-        self.blocks: list[tuple[str, float, float, int]] = []
+        self.open: list[_Element] = []
+        self.blocks: list[_Block] = []
         self.text: list[str] = []
         self.linked = self.skipped = self.links = self.count = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            holders = [e for e in self.open if e[0] not in INLINE]
-            tag, score, _, number, _ = holders[-1] if holders else ("", 0.0, False, 0, False)
-            parent = holders[-2][3] if len(holders) > 1 and tag in TEXT_ELEMENTS else number
-            self.blocks.append((text, score + TEXT_ELEMENTS.get(tag, 0.0), min(1.0, self.linked / len(text)), parent))
+            holders = [e for e in self.open if e.tag not in INLINE] or [_Element()]
+            e = holders[-1]
+            parent = holders[-2].number if len(holders) > 1 and e.tag in TEXT_ELEMENTS else e.number
+            more = TEXT_ELEMENTS.get(e.tag, 0.0)
+            self.blocks.append(_Block(text, e.score + more, e.own + more, min(1.0, self.linked / len(text)), parent, e.article))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,28 +124,25 @@ class _Blocks(HTMLParser):
             return
         if tag == "body":
             self.close({"head"})
-        if tag in SKIPPED:
-            self.skipped += 1
-        elif tag not in INLINE:
+        names = _names(tag, attrs) if tag not in ("html", "body") else set()
+        skipped = tag in SKIPPED or (tag in INLINE and bool(names & INLINE_NAMES))
+        if not skipped and not self.skipped and tag not in INLINE:
             self.flush()
             self.close({"p"} | CLOSES.get(tag, set()), {"table", "ul", "ol", "dl", "div", "section", "article", "main", "aside", "nav"})
-        score, inside, _, firm = self.open[-1][1:] if self.open else (0.0, False, 0, False)
+        around = self.open[-1] if self.open else _Element()
         # An article's own header holds its title.
-        own = 0.0 if tag == "header" and inside else ELEMENTS.get(tag, 0.0)
-        firm = firm or own < 0
-        if tag not in ("html", "body"):
-            firm = firm or "hidden" in _names(attrs)
-            named = [NAME_SCORES[n] for n in _names(attrs) if n in NAME_SCORES and not (n == "header" and inside)]
-            own = min([own, *named]) if min([own, *named]) < 0 else max([own, *named])
-        if tag in ("article", "main") and own >= 0 and not self.found and not firm:
-            # What holds the page's first article is its layout, whatever it is named ("has-sidebar").
-            self.open = [(t, max(s, 0.0), *rest) for t, s, *rest in self.open]
-            score, self.found = max(score, 0.0), True
-        # What is said of inner elements counts more: boilerplate stays so, content is said once.
-        total = min(score, own) if own < 0 or score < 0 else max(score, own)
+        titled = bool(around.article)
+        said = 0.0 if tag == "header" and titled else ELEMENTS.get(tag, 0.0)
+        firm = around.firm or said < 0 or "hidden" in names
+        named = [NAME_SCORES[n] for n in names if n in NAME_SCORES and not (n == "header" and titled)]
+        said = min([said, *named]) if min([said, *named]) < 0 else max([said, *named])
         self.count += 1
+        begins = tag in ("article", "main") and not around.article
+        score = _combined(around.score, said)
+        own = score if firm or not (begins or around.article) else said if begins else _combined(around.own, said)
+        self.skipped += skipped
         self.links += tag == "a"
-        self.open.append((tag, total, inside or tag in ("article", "main"), self.count, firm))
+        self.open.append(_Element(tag, score, own, self.count, self.count if begins else around.article, firm, skipped))
 
     def close(self, tags: set[str] | None = None, within: set[str] = frozenset()) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` lies further in."""
@@ -115,20 +151,24 @@ class _Blocks(HTMLParser):
             self.flush()
             return
         for k in range(len(self.open) - 1, -1, -1):
-            tag = self.open[k][0]
-            if tag in tags:
-                for gone, *_ in self.open[k:]:
-                    self.skipped -= gone in SKIPPED
-                    self.links -= gone == "a"
+            if self.open[k].tag in tags:
+                for gone in self.open[k:]:
+                    self.skipped -= gone.skipped
+                    self.links -= gone.tag == "a"
                 del self.open[k:]
                 return
-            if tag in within:
+            if self.open[k].tag in within:
                 return
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings and formulas can be closed this way; other elements stay open.
+        if tag not in ("svg", "math"):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.skipped and tag not in SKIPPED:
+            self.close({tag}, SKIPPED)
+            return
         if tag not in INLINE and tag not in SKIPPED:
             self.flush()
         self.close({tag})
@@ -139,6 +179,24 @@ class _Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
+def _scored(blocks: list[_Block]) -> list[float]:
+    """Log-odds of content by the elements around each block.
+
+    What holds the page's main article is its layout, whatever it is named. That is the longest
+    article, if it has more than twice the text of the longest one with no such name around it.
+    """
+    size: dict[int, int] = {}
+    plain: set[int] = set()
+    for b in blocks:
+        if b.article and b.own >= 0:
+            size[b.article] = size.get(b.article, 0) + len(b.text)
+            if b.score >= 0:
+                plain.add(b.article)
+    main = max(size, key=size.__getitem__, default=0)
+    forgiven = size.get(main, 0) > 2 * max((size[a] for a in plain if a != main), default=0)
+    return [b.own if forgiven and b.article == main else b.score for b in blocks]
+
+
 def text_score(text: str, links: float) -> float:
     """Log-odds of content from a block's length, sentence marks and share of link text."""
     words = text.count(" ") + 1
@@ -209,12 +267,12 @@ def main_text(html: str | None) -> str:
     parser.close()
     blocks = parser.blocks
     links, last = [(i, i + 1, NEIGHBOUR) for i in range(len(blocks) - 1)], {}
-    for i, (_, _, _, parent) in enumerate(blocks):
-        if parent in last:
-            links.append((last[parent], i, SIBLING))
-        last[parent] = i
-    content = minimum_cut([score + text_score(text, share) for text, score, share, _ in blocks], links)
-    return " ".join(b[0] for b, keep in zip(blocks, content) if keep)
+    for i, b in enumerate(blocks):
+        if b.parent in last:
+            links.append((last[b.parent], i, SIBLING))
+        last[b.parent] = i
+    content = minimum_cut([score + text_score(b.text, b.links) for score, b in zip(_scored(blocks), blocks)], links)
+    return " ".join(b.text for b, keep in zip(blocks, content) if keep)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
