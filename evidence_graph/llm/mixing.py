@@ -4,9 +4,9 @@ Word targets per source come from weights, with a limit on repetition. The mix i
 out in blocks by the Sainte-Laguë method: the next block goes to the party with the highest
 quotient votes / (2 * blocks so far + 1). That is the same as giving every party votes /
 divisor blocks, rounded, for the one divisor at which the blocks add up, so no list of
-quotients is needed. The parties are shards, each a random part of one source; a large source
-has many, so no task holds a whole source. Inside a shard, blocks are picked by a seeded
-permutation.
+quotients is needed. The parties are the sources. A source's blocks are spread over its shards,
+random parts of it, in proportion to their size; a large source has many, so no task holds a whole
+source. Inside a shard, blocks are picked by a seeded permutation.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from evidence_graph.llm.common import read, saved, small_side, text_of, words
 
 WEIGHTS = (5, 2, 1)
 _PRIME = 2_147_483_647
+# Shards that one task adds up.
+_GROUP = 10_000
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, repeats: int = 2, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -65,6 +67,22 @@ def block_divisor(targets: DataFrame, block_words: int) -> DataFrame:
     return targets.withColumn("divisor", one.select(found).scalar())
 
 
+def shard_quotas(shards: DataFrame) -> DataFrame:
+    """Spread each source's ``seats`` over its shards, so that the shares add up to it exactly.
+
+    Takes rows of (key, shard, shard_size, source_size, seats) and returns (key, shard, shard_size,
+    quota). With the shards in a row, each gets the seats that are rounded in between its two ends.
+    """
+    shards = shards.withColumn("group", F.floor(F.col("shard") / _GROUP))
+    groups = shards.groupBy("key", "group").agg(F.sum("shard_size").alias("size"))
+    earlier = Window.partitionBy("key").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select("key", "group", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    stop = F.col("before") + F.sum("shard_size").over(Window.partitionBy("key", "group").orderBy("shard"))
+    seats_at = lambda word: F.floor(F.col("seats") * (word / F.greatest("source_size", F.lit(1))) + 0.5)
+    return shards.join(groups, ["key", "group"]).withColumn("stop", stop).select(
+        "key", "shard", "shard_size", (seats_at(F.col("stop")) - seats_at(F.col("stop") - F.col("shard_size"))).alias("quota"))
+
+
 def mix(sizes: DataFrame, share: float = 1.5, repeats: int = 2, weights: tuple[int, ...] = WEIGHTS,
         block_words: int = 64, shard_words: int = 32_768, seed: int = 7) -> DataFrame:
     """Words that the mix takes from each document, from (doc_id, source, size) rows.
@@ -74,18 +92,19 @@ def mix(sizes: DataFrame, share: float = 1.5, repeats: int = 2, weights: tuple[i
     mix. Documents without words give none; a null source is a source of its own.
     """
     plan = block_divisor(source_targets(sizes, share, repeats, weights), block_words)
+    plan = plan.withColumn("seats", F.floor(F.col("target") / F.col("divisor") + 0.5))
     plan = small_side(plan.withColumnRenamed("source", "of"), "mix-plan")
     d = sizes.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words))
     d = d.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), shards))
+    d = d.withColumn("key", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
+    quotas = shard_quotas(d.groupBy("key", "shard", "source_size", "seats").agg(F.sum("size").alias("shard_size")))
+    d = d.join(small_side(quotas, "mix-quotas"), ["key", "shard"])
     # A shard's words lie in a seeded order; blocks are cut from that line.
-    shard = Window.partitionBy("source", "shard")
-    line = shard.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size")
+    line = Window.partitionBy("key", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size")
     d = d.withColumn("stop", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
-    d = d.withColumn("shard_size", F.sum("size").over(shard))
     d = d.withColumn("blocks", F.greatest(F.lit(1), F.round(F.col("shard_size") / F.col("divisor"))).cast("long"))
-    votes = F.when(F.col("source_size") > 0, F.col("target") * F.col("shard_size") / F.col("source_size")).otherwise(0.0)
-    d = d.withColumn("quota", F.least(repeats * F.col("blocks"), F.floor(votes / F.col("divisor") + 0.5)))
+    d = d.withColumn("quota", F.least(repeats * F.col("blocks"), F.col("quota")))
     d = d.withColumn("whole", F.floor(F.col("quota") / F.col("blocks"))).withColumn("part", F.col("quota") % F.col("blocks"))
     # The document covers the words [start, stop) of the line, and these blocks.
     d = d.withColumn("start", F.col("stop") - F.col("size"))

@@ -73,3 +73,14 @@ def test_odd_documents(spark):
     assert again.columns == [*docs.columns, "_taken_id", "taken_words"] and {r._taken_id for r in again.collect()} == {"own"}
     assert M.mix(M.word_sizes(docs.filter("false"))).count() == 0
     assert M.mixed_documents(docs.filter("doc_id < 3")).count() == 0
+
+
+def test_no_source_is_left_out(spark):
+    # One large source among 20,000 small ones has a target far below its size.
+    small = spark.range(20_000).select("id", F.format_string("s%05d", "id").alias("source"), F.lit(500).cast("long").alias("size"))
+    large = spark.range(20_000, 26_000).select("id", F.lit("a"), F.lit(500).cast("long"))
+    rows = M.mix(small.union(large).withColumnRenamed("id", "doc_id")).groupBy("source").agg(
+        F.first("target").alias("target"), F.sum("taken").alias("taken"))
+    assert rows.count() == 20_001
+    off = rows.filter(F.abs(F.col("taken") - F.col("target")) > 96).collect()
+    assert not off
