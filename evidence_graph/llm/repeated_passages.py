@@ -34,6 +34,8 @@ from evidence_graph.llm.shingles import batches, mix, shingles, text_words
 WIDTH = 5
 ORDERS = 4
 GRID = 64
+# Text that a task works on at once.
+CHARACTERS = 1 << 20
 # A key that ``FREQUENT`` documents of a ``SAMPLE`` share have is spread over ``SPREAD`` groups.
 SAMPLE, FREQUENT, SPREAD = 0.01, 100, 64
 # Up to so many intervals are broadcast to the texts; more are joined by shuffle.
@@ -73,7 +75,7 @@ def compact_windows(ranks: np.ndarray, bounds: np.ndarray, least: int) -> np.nda
 def _pivots(least: int):
     """(key, doc_id, at) of the windows; the key is the least shingle."""
     def pivots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches(frames):
+        for frame in batches(frames, CHARACTERS):
             s, bounds = shingles(*text_words(frame["text"]), WIDTH)
             at = np.unique(np.concatenate([compact_windows(mix(s + np.uint64(k + 1)), bounds, least) for k in range(ORDERS)]))
             doc = np.searchsorted(bounds, at, side="right") - 1
@@ -83,7 +85,7 @@ def _pivots(least: int):
 
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The shingles of each wanted interval of a text; 32 bits tell those of two intervals apart."""
-    for frame in batches(frames):
+    for frame in batches(frames, CHARACTERS):
         s, bounds = shingles(*text_words(frame["text"]), WIDTH)
         s, rows = s.astype(np.uint32), []
         for doc, wanted, b, e in zip(frame["doc_id"], frame["wanted"], bounds[:-1], bounds[1:]):
@@ -91,6 +93,17 @@ def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", *_INTERVAL, "part"])
 
 
+def _in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array; for short arrays much faster than ``np.isin``."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(ordered.searchsorted(values), len(ordered) - 1)] == values
+
+
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def common_run(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> tuple[int, int, int, int, float] | None:
     """A long run of ``a`` with a similar counterpart in ``b``, as (start, end, start, end, Jaccard).
 
@@ -99,9 +112,10 @@ def common_run(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> t
     the least share is tried first, for the longest run, and then higher ones. If none is similar
     enough, the last one tried is returned; None if no run has ``least`` shingles.
     """
-    shared, run = np.isin(a, b), None
-    for share in np.linspace(similarity, 1, 6):
-        if shared.sum() < share * least:
+    shared, run = _in(a, np.sort(b)), None
+    total = int(shared.sum())
+    for share in (similarity + (1 - similarity) * k / 5 for k in range(6)):
+        if total < share * least:
             break
         # The share in a[i:j] is high enough where the running excess at j is not below that at i.
         excess = np.concatenate([[0.0], np.cumsum(shared - share)]) + 1e-9 * np.arange(len(a) + 1)
@@ -113,13 +127,13 @@ def common_run(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> t
         if not len(inside) or inside[-1] + 1 - inside[0] < least:
             break
         low, high = int(inside[0]), int(inside[-1]) + 1
-        there = np.flatnonzero(np.isin(b, a[low:high]))
+        there = np.flatnonzero(_in(b, np.sort(a[low:high])))
         # A shingle of the run may also stand far from the rest; the counterpart is the densest stretch.
         count = np.searchsorted(there, there + int((high - low) / similarity)) - np.arange(len(there))
         first = int(np.argmax(count))
         b_low, b_high = int(there[first]), int(there[first + count[first] - 1]) + 1
-        x, y = np.unique(a[low:high]), np.unique(b[b_low:b_high])
-        both = len(np.intersect1d(x, y, assume_unique=True))
+        x, y = _distinct(np.sort(a[low:high])), _distinct(np.sort(b[b_low:b_high]))
+        both = int(_in(x, y).sum())
         run = low, high, b_low, b_high, both / (len(x) + len(y) - both)
         if run[4] >= similarity:
             break
@@ -142,10 +156,10 @@ def common_runs(a: np.ndarray, b: np.ndarray, least: int, similarity: float) ->
 
 def _refined(key: int, at: int, of_at: int, a: np.ndarray, b: np.ndarray, least: int) -> list[int]:
     """Keys of a window that also stand for its nearest shingle, before and after, that the other window lacks."""
-    other = b[max(0, of_at - least + 1):of_at + least]
+    other = np.sort(b[max(0, of_at - least + 1):of_at + least])
     keys = []
     for side in (a[max(0, at - least + 1):at][::-1], a[at + 1:at + least]):
-        differs = np.flatnonzero(~np.isin(side, other))
+        differs = np.flatnonzero(~_in(side, other))
         if len(differs):
             # A sum, so that the order in which shingles were added does not matter.
             keys.append(np.int64(key) + mix(side[differs[:1]].astype(np.uint64) + np.uint64(1)).view(np.int64))
