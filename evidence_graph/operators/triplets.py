@@ -18,7 +18,9 @@ that can win.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from evidence_graph.functions.evidence import (
@@ -195,22 +197,38 @@ def pheno_term_triplets(rows: DataFrame) -> DataFrame:
 LATE_SELF_LOOPS = (EXPOSURE.rank,)
 
 
-def raw_relations(annotated: DataFrame, self_loop_after_keep_first: tuple[int, ...] = LATE_SELF_LOOPS) -> DataFrame:
+def raw_relations(annotated: DataFrame, self_loop_after_keep_first: tuple[int, ...] = LATE_SELF_LOOPS,
+                  carried: Sequence[str] = ("head", "predicate", "tail")) -> DataFrame:
     """One row per raw relation of a feed: its distinct ``lines``, and the ``first`` of them.
 
     ``cleaned`` tells whether the lines pass the feed's cleaning rules; all lines that do not are
-    one row per feed, counted map-side. ``first`` holds the flags and the triplet of the
-    line that the keep-first step keeps.
+    one row per feed, counted map-side. ``first`` holds the flags and the ``carried`` columns of
+    the line that the keep-first step keeps.
     """
     passes = (~F.col("missing_head") & ~F.col("missing_tail")
               & (F.col("source_rank").isin(*self_loop_after_keep_first) | ~F.col("self_loop")))
     lines = annotated.dropDuplicates(["source_rank", *LINE_KEY]).withColumn("cleaned", F.coalesce(passes, F.lit(False)))
     return lines.groupBy("source", "source_rank", "cleaned", *[F.when(F.col("cleaned"), F.col(k)).alias(k) for k in KEY_COLUMNS]).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.min(F.struct(*FILE_ORDER, "self_loop", "invalid", "head", "predicate", "tail")).alias("first"),
+        F.min(F.struct(*FILE_ORDER, "self_loop", "invalid", *carried)).alias("first"),
     ).drop(*KEY_COLUMNS)
 
 
+def counted_triplets(annotated: DataFrame, counts: Observation) -> DataFrame:
+    """The triplets of one feed; running them also fills ``counts``.
+
+    ``counts.get`` then has the lines loaded, the lines cleaned (kept by the keep-first step), and
+    of these the triplets produced and the lines skipped as invalid. Nothing is computed twice.
+    """
+    relations = raw_relations(annotated, carried=[c for c in TRIPLET_COLUMNS if c not in FILE_ORDER])
+    whole = F.col("cleaned") & ~F.coalesce("first.self_loop", F.lit(False))
+    produced, skipped = whole & F.col("first.invalid").isNull(), whole & F.col("first.invalid").isNotNull()
+    seen = relations.observe(
+        counts, F.coalesce(F.sum("lines"), F.lit(0)).alias("loaded"), F.count_if("cleaned").alias("cleaned"),
+        F.count_if(produced).alias("produced"), F.count_if(skipped).alias("skipped"))
+    return seen.filter(produced).select("first.*").select(*TRIPLET_COLUMNS)
+
+
 def classify_lines(annotated: DataFrame, self_loop_after_keep_first: tuple[int, ...] = LATE_SELF_LOOPS) -> DataFrame:
     """Every distinct data line with ``reason``: why it yields no triplet, or null.
 

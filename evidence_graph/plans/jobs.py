@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evidence_graph.operators import analytics as A
@@ -27,6 +27,7 @@ from evidence_graph.operators.triplets import (
     TRIPLET_COLUMNS,
     candidates,
     classify_lines,
+    counted_triplets,
     feed_triplets,
     raw_relations,
 )
@@ -73,21 +74,22 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- triplets ----------------------------------------------------------------------------
 
-def _feed_triplets(spark: SparkSession, tables_dir: str, feed: S.Feed) -> DataFrame:
-    rows = S.feed_rows(spark, tables_dir, feed)
-    return feed_triplets(ANNOTATORS[feed.source](rows)).select(*TRIPLET_COLUMNS)
+def _feed_triplets(spark: SparkSession, tables_dir: str, feed: S.Feed, counts: Observation | None) -> DataFrame:
+    """One feed's triplets; with ``counts``, running them also counts lines loaded, cleaned, produced and skipped."""
+    annotated = ANNOTATORS[feed.source](S.feed_rows(spark, tables_dir, feed))
+    return feed_triplets(annotated).select(*TRIPLET_COLUMNS) if counts is None else counted_triplets(annotated, counts)
 
 
-def chem_disease_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_triplets(spark, tables_dir, S.CHEM_DISEASE)
+def chem_disease_triplets(spark: SparkSession, tables_dir: str, counts: Observation | None = None) -> DataFrame:
+    return _feed_triplets(spark, tables_dir, S.CHEM_DISEASE, counts)
 
 
-def exposure_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_triplets(spark, tables_dir, S.EXPOSURE)
+def exposure_triplets(spark: SparkSession, tables_dir: str, counts: Observation | None = None) -> DataFrame:
+    return _feed_triplets(spark, tables_dir, S.EXPOSURE, counts)
 
 
-def pheno_term_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_triplets(spark, tables_dir, S.PHENO_TERM)
+def pheno_term_triplets(spark: SparkSession, tables_dir: str, counts: Observation | None = None) -> DataFrame:
+    return _feed_triplets(spark, tables_dir, S.PHENO_TERM, counts)
 
 
 def unified_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
