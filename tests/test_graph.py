@@ -154,3 +154,15 @@ def test_shared_pairs_match_brute_force(spark, data_root):
     for block in (512, len(keys) // 4):
         rows = A.shared_outcome_chemical_pairs(nodes, edges, block=block).collect()
         assert len(rows) == len(expected) and {(r[0], r[1]): r[2] for r in rows} == expected
+
+
+def test_chemicals_are_copied_a_bounded_number_of_times(spark):
+    # Made-up graph: 60 chemicals, each linked to every disease whose number its own divides.
+    nodes = spark.createDataFrame([(f"D{d}", f"disease {d}", "Disease") for d in range(60)], "ontology_id string, name string, node_type string")
+    reach = {f"C{c}": {f"D{d}" for d in range(0, 60, c)} for c in range(1, 61)}
+    edges = spark.createDataFrame([(c, d) for c, ds in reach.items() for d in ds], "src string, dst string")
+    pairs = A.shared_outcome_chemical_pairs(nodes, edges, block=1)
+    # 24 blocks at most, so 300 meetings of two blocks, however small a block should be.
+    assert pairs.rdd.getNumPartitions() <= 300
+    assert {(r[0], r[1]): r[2] for r in pairs.collect()} == {
+        (a, b): len(reach[a] & reach[b]) for a in reach for b in reach if a < b and len(reach[a] & reach[b]) >= 3}
