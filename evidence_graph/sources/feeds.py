@@ -125,6 +125,13 @@ def parse_csv_lines(lines: DataFrame, columns: tuple[str, ...], line_col: str =
     )
 
 
+def line_blocks(lines: DataFrame, *by: str) -> DataFrame:
+    """Which lines there are, per ``by`` and file, as bitmaps of 32,768 consecutive line numbers each."""
+    line = F.col("line_no").cast("bigint")
+    return lines.groupBy(*by, "file_name", F.bitmap_bucket_number(line).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(line)).alias("lines"), F.count(F.lit(1)).alias("rows"))
+
+
 def scan_rows(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Typed feed table: one row per (file_name, line_no), NA tokens turned into nulls."""
     return rows.dropDuplicates(LINE_KEY).select(

@@ -2,20 +2,18 @@
 
 Landed tables are read as file streams. Every query keeps its progress in a checkpoint
 folder under the session's shared folder (or one given), so a stopped query restarts from
-saved progress, and every sink is idempotent per micro-batch:
-
-* :func:`landing_counts_stream` — streaming deduplication of lines and a count per
-  (source, landing hour); the complete result is written as a snapshot per batch and the
-  latest snapshot is the current table.
-* :func:`unified_triplets_stream` — the cross-feed keep-first as a streaming aggregation
-  (least ``(source_rank, file_name, line_no)`` per unified key). A late file of an older
-  release carries a smaller file order and so replaces earlier winners; replays change
-  nothing because the least element is idempotent. Each batch's changed keys are appended
-  to a change log (one folder per batch id, written at most once); the current table is
-  the latest entry per key.
-* :func:`graph_merge_stream` — an insert-only merge per micro-batch into a graph store:
-  nodes first, then edges, each an anti-join against what is stored, so an edge keeps the
-  evidence of its first arrival and a replayed batch adds nothing.
+saved progress, and every sink is idempotent per micro-batch.
+
+The feed and graph streams keep no state between batches. Each batch is reduced by itself and
+written once, to a folder of its own; the current table is what these folders give together. So a
+batch costs the same however much came before it, and late or repeated lines need no special care:
+
+* :func:`stream_landing_counts` — the landed line numbers per file and landing hour as bitmaps,
+  which merge without counting a line twice.
+* :func:`stream_unified_triplets` — the first candidate line per unified key. A late file of an
+  older release comes earlier in file order and so replaces earlier winners.
+* :func:`stream_graph_merge` — insertions into a graph, nodes before edges; of equal keys the
+  first arrival counts, and keys of the graph as it was are never changed.
 * :func:`stream_answer_questions` — questions and completions are landed as they arrive; a
   question waits until it has a completion and is then answered once. Answers are appended to
   a store keyed by question, so a restart never calls the model again for an answered question.
@@ -40,19 +38,24 @@ from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, candi
 from evidence_graph.plans.inputs import loaded_graph
 from evidence_graph.plans.load import LayeredGraph
 from evidence_graph.session import committed, has_data_files, run_dir
-from evidence_graph.sources.feeds import FEEDS, Feed, is_data_line, parse_csv_lines
+from evidence_graph.sources.feeds import FEEDS, Feed, is_data_line, line_blocks, parse_csv_lines
 
 UNIFIED_KEY = ["_uh", "predicate", "_ut"]
+# Input files that one micro-batch takes from a table, in bytes.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, tables_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A landed table read as a file stream, with the schema of its current files."""
+def read_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A landed table read as a file stream, with the schema of its current files.
+
+    Batches are cut by size, so that a backlog of many small files does not become as many batches.
+    """
     path = os.path.join(tables_dir, f"{table}.parquet")
     schema = spark.read.parquet(path).schema
     # A one-character class makes the path a pattern, which the file stream source accepts
     # for a single file as well as for a folder of files.
     pattern = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
@@ -92,33 +95,28 @@ def _run(query_writer, checkpoint: str) -> None:
 
 # --- landing counts ----------------------------------------------------------------------
 
-def landing_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct data lines per (source, landing hour), as a streaming aggregation."""
+def landed_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data lines of all three feeds as one stream, each with its file and landing hour."""
     out = None
     for feed in FEEDS:
         df = read_stream(spark, tables_dir, feed.table)
         data = is_data_line("line") if feed.lands_as_lines else F.lit(True)
-        s = df.filter(data).select(F.lit(feed.source).alias("source"), "file_name", "line_no", "ingested_at")
+        s = df.filter(data).select(F.lit(feed.source).alias("source"), "file_name", F.date_trunc("hour", "ingested_at").alias("hour"), "line_no")
         out = s if out is None else out.unionByName(s)
-    return (
-        out.dropDuplicates(["source", "file_name", "line_no"])
-        .groupBy("source", F.date_trunc("hour", "ingested_at").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    return out
 
 
 def stream_landing_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct data lines per (source, landing hour)."""
     work = work_dir or run_dir(spark, "landing-counts")
-    table = os.path.join(work, "counts")
+    table = os.path.join(work, "lines")
 
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, table, batch_id)
+    def append_lines(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(line_blocks(batch, "source", "hour"), table, batch_id)
 
-    _run(landing_counts_stream(spark, tables_dir).writeStream.outputMode("complete").foreachBatch(snapshot),
-         os.path.join(work, "checkpoint"))
-    snapshots = spark.read.parquet(table)
-    latest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.filter(F.col("batch_id") == latest).select("source", "hour", F.col("lines").cast("bigint"))
+    _run(landed_lines_stream(spark, tables_dir).writeStream.foreachBatch(append_lines), os.path.join(work, "checkpoint"))
+    blocks = spark.read.parquet(table).groupBy("source", "hour", "file_name", "block").agg(F.bitmap_or_agg("lines").alias("lines"))
+    return blocks.groupBy("source", "hour").agg(F.sum(F.bitmap_count("lines")).cast("bigint").alias("lines"))
 
 
 # --- unified triplets --------------------------------------------------------------------

@@ -89,3 +89,19 @@ def test_question_waits_for_its_completion(spark, workdir):
     late = spark.createDataFrame([(2, 1, now, "m", '{"tail_contains": "alopecia"}')], spark.read.parquet(path).schema)
     late.coalesce(1).write.mode("append").parquet(path)
     assert run() == {1: (1, True), 2: (1, True)}
+
+
+def _append_chem(spark, folder, rows):
+    path = os.path.join(folder, "chem_disease_rows.parquet")
+    spark.createDataFrame(rows, spark.read.parquet(path).schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_many_small_files_are_one_batch(spark, workdir):
+    # Made-up lines: four files of one line each.
+    folder, work = os.path.join(workdir, "in"), os.path.join(workdir, "work")
+    lines = [chem_disease_rows([("Lead", "C1", f"Disease {i}", f"D{i}", None, "1")], start=i) for i in range(4)]
+    write_tables(spark, folder, chem=lines[0], exposure=[], pheno=[])
+    for rows in lines[1:]:
+        _append_chem(spark, folder, rows)
+    assert [r["lines"] for r in streams.stream_landing_counts(spark, folder, work).collect()] == [4]
+    assert os.listdir(os.path.join(work, "checkpoint", "commits")).count("1") == 0
