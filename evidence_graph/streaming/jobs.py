@@ -30,17 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evidence_graph.functions.evidence import node_key
-from evidence_graph.functions.text import lower
 from evidence_graph.operators import graph as G
 from evidence_graph.operators import qa as Q
 from evidence_graph.operators.dedup import keep_first
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, candidates
+from evidence_graph.operators.unify import unify
 from evidence_graph.plans.inputs import loaded_graph
 from evidence_graph.plans.load import LayeredGraph
 from evidence_graph.session import committed, has_data_files, run_dir
 from evidence_graph.sources.feeds import FEEDS, Feed, is_data_line, line_blocks, parse_csv_lines
 
-UNIFIED_KEY = ["_uh", "predicate", "_ut"]
 # Input files that one micro-batch takes from a table, in bytes.
 BATCH_BYTES = 1 << 30
 
@@ -121,29 +120,15 @@ def stream_landing_counts(spark: SparkSession, tables_dir: str, work_dir: str |
 
 # --- unified triplets --------------------------------------------------------------------
 
-def unified_triplets_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current winner per unified key, as a streaming aggregation (update mode)."""
-    c = candidate_stream(spark, tables_dir).withColumn("_uh", lower("head")).withColumn("_ut", lower("tail"))
-    payload = [x for x in TRIPLET_COLUMNS if x not in ("file_name", "line_no", "predicate")]
-    best = F.min(F.struct("source_rank", "file_name", "line_no", *payload)).alias("_w")
-    return c.groupBy(*UNIFIED_KEY).agg(best)
-
-
 def stream_unified_triplets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or run_dir(spark, "unified")
-    log_path = os.path.join(work, "changes")
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, log_path, batch_id)
-
-    _run(unified_triplets_stream(spark, tables_dir).writeStream.outputMode("update").foreachBatch(append_changes),
-         os.path.join(work, "checkpoint"))
-    latest = keep_first(spark.read.parquet(log_path), UNIFIED_KEY, [F.col("batch_id").desc()])
-    return latest.select(
-        F.col("_w.file_name").alias("file_name"), F.col("_w.line_no").alias("line_no"),
-        *[F.col("_w." + c).alias(c) if c != "predicate" else F.col("predicate")
-          for c in TRIPLET_COLUMNS if c not in ("file_name", "line_no")],
-    )
+    table = os.path.join(work, "winners")
+
+    def append_winners(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(unify(batch.drop("ingested_at")), table, batch_id)
+
+    _run(candidate_stream(spark, tables_dir).writeStream.foreachBatch(append_winners), os.path.join(work, "checkpoint"))
+    return unify(spark.read.parquet(table)).select(*TRIPLET_COLUMNS)
 
 
 # --- graph merge -------------------------------------------------------------------------

@@ -105,3 +105,14 @@ def test_many_small_files_are_one_batch(spark, workdir):
         _append_chem(spark, folder, rows)
     assert [r["lines"] for r in streams.stream_landing_counts(spark, folder, work).collect()] == [4]
     assert os.listdir(os.path.join(work, "checkpoint", "commits")).count("1") == 0
+
+
+def test_winners_of_several_batches_are_unified(spark, workdir, monkeypatch):
+    # Made-up lines; with so small a batch size each file is a batch of its own.
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    folder, work = os.path.join(workdir, "in"), os.path.join(workdir, "work")
+    write_tables(spark, folder, chem=chem_disease_rows([("LEAD", "C1", "Alopecia", "D1", None, "2")], start=2), exposure=[], pheno=[])
+    _append_chem(spark, folder, chem_disease_rows([("Lead", "C1", "alopecia", "D1", None, "1")], start=1))
+    assert [(r["head"], r["line_no"]) for r in streams.stream_unified_triplets(spark, folder, work).collect()] == [("Lead", 1)]
+    # Each batch wrote its own winners and kept no state.
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
