@@ -36,7 +36,7 @@ from evidence_graph.operators.dedup import keep_first
 from evidence_graph.operators.triplets import ANNOTATORS, TRIPLET_COLUMNS, candidates
 from evidence_graph.operators.unify import unify
 from evidence_graph.plans.inputs import loaded_graph
-from evidence_graph.plans.load import LayeredGraph
+from evidence_graph.plans.load import ARRIVAL_ORDER, LayeredGraph
 from evidence_graph.session import committed, has_data_files, run_dir
 from evidence_graph.sources.feeds import FEEDS, Feed, is_data_line, line_blocks, parse_csv_lines
 
@@ -133,11 +133,8 @@ def stream_unified_triplets(spark: SparkSession, tables_dir: str, work_dir: str
 
 # --- graph merge -------------------------------------------------------------------------
 
-ARRIVAL_ORDER = ["ingested_at", "source_rank", "file_name", "line_no"]
-
-
-def merge_batch_into(store: LayeredGraph, batch: DataFrame) -> None:
-    """Insert-only merge of one batch of candidate triplets: new nodes, then new edges.
+def merge_batch_into(store: LayeredGraph, batch: DataFrame, batch_id: int) -> None:
+    """Insert one batch of candidate triplets: its nodes, then its edges.
 
     Within the batch the first arrival wins (landing time, feed precedence, file order).
     """
@@ -150,14 +147,12 @@ def merge_batch_into(store: LayeredGraph, batch: DataFrame) -> None:
                      F.col("tail_type").alias("node_type"), F.lit(1).alias("end")),
         )),
     )
-    first_nodes = keep_first(endpoint_rows, ["ontology_id"], ARRIVAL_ORDER + ["end"]).select(*G.NODE_COLUMNS)
-    store.append_nodes(G.new_nodes(first_nodes, store.nodes()))
+    write_batch_once(keep_first(endpoint_rows, ["ontology_id"], ARRIVAL_ORDER + ["end"]), store.nodes_path, batch_id)
     edge_rows = batch.select(
         node_key("head_id", "head").alias("src"), node_key("tail_id", "tail").alias("dst"),
         "predicate", "source", "pubmed_ids", *ARRIVAL_ORDER,
     )
-    first_edges = keep_first(edge_rows, G.EDGE_KEY, ARRIVAL_ORDER).select(*G.EDGE_COLUMNS)
-    store.append_edges(G.new_edges(first_edges, store.edges()))
+    write_batch_once(keep_first(edge_rows, G.EDGE_KEY, ARRIVAL_ORDER), store.edges_path, batch_id)
 
 
 def stream_graph_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -167,10 +162,10 @@ def stream_graph_merge(spark: SparkSession, tables_dir: str, work_dir: str | Non
     store = LayeredGraph(spark, os.path.join(work, "graph"), base_nodes, base_edges)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_into(store, batch)
+        merge_batch_into(store, batch, batch_id)
 
     _run(candidate_stream(spark, tables_dir).writeStream.foreachBatch(merge), os.path.join(work, "checkpoint"))
-    return store.edges().select(*G.EDGE_COLUMNS)
+    return store.edges()
 
 
 # --- question answering ------------------------------------------------------------------

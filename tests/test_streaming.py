@@ -116,3 +116,14 @@ def test_winners_of_several_batches_are_unified(spark, workdir, monkeypatch):
     assert [(r["head"], r["line_no"]) for r in streams.stream_unified_triplets(spark, folder, work).collect()] == [("Lead", 1)]
     # Each batch wrote its own winners and kept no state.
     assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
+
+
+def test_first_arrival_counts_whatever_the_order_of_files(spark, workdir, monkeypatch):
+    # Made-up lines of one relation; the file read last holds the line that landed first.
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    folder = os.path.join(workdir, "in")
+    early, late = chem_disease_rows([("Lead", "C1", "Alopecia", "D1", None, "1"), ("Lead", "C1", "Alopecia", "D1", None, "2")])
+    write_tables(spark, folder, chem=[late], exposure=[], pheno=[])
+    _append_chem(spark, folder, [early])
+    got = streams.stream_graph_merge(spark, folder, os.path.join(workdir, "s")).collect()
+    assert [(r["src"], r["dst"], r["pubmed_ids"]) for r in got] == [("C1", "D1", ["1"])]
