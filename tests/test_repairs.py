@@ -11,6 +11,7 @@ from conftest import pheno_lines, write_tables
 from evidence_graph.operators import qa as Q
 from evidence_graph.plans import jobs
 from evidence_graph.sources import feeds as S
+from evidence_graph.sources.feeds import distinct_lines
 
 
 def test_no_feeds_give_empty_results(spark, workdir):
@@ -62,3 +63,10 @@ def test_stored_graph_is_queried_without_feeds(spark, golden_dir, workdir):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(predicate,TREATS)" in plan and "chem_disease_rows" not in plan
     assert jobs.outcomes_of_chemical(spark, only_graph, store_dir=store).count() > 0
+
+
+def test_copies_are_dropped_and_other_lines_kept(spark):
+    # Made-up lines: the first block of line numbers holds a copy, the second one does not.
+    numbers = [1, 2, 2, 3, 40_000, 40_001]
+    rows = spark.createDataFrame([("f", n, f"v{n}") for n in numbers], "file_name string, line_no bigint, value string")
+    assert sorted(tuple(r) for r in distinct_lines(rows).collect()) == [("f", n, f"v{n}") for n in sorted(set(numbers))]
