@@ -29,7 +29,7 @@ from evidence_graph.functions.text import lower, pieces, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
 from evidence_graph.operators.graph import edge_totals
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
-from evidence_graph.session import has_data_files, shared_dir
+from evidence_graph.session import has_data_files, shared_dir, stored
 
 FENCE = "```"
 DEFAULT_MAX_ROWS = 10
@@ -156,29 +156,30 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame, n
 
     Matches of patterns that filter at most one end by name are counted from ``totals`` (edges per
     node, end and predicate), not listed. As results begin with the first heads by name, patterns
-    without a tail filter list only the edges of as many heads as they may return rows. A stored
-    graph brings its ``totals`` and its ``names`` under their pieces; otherwise both are computed.
+    without a tail filter list only the edges of as many heads as they may return rows, and patterns
+    with only a tail filter list as many edges of each tail and predicate. A stored graph brings its
+    ``totals`` and its ``names`` under their pieces; otherwise both are computed. Who reads only
+    ``n_matches`` lists no matches for it.
     """
-    pats = patterns.select(
+    filters = ["hc", "tc", "pr"]
+    pats = stored(patterns.select(
         "question_id", "valid", "max_rows",
         _filter_terms("head_contains").alias("hc"),
         _filter_terms("tail_contains").alias("tc"),
         F.col("predicate").alias("pr"),
-    )
-    sig = ["hc", "tc", "pr"]
-    sigs = pats.filter("valid").select(*sig, "max_rows").groupBy(*sig).agg(F.max("max_rows").alias("k"))
+    ), "patterns")
+    # Distinct patterns get a number, which stands for their filters from here on.
+    sigs = stored(pats.filter("valid").groupBy(*filters).agg(F.max("max_rows").alias("k"))
+                  .withColumn("sig", F.monotonically_increasing_id()), "distinct-patterns")
 
     hop = match_edges(nodes, edges)
-    totals = edge_totals(hop) if totals is None else totals
-    head_terms = sigs.select(F.col("hc").alias("term")).where("term is not null").distinct()
-    tail_terms = sigs.select(F.col("tc").alias("term")).where("term is not null").distinct()
+    totals = stored(edge_totals(hop), "edge-totals") if totals is None else totals
+    terms = sigs.select(F.explode(F.array("hc", "tc")).alias("term")).where("term is not null").distinct()
     # Probe lengths in use (at most three values): nodes emit grams of those lengths only.
-    lengths = tuple(sorted({r[0] for r in head_terms.unionByName(tail_terms)
-                            .select(F.least(F.length("term"), F.lit(3))).distinct().collect()})) or (3,)
-    head_hits = term_matches(head_terms, nodes, lengths, names) \
-        .select(F.col("term").alias("hc"), F.col("ontology_id").alias("src"))
-    tail_hits = term_matches(tail_terms, nodes, lengths, names) \
-        .select(F.col("term").alias("tc"), F.col("ontology_id").alias("dst"))
+    lengths = tuple(sorted({r[0] for r in terms.select(F.least(F.length("term"), F.lit(3))).distinct().collect()})) or (3,)
+    hits = stored(term_matches(terms, nodes, lengths, names), "term-matches")
+    head_hits = hits.select(F.col("term").alias("hc"), F.col("ontology_id").alias("src"))
+    tail_hits = hits.select(F.col("term").alias("tc"), F.col("ontology_id").alias("dst"))
 
     pred_ok = F.col("pr").isNull() | (F.col("predicate") == F.col("pr"))
     as_heads = totals.filter("end = 'head'").select(F.col("ontology_id").alias("src"), "predicate", "edges")
@@ -190,29 +191,32 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame, n
     pred_only = sigs.filter("hc is null and tc is null").join(
         as_heads.select(F.col("predicate").alias("pr")).distinct(), "pr", "left_semi")
     by_pred = as_heads.join(F.broadcast(pred_only), F.col("predicate") == F.col("pr"))
-    columns = [*sig, "k", "src", "edges"]
+    columns = ["sig", "pr", "k", "src", "edges"]
     heads = by_head.select(*columns).unionByName(by_pred.select(*columns))
-    by_tail = sigs.filter("hc is null and tc is not null").join(tail_hits, "tc")
+    by_tail = sigs.filter("hc is null and tc is not null").join(tail_hits, "tc").select("sig", "pr", "k", "dst")
     by_both = (sigs.filter("hc is not null and tc is not null").join(head_hits, "hc").join(hop, "src").filter(pred_ok)
                .join(tail_hits, ["tc", "dst"], "left_semi"))
-    counts = (heads.select(*sig, "edges")
-              .unionByName(by_tail.join(as_tails, "dst").filter(pred_ok).select(*sig, "edges"))
-              .unionByName(by_both.select(*sig, F.lit(1).alias("edges")))
-              .groupBy(*sig).agg(F.sum("edges").alias("n_matches")))
+    counts = (heads.select("sig", "edges")
+              .unionByName(by_tail.join(as_tails, "dst").filter(pred_ok).select("sig", "edges"))
+              .unionByName(by_both.select("sig", F.lit(1).alias("edges")))
+              .groupBy("sig").agg(F.sum("edges").alias("n_matches")))
 
     # Every head has a match, so a head with k others before it by name adds no row to the first k.
-    by_name = Window.partitionBy(*sig).orderBy("head")
-    named = heads.select(*sig, "k", "src").distinct().join(nodes.select(F.col("ontology_id").alias("src"), F.col("name").alias("head")), "src")
+    by_name = Window.partitionBy("sig").orderBy("head")
+    named = heads.select("sig", "pr", "k", "src").distinct().join(nodes.select(F.col("ontology_id").alias("src"), F.col("name").alias("head")), "src")
 
     def first_heads(some: DataFrame, n: int) -> DataFrame:
         ranked = some.withColumn("_rank", F.rank().over(by_name)).filter(F.col("_rank") <= n)
-        return ranked.filter(F.col("_rank") <= F.col("k")).select(*sig, "k", "src")
+        return ranked.filter(F.col("_rank") <= F.col("k")).select("sig", "pr", "k", "src")
 
-    cols = [*sig, "k", *hop.columns]
+    cols = ["sig", "k", *hop.columns]
 
     def matches(asked: Column, n: int) -> DataFrame:
         listed = first_heads(named.filter(asked), n).join(hop, "src").filter(pred_ok).select(*cols)
-        return (listed.unionByName(by_tail.filter(asked).join(hop, "dst").filter(pred_ok).select(*cols))
+        tails = by_tail.filter(asked)
+        # A pattern takes all edges of a tail and predicate or none, so those after the first k add no row either.
+        first_edges = top_n(hop.join(tails.select("dst").distinct(), "dst", "left_semi"), ["dst", "predicate"], MATCH_ORDER, n, "_nth")
+        return (listed.unionByName(tails.join(first_edges, "dst").filter(pred_ok & (F.col("_nth") <= F.col("k"))).select(*cols))
                 .unionByName(by_both.filter(asked).select(*cols)))
 
     # A window limit is one number for all patterns. Those that ask for very many rows get their
@@ -220,31 +224,27 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame, n
     k_max = sigs.agg(F.max("k")).first()[0] or 0
 
     def firsts_of(asked: Column, n: int) -> DataFrame:
-        return top_n(matches(asked, n), sig, MATCH_ORDER, n, "_r").filter(F.col("_r") <= F.col("k"))
+        return top_n(matches(asked, n), ["sig"], MATCH_ORDER, n, "_r").filter(F.col("_r") <= F.col("k"))
 
     firsts = firsts_of(F.col("k").between(1, USUAL_MAX_ROWS), USUAL_MAX_ROWS)
     if k_max > USUAL_MAX_ROWS:
         firsts = firsts.unionByName(firsts_of(F.col("k") > USUAL_MAX_ROWS, int(k_max)))
-    ranked = firsts.groupBy(*sig).agg(F.sort_array(F.collect_list(_result_struct())).alias("_m"))
-    per_sig = counts.join(ranked, [counts[c].eqNullSafe(ranked[c]) for c in sig], "left").select(
-        *[counts[c] for c in sig], "n_matches", "_m")
-
-    joined = pats.join(
-        per_sig,
-        [pats[c].eqNullSafe(per_sig[c]) for c in sig] + [pats["valid"]],
-        "left",
-    )
+    ranked = firsts.groupBy("sig").agg(F.sort_array(F.collect_list(_result_struct())).alias("_m"))
+
+    # Both tables have one row per number, so Spark leaves out the one whose columns nobody reads.
+    numbers = sigs.select("sig", *[F.col(c).alias("_" + c) for c in filters])
+    joined = (pats.join(numbers, [pats[c].eqNullSafe(numbers["_" + c]) for c in filters] + [pats["valid"]], "left")
+              .join(counts, "sig", "left").join(ranked, "sig", "left"))
     results = F.transform(
-        F.slice(per_sig["_m"], 1, F.greatest(F.coalesce(pats["max_rows"], F.lit(0)), F.lit(1))),
+        F.slice("_m", 1, F.greatest(F.coalesce("max_rows", F.lit(0)), F.lit(1))),
         lambda r: F.struct(r["head"].alias("head"), r["predicate"].alias("relationship"), r["tail"].alias("tail"),
                            r["source"].alias("source"), r["evidence"].alias("evidence")),
     )
     return joined.select(
-        pats["question_id"],
-        F.coalesce(F.when(pats["valid"] & (pats["max_rows"] >= 1), results).cast(RESULT_TYPE),
+        "question_id",
+        F.coalesce(F.when(F.col("valid") & (F.col("max_rows") >= 1), results).cast(RESULT_TYPE),
                    F.array().cast(RESULT_TYPE)).alias("results"),
-        F.when(pats["valid"], F.coalesce(per_sig["n_matches"], F.lit(0))).otherwise(F.lit(0))
-        .cast("bigint").alias("n_matches"),
+        F.when(F.col("valid"), F.coalesce("n_matches", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("n_matches"),
     )
 
 

@@ -59,6 +59,14 @@ def test_one_huge_row_limit(spark, workdir):
     assert got == {1: (26, 26), 2: (2, 25)}
 
 
+def test_counting_matches_lists_none(spark, workdir):
+    folder = qa_folder(spark, workdir, COMPLETIONS)
+    retrieved = jobs.retrieve_evidence(spark, folder)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" in plan(retrieved) and "collect_list" not in plan(retrieved.select("question_id", "n_matches"))
+    assert "collect_list" not in plan(jobs.pattern_outcomes(spark, folder))
+
+
 def test_pattern_outcomes(spark, workdir):
     folder = qa_folder(spark, workdir, COMPLETIONS)
     got = {r["outcome"]: r["questions"] for r in jobs.pattern_outcomes(spark, folder).collect()}
