@@ -157,7 +157,7 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame, n
     Matches of patterns that filter at most one end by name are counted from ``totals`` (edges per
     node, end and predicate), not listed. As results begin with the first heads by name, patterns
     without a tail filter list only the edges of as many heads as they may return rows, and patterns
-    with only a tail filter list as many edges of each tail and predicate. A stored graph brings its
+    with only a tail filter only edges up to a head that is late enough. A stored graph brings its
     ``totals`` and its ``names`` under their pieces; otherwise both are computed. Who reads only
     ``n_matches`` lists no matches for it.
     """
@@ -193,11 +193,14 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame, n
     by_pred = as_heads.join(F.broadcast(pred_only), F.col("predicate") == F.col("pr"))
     columns = ["sig", "pr", "k", "src", "edges"]
     heads = by_head.select(*columns).unionByName(by_pred.select(*columns))
-    by_tail = sigs.filter("hc is null and tc is not null").join(tail_hits, "tc").select("sig", "pr", "k", "dst")
+    # Patterns with only a tail filter: the tails and predicates that match, with their number of edges.
+    ends = ["dst", "predicate"]
+    by_tail = (sigs.filter("hc is null and tc is not null").join(tail_hits, "tc").join(as_tails, "dst").filter(pred_ok)
+               .select("sig", "k", *ends, "edges"))
     by_both = (sigs.filter("hc is not null and tc is not null").join(head_hits, "hc").join(hop, "src").filter(pred_ok)
                .join(tail_hits, ["tc", "dst"], "left_semi"))
     counts = (heads.select("sig", "edges")
-              .unionByName(by_tail.join(as_tails, "dst").filter(pred_ok).select("sig", "edges"))
+              .unionByName(by_tail.select("sig", "edges"))
               .unionByName(by_both.select("sig", F.lit(1).alias("edges")))
               .groupBy("sig").agg(F.sum("edges").alias("n_matches")))
 
@@ -209,14 +212,20 @@ def retrieve_evidence(patterns: DataFrame, nodes: DataFrame, edges: DataFrame, n
         ranked = some.withColumn("_rank", F.rank().over(by_name)).filter(F.col("_rank") <= n)
         return ranked.filter(F.col("_rank") <= F.col("k")).select("sig", "pr", "k", "src")
 
+    def first_tail_edges(tails: DataFrame, n: int) -> DataFrame:
+        # Edges after the first k of a tail and predicate add no row to a pattern's first k. Nor do those
+        # whose head comes after k others; a few edges of every tail are enough to find such a head.
+        edges = top_n(hop.join(tails.select(*ends).distinct(), ends, "left_semi"), ends, MATCH_ORDER, n, "_nth")
+        few = F.ceil(F.lit(2.0) * F.col("k") / F.count(F.lit(1)).over(Window.partitionBy("sig")))
+        some = tails.withColumn("_few", few).join(edges.select(*ends, "head", "_nth"), ends).filter("_nth <= least(k, _few)")
+        last = top_n(some, ["sig"], ["head"], n, "_r").filter("_r = k").select("sig", F.col("head").alias("_last"))
+        return tails.join(last, "sig", "left").join(edges, ends).filter("_nth <= k and (_last is null or head <= _last)")
+
     cols = ["sig", "k", *hop.columns]
 
     def matches(asked: Column, n: int) -> DataFrame:
         listed = first_heads(named.filter(asked), n).join(hop, "src").filter(pred_ok).select(*cols)
-        tails = by_tail.filter(asked)
-        # A pattern takes all edges of a tail and predicate or none, so those after the first k add no row either.
-        first_edges = top_n(hop.join(tails.select("dst").distinct(), "dst", "left_semi"), ["dst", "predicate"], MATCH_ORDER, n, "_nth")
-        return (listed.unionByName(tails.join(first_edges, "dst").filter(pred_ok & (F.col("_nth") <= F.col("k"))).select(*cols))
+        return (listed.unionByName(first_tail_edges(by_tail.filter(asked), n).select(*cols))
                 .unionByName(by_both.filter(asked).select(*cols)))
 
     # A window limit is one number for all patterns. Those that ask for very many rows get their

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 import pandas as pd
 
@@ -59,6 +60,27 @@ def test_one_huge_row_limit(spark, workdir):
     assert got == {1: (26, 26), 2: (2, 25)}
 
 
+def test_first_matches_over_many_tails(spark):
+    # Made-up graph: 40 diseases, some with many edges, and patterns of several lengths over them.
+    rng = random.Random(3)
+    nodes = [(f"c{i}", f"Chem{rng.randrange(90):02d}", "Chemical") for i in range(120)] + [(f"d{i}", f"Pain {i % 7} of {i}", "Disease") for i in range(40)]
+    edges = {(f"c{rng.randrange(120)}", f"d{int(40 * rng.random() ** 2)}", rng.choice(["TREATS", "CAUSES"]), "feed") for _ in range(1500)}
+    asked = [("pain", None, 1), ("pain", "TREATS", 7), ("pain 3", None, 60), ("of 39", "CAUSES", 50), ("pain", "CAUSES", 900), ("of 1", "TREATS", 2000)]
+    patterns = spark.createDataFrame([(i, True, None, t, p, k) for i, (t, p, k) in enumerate(asked)],
+                                     "question_id long, valid boolean, head_contains string, tail_contains string, predicate string, max_rows int")
+    got = Q.retrieve_evidence(patterns, spark.createDataFrame(nodes, "ontology_id string, name string, node_type string"),
+                              spark.createDataFrame([(*e, []) for e in edges], "src string, dst string, predicate string, source string, pubmed_ids array<string>"))
+    names = {i: n for i, n, _ in nodes}
+    for r in got.collect():
+        term, predicate, k = asked[r.question_id]
+        found = sorted((names[s], names[d], p, f, s, d) for s, d, p, f in edges if term in names[d].lower() and predicate in (None, p))
+        assert r.n_matches == len(found) > 0
+        assert [(x.head, x.tail, x.relationship) for x in r.results] == [f[:3] for f in found[:k]]
+    # Edges that cannot be among the first are left out where they are joined to the patterns.
+    joins = [x for x in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in x]
+    assert any("_nth" in x and "head" in x for x in joins)
+
+
 def test_counting_matches_lists_none(spark, workdir):
     folder = qa_folder(spark, workdir, COMPLETIONS)
     retrieved = jobs.retrieve_evidence(spark, folder)
