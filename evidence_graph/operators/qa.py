@@ -29,7 +29,7 @@ from evidence_graph.functions.text import lower, pieces, staged, strip
 from evidence_graph.operators.dedup import keep_first, top_n
 from evidence_graph.operators.graph import edge_totals
 from evidence_graph.operators.match import MATCH_ORDER, match_edges
-from evidence_graph.session import has_data_files, shared_dir, stored
+from evidence_graph.session import has_data_files, stored
 
 FENCE = "```"
 DEFAULT_MAX_ROWS = 10
@@ -351,9 +351,8 @@ def answer_questions(spark: SparkSession, questions: DataFrame, patterns: DataFr
                 F.coalesce("results", F.array().cast(RESULT_TYPE)).cast(RESULT_TYPE).alias("results"))
     )
     # The questions with their results feed both the model call and the final join: compute
-    # them once, in the shared folder.
-    shared_dir(spark)
-    base = base.checkpoint()
+    # them once, in the shared folder. A checkpoint would run the last steps of retrieval twice.
+    base = stored(base, "answered-from")
     answers = cached_model_outputs(spark, base, "question_id", answer_prompt(F.col("question"), F.col("results")),
                                    model, store, "answer")
     return base.join(answers, "question_id", "left").select("question_id", "question", "query", "results", "answer")

@@ -128,6 +128,16 @@ def test_answer_questions_calls_model_once(spark, workdir):
     assert len(open(log).readlines()) == len(prompts)
 
 
+def test_results_are_stored_once_for_the_model_and_the_answers(spark, workdir):
+    # A made-up question with one made-up result.
+    questions = spark.createDataFrame([(1, "question 1")], "question_id long, question string")
+    patterns = spark.createDataFrame([(1, "{}")], "question_id long, body string")
+    retrieved = spark.createDataFrame([(1, [("Lead", "CAUSES", "Alopecia", "feed", ["7"])])], f"question_id long, results {Q.RESULT_TYPE}")
+    out = Q.answer_questions(spark, questions, patterns, retrieved, Q.template_answer_model, os.path.join(workdir, "answers"))
+    assert "ExistingRDD" not in out._jdf.queryExecution().executedPlan().toString()
+    assert [r.answer for r in out.collect()] == ["According to the graph: Lead causes Alopecia [PMID 7]."]
+
+
 def test_generate_query_patterns(spark, workdir):
     # Made-up questions.
     questions = [(1, T, "Which chemicals cause alopecia?"), (2, T, "What diseases are associated with lead?"),
