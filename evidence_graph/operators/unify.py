@@ -52,20 +52,20 @@ def merged_evidence(annotated: Iterable[DataFrame]) -> DataFrame:
     Every candidate line (the keep-first step skipped) is grouped by the unified key; per
     group ``all_ids`` is the sorted distinct union of their ids, ``kept`` the first line's
     distinct id count and ``lost`` the ids only other lines carried. The first line, which
-    unification keeps, is found by the same aggregation, so the feeds are read once. Lines are
-    reduced per (key, id) before the group is assembled, so a relation repeated on many lines
-    shrinks before it is shuffled.
+    unification keeps, is found by the same aggregation, so the feeds are read once. Most relations
+    are on one or two lines, so lines are brought together by key as they are: combining them before
+    that would sort all of a task's input and save next to nothing.
     """
     key = ["_uh", "predicate", "_ut"]
     line = F.struct(*UNIFIED_ORDER, F.size(F.array_distinct("pubmed_ids")).cast("bigint").alias("kept"))
-    ids = (
+    lines = (
         union_feeds(candidates(a) for a in annotated)
-        .select(lower("head").alias("_uh"), "predicate", lower("tail").alias("_ut"), line.alias("line"),
-                F.explode_outer("pubmed_ids").alias("pmid"))
-        .groupBy(*key, "pmid").agg(F.min("line").alias("line"))
+        .select(lower("head").alias("_uh"), "predicate", lower("tail").alias("_ut"), line.alias("line"), "pubmed_ids")
+        .repartition(*key)
     )
     return (
-        ids.groupBy(*key).agg(F.min("line").alias("line"), F.sort_array(F.collect_list("pmid")).alias("all_ids"))
+        lines.groupBy(*key)
+        .agg(F.min("line").alias("line"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("pubmed_ids")))).alias("all_ids"))
         .select("line.file_name", "line.line_no", "all_ids", "line.kept")
         .withColumn("lost", (F.size("all_ids") - F.col("kept")).cast("bigint"))
     )

@@ -43,3 +43,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(predicate), EqualTo(predicate,TREATS)" in plan
     scan = plan_of(jobs.load_status(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<source:string>" in scan
+
+
+def test_merged_evidence_does_not_sort_lines_before_its_shuffle(spark, data_root):
+    plan = plan_of(jobs.merged_evidence(spark, os.path.join(data_root, "sf0.001")))
+    assert "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
