@@ -8,9 +8,14 @@ needs only about 2n / t windows to stand for all of its passages of t or more (F
 and passages at 80 % similarity under four of five orders on average. So with four orders,
 99.8 % of those have a window in common, wherever words were changed, inserted or deleted.
 
-Windows with the same least shingle are linked to the first of them; links on one diagonal are
-joined to an interval. The shingles of both intervals are then compared, which settles where
-passages begin and end.
+Many texts share a phrase of a few words, and so a least shingle, but no passage. The more texts
+there are, the more such chance meetings each window has. So a window also carries samples of the
+shingles at some distance before and after it, beyond most such phrases. A passage covers all of
+the sampled stretch on one side at least.
+
+Windows with the same least shingle and an equal sample are linked to the first of them; links on
+one diagonal are joined to an interval. The shingles of both intervals are then compared, which
+settles where passages begin and end.
 
 The first window may hold only a part of a passage that later ones share. Those then differ
 from it by the same shingle next to that part. So windows in no common passage are linked
@@ -28,17 +33,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evidence_graph.llm.common import read, saved
+from evidence_graph.llm.common import read, saved, small_side
 from evidence_graph.llm.shingles import batches, mix, shingles, text_words
 
 WIDTH = 5
 ORDERS = 4
 GRID = 64
+# Each window has so many samples of ``SAMPLE_BITS`` bits, in turn of what follows it and of what precedes it; 0 is none.
+SAMPLES, SAMPLE_BITS = 4, 16
+# The samples of windows that are linked by their keys alone.
+BY_KEY = 1
 # Text that a task works on at once.
 CHARACTERS = 1 << 20
 # A key that ``FREQUENT`` documents of a ``SAMPLE`` share have is spread over ``SPREAD`` groups.
 SAMPLE, FREQUENT, SPREAD = 0.01, 100, 64
-# Up to so many intervals are broadcast to the texts; more are joined by shuffle.
+# Intervals with up to so many windows in all are broadcast to the texts; more are joined by shuffle.
 BROADCAST_INTERVALS = 500_000
 # Where to cut a document, the interval of the first document that it meets, and whether it is that one itself.
 _INTERVAL = ["low", "high", "of_doc_id", "of_low", "of_high", "is_first", "windows"]
@@ -72,17 +81,85 @@ def compact_windows(ranks: np.ndarray, bounds: np.ndarray, least: int) -> np.nda
         low, high = np.stack([low, at + 1], axis=1).reshape(-1), np.stack([at, high], axis=1).reshape(-1)
 
 
-def _pivots(least: int):
-    """(key, doc_id, at) of the windows; the key is the least shingle."""
+def _around(s: np.ndarray, bounds: np.ndarray, at: np.ndarray, doc: np.ndarray, reach: int) -> np.ndarray:
+    """Samples of the shingles up to ``reach`` places after and before each window, without the nearer half.
+
+    A sample is the least shingle under an order of its own. A side on which the text ends
+    earlier has none, as no passage covers it.
+    """
+    if not reach:
+        return np.full(len(at), BY_KEY, np.uint64)
+    samples, most = np.zeros(len(at), np.uint64), np.uint64((1 << SAMPLE_BITS) - 1)
+    for k in range(SAMPLES):
+        if k % 2 == 0:
+            ranks = mix(s + np.uint64(ORDERS + k + 1))
+        side = -1 if k % 2 else 1
+        whole = np.flatnonzero((at + side * reach >= bounds[doc]) & (at + side * reach < bounds[doc + 1]))
+        least = ranks[at[whole, None] + side * np.arange(reach // 2 + 1, reach + 1)].min(axis=1)
+        samples[whole] |= (least % most + np.uint64(1)) << np.uint64(SAMPLE_BITS * k)
+    return samples
+
+
+def _pivots(least: int, reach: int):
+    """(key, doc_id, at, around) of the windows; the key is the least shingle."""
     def pivots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches(frames, CHARACTERS):
             s, bounds = shingles(*text_words(frame["text"]), WIDTH)
             at = np.unique(np.concatenate([compact_windows(mix(s + np.uint64(k + 1)), bounds, least) for k in range(ORDERS)]))
             doc = np.searchsorted(bounds, at, side="right") - 1
-            yield pd.DataFrame({"key": s[at].view(np.int64), "doc_id": frame["doc_id"].to_numpy()[doc], "at": (at - bounds[doc]).astype(np.int32)})
+            yield pd.DataFrame({"key": s[at].view(np.int64), "doc_id": frame["doc_id"].to_numpy()[doc], "at": (at - bounds[doc]).astype(np.int32),
+                                "around": _around(s, bounds, at, doc, reach).view(np.int64)})
     return pivots
 
 
+def _whole_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of frames sorted by key, in frames that hold all rows of their keys."""
+    held = []
+    for frame in frames:
+        ends = frame["key"].to_numpy().searchsorted(frame["key"].iloc[-1]) if len(frame) else 0
+        if held and len(frame) and (ends or held[-1]["key"].iloc[-1] != frame["key"].iloc[0]):
+            yield pd.concat([*held, frame[:ends]])
+            held, frame = [], frame[ends:]
+        elif ends:
+            yield frame[:ends]
+            frame = frame[ends:]
+        if len(frame):
+            held.append(frame)
+    if held:
+        yield pd.concat(held)
+
+
+def _firsts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each window with the first window that has its key and one of its samples.
+
+    Windows of a spread key have their part of the group only. They all stay, once for each
+    sample, which is named.
+    """
+    for frame in _whole_keys(frames):
+        key = frame["key"].to_numpy()
+        same = key[1:] == key[:-1]
+        frame = frame[np.append(same, False) | np.append(False, same) | (frame["part"] >= 0).to_numpy()].sort_values(["doc_id", "at"])
+        key, part, around = (frame[c].to_numpy().astype(np.int64).view(np.uint64) for c in ("key", "part", "around"))
+        doc, at, spread, found = frame["doc_id"].to_numpy(), frame["at"].to_numpy(), frame["part"].to_numpy() >= 0, []
+        earliest = np.arange(len(frame))
+
+        def rows(which: np.ndarray, first: np.ndarray, sample: np.ndarray) -> pd.DataFrame:
+            first = first[which]
+            return pd.DataFrame({"key": key[which].view(np.int64), "doc_id": doc[which], "at": at[which], "of_doc_id": doc[first],
+                                 "of_at": at[first], "sample": sample[which].view(np.int64), "spread": spread[which]})
+
+        for k in range(SAMPLES):
+            sample = around >> np.uint64(SAMPLE_BITS * k) & np.uint64((1 << SAMPLE_BITS) - 1)
+            sampled = sample > 0
+            sample = mix(key + mix(sample + np.uint64((k + 1) << SAMPLE_BITS)))
+            _, first, group = np.unique(sample + mix(part + np.uint64(2)), return_index=True, return_inverse=True)
+            first = first[group]
+            earliest = np.where(sampled, np.minimum(earliest, first), earliest)
+            found.append(rows(sampled & spread, first, sample))
+        found.append(rows(~spread & ((doc > doc[earliest]) | (at > at[earliest])), earliest, key))
+        yield pd.concat(found)
+
+
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The shingles of each wanted interval of a text; 32 bits tell those of two intervals apart."""
     for frame in batches(frames, CHARACTERS):
@@ -196,7 +273,7 @@ def _verified(least: int, similarity: float):
 
 
 def _links(windows: DataFrame, sample: DataFrame) -> DataFrame:
-    """(key, doc_id, at, of_doc_id, of_at) of every window but the first of its key, which it is linked to.
+    """(key, doc_id, at, of_doc_id, of_at) of windows and the first one with their key and a sample of theirs, which they are linked to.
 
     One shuffle brings the windows of a key together. Keys in very many documents are looked for
     on a sample and spread over ``SPREAD`` groups, whose first windows are then compared. Which
@@ -204,15 +281,16 @@ def _links(windows: DataFrame, sample: DataFrame) -> DataFrame:
     """
     frequent = saved(sample.groupBy("key").count().filter(F.col("count") >= FREQUENT)
                      .orderBy(F.desc("count")).limit(10_000).select("key", F.lit(True).alias("frequent")), "passage-frequent")
-    group = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
-    later = "doc_id > first.doc_id or at > first.at"
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).otherwise(-1)
     links = saved(
-        windows.join(F.broadcast(frequent), "key", "left").select("key", "doc_id", "at", group.alias("group"))
-        .withColumn("first", F.min(F.struct("doc_id", "at")).over(Window.partitionBy("key", "group")))
-        .filter(f"group is not null or {later}"), "passage-links")
-    of_all = links.filter("group is not null").groupBy("key").agg(F.min("first").alias("of_all"))
-    return (links.join(F.broadcast(of_all), "key", "left").withColumn("first", F.coalesce("of_all", "first")).filter(later)
-            .select("key", "doc_id", "at", F.col("first.doc_id").alias("of_doc_id"), F.col("first.at").alias("of_at")))
+        windows.join(F.broadcast(frequent), "key", "left").select("key", "doc_id", "at", "around", part.alias("part"))
+        .repartition("key", "part").sortWithinPartitions("key")
+        .mapInPandas(_firsts, "key long, doc_id long, at int, of_doc_id long, of_at int, sample long, spread boolean"), "passage-links")
+    spread = links.filter("spread").withColumn("first", F.struct("of_doc_id", "of_at")).select("key", "doc_id", "at", "sample", "first")
+    of_all = small_side(spread.groupBy("sample").agg(F.min("first").alias("first")), "passage-firsts")
+    spread = spread.drop("first").join(of_all, "sample").groupBy("key", "doc_id", "at").agg(F.min("first").alias("first"))
+    return links.filter("not spread").drop("sample", "spread").unionByName(
+        spread.select("key", "doc_id", "at", "first.*").filter("doc_id > of_doc_id or at > of_at"))
 
 
 def _compared(docs: DataFrame, links: DataFrame, least: int, similarity: float) -> DataFrame | None:
@@ -220,15 +298,16 @@ def _compared(docs: DataFrame, links: DataFrame, least: int, similarity: float)
     # Beyond the outermost windows of a passage, less than ``least`` of it can be left.
     reach = lambda c, sign: F.greatest(F.lit(0), (F.floor((c + sign * least) / GRID) + int(sign > 0)) * GRID).cast("int")
     ends = ["doc_id", "of_doc_id", "low", "high", "of_low", "of_high"]
+    # Both groupings are within a document, so its links are brought together once.
     intervals = saved(
-        links.groupBy("doc_id", "of_doc_id", (F.col("at") - F.col("of_at")).alias("shift"))
+        links.repartition("doc_id").groupBy("doc_id", "of_doc_id", (F.col("at") - F.col("of_at")).alias("shift"))
         .agg(F.min("at").alias("a"), F.max("at").alias("b"), F.min("of_at").alias("c"), F.max("of_at").alias("d"),
              F.collect_set(F.struct("key", "at", "of_at")).alias("windows"))
         .select("doc_id", "of_doc_id", reach(F.col("a"), -1).alias("low"), reach(F.col("b"), 1).alias("high"),
                 reach(F.col("c"), -1).alias("of_low"), reach(F.col("d"), 1).alias("of_high"), "windows")
         .groupBy(*ends).agg(F.flatten(F.collect_list("windows")).alias("windows")),
         "passage-intervals")
-    count = intervals.count()
+    count = intervals.agg(F.sum(F.size("windows"))).first()[0]
     if not count:
         return None
 
@@ -244,6 +323,13 @@ def _compared(docs: DataFrame, links: DataFrame, least: int, similarity: float)
     return saved(pairs.mapInPandas(_verified(least, similarity), _FOUND), "passage-found")
 
 
+def _unsettled(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents that have windows or links to compare again, in a table of their own unless they are very many."""
+    left = found.filter(F.col("kind") != PASSAGE)
+    ids = saved(left.select("doc_id").union(left.filter(F.col("kind") == LINK).select("of_doc_id")).distinct(), "passage-unsettled")
+    return saved(docs.join(F.broadcast(ids), "doc_id", "left_semi"), "passage-texts") if ids.count() <= BROADCAST_INTERVALS else docs
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document has too.
 
@@ -257,14 +343,17 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     least = min_words - WIDTH + 1
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # The counterpart of a passage may be shorter, by as much as the similarity allows.
-    pivots = _pivots(math.ceil(similarity * least)), "key long, doc_id long, at int"
+    shortest = math.ceil(similarity * least)
+    pivots = _pivots(shortest, (shortest - 1) // 2), "key long, doc_id long, at int, around long"
     links = _links(docs.mapInPandas(*pivots), docs.sample(SAMPLE, seed=1).mapInPandas(*pivots))
     passages = docs.sparkSession.createDataFrame([], _FOUND)
     while (found := _compared(docs, links, least, similarity)) is not None:
         passages = passages.unionByName(found.filter(F.col("kind") == PASSAGE))
-        windows = found.filter(F.col("kind") == WINDOW).select("key", "doc_id", "at")
+        # The refined keys stand for what is around a window, so samples are no longer needed.
+        windows = found.filter(F.col("kind") == WINDOW).select("key", "doc_id", "at", F.lit(BY_KEY).cast("long").alias("around"))
         links = _links(windows, windows.sample(SAMPLE, seed=1)).unionByName(
             found.filter(F.col("kind") == LINK).select("key", "doc_id", "at", "of_doc_id", "of_at"))
+        docs = _unsettled(docs, found)
     return passages.select(*_PASSAGE).distinct()
 
 

@@ -130,3 +130,14 @@ def test_two_passages_at_equal_offsets(spark):
     one, two = words(rng, 60), words(rng, 70)
     found = spans(spark, [one + words(rng, 90) + two, one + words(rng, 90) + two])
     assert {(r.start_word, r.end_word) for r in found} == {(0, 60), (150, 220)}
+
+
+def test_texts_that_share_only_a_phrase_are_not_compared(spark, monkeypatch):
+    rng = random.Random(12)
+    phrase, passage = words(rng, 9), words(rng, 60)
+    texts = [words(rng, 100) + phrase + words(rng, 100) for _ in range(200)] + [words(rng, 50) + passage + words(rng, 50) for _ in range(5)]
+    compared, links = R._compared, []
+    monkeypatch.setattr(R, "_compared", lambda docs, found, *a: links.append({(r.doc_id, r.of_doc_id) for r in found.collect()}) or compared(docs, found, *a))
+    found = {(r.doc_id, r.of_doc_id) for r in spans(spark, texts)}
+    assert found >= {(i, 200) for i in range(201, 205)} and all(of >= 200 for _, of in found)
+    assert links[0] >= {(i, 200) for i in range(201, 205)} and len(links[0]) < 20
